@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_by(df: DataFrame, keys: list[str], version: str) -> DataFrame:
+def latest_by(df: DataFrame, keys: list[str], version: str | Column) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version``.
 
     Written as ``max_by`` over a struct of the row, an aggregate that Spark
@@ -17,8 +17,9 @@ def latest_by(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """
     cols = df.columns
     packed = F.struct(*[F.col(c) for c in cols])
+    order = F.col(version) if isinstance(version, str) else version
     return (df.groupBy(*keys)
-              .agg(F.max_by(packed, F.col(version)).alias("_row"))
+              .agg(F.max_by(packed, order).alias("_row"))
               .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 

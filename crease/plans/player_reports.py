@@ -42,3 +42,8 @@ def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return po.player_season_stats(deliveries(spark, data_dir), match_info(spark, data_dir))
+
+
+def match_result_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crease.operators.quality import match_result_check as check
+    return check(deliveries(spark, data_dir), match_info(spark, data_dir))
