@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crease.operators import prepare
 from crease.operators import quality
 from crease.operators.leaderboards import all_season_leaderboards as _all_boards
+from crease.plans.duckdb_sql import LATEST_MATCHES
 from crease.plans.tables import upsert_latest, write_parquet
 from crease.session import run_folder
 from crease.sources import json_docs, leaderboard_files as lbf, match_files as mf
@@ -175,3 +176,27 @@ def read_leaderboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in missing.collect():
         log.warning("no published leaderboard file for %s %s", row.stat, row.year)
     return lbf.read_leaderboard_files(files)
+
+
+# Check SQL (DuckDB) stating the results of jobs whose output is fully determined.
+CURRENT_MATCH_RECORDS_SQL = f"SELECT * FROM {LATEST_MATCHES}"
+
+VALIDATE_DELIVERIES_SQL = """SELECT match_id, innings, over_no, ball_no, recorded_at, problem FROM (
+  SELECT *, CASE
+    WHEN innings IS NULL OR innings NOT IN (1, 2) THEN 'bad_innings'
+    WHEN over_no < 0 OR ball_no < 1 THEN 'bad_position'
+    WHEN runs_off_bat < 0 OR wide_runs < 0 OR noball_runs < 0 OR bye_runs < 0 OR legbye_runs < 0
+         OR total_runs < 0 THEN 'negative_runs'
+    WHEN runs_off_bat IS NULL OR wide_runs IS NULL OR noball_runs IS NULL OR bye_runs IS NULL
+         OR legbye_runs IS NULL OR total_runs IS NULL THEN 'missing_runs'
+    WHEN total_runs <> runs_off_bat + wide_runs + noball_runs + bye_runs + legbye_runs THEN 'total_mismatch'
+  END AS problem FROM deliveries) WHERE problem IS NOT NULL"""
+
+_STATS = ", ".join("'" + s + "'" for s in lbf.PUBLISHED_STATS)
+
+LEADERBOARD_CATALOG_SQL = f"""WITH s AS (SELECT unnest([{_STATS}]) AS stat, generate_subscripts([{_STATS}], 1) AS si),
+  y AS (SELECT unnest(range(2022, 2007, -1)) AS year, generate_subscripts(range(2022, 2007, -1), 1) AS yi)
+  SELECT CAST((si - 1) * 15 + yi AS INTEGER) AS position, stat, CAST(year AS INTEGER) AS year,
+    EXISTS (SELECT 1 FROM leaderboard_files f
+            WHERE f.file_path = stat || '/' || stat || ' - ' || CAST(year AS VARCHAR) || '.csv') AS available
+  FROM s, y"""

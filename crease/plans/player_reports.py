@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import players as po
 from crease.sources.tables import deliveries, match_info
+from crease.plans.duckdb_sql import CHARGED, LATEST_MATCHES, LEGAL, MATCH_SEASONS, WICKET, rate
 
 
 def batting_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,86 @@ def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_result_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from crease.operators.quality import match_result_check as check
     return check(deliveries(spark, data_dir), match_info(spark, data_dir))
+
+
+# Check SQL (DuckDB) stating each report's result over the raw tables.
+def _batting_sql(keys: str, source: str) -> str:
+    legal_n = f"count(*) FILTER (WHERE {LEGAL})"
+    return f"""SELECT {keys}, batsman AS player, CAST(sum(runs_off_bat) AS BIGINT) AS total_runs,
+  {legal_n} AS balls_faced, {rate('sum(runs_off_bat)', legal_n, ' * 100')} AS strike_rate,
+  count(*) FILTER (WHERE runs_off_bat = 4) AS fours, count(*) FILTER (WHERE runs_off_bat = 6) AS sixes,
+  count(DISTINCT match_id) AS matches
+  FROM {source} WHERE batsman IS NOT NULL GROUP BY ALL"""
+
+
+def _bowling_sql(keys: str, source: str) -> str:
+    legal_n = f"count(*) FILTER (WHERE {LEGAL})"
+    runs = f"coalesce(sum(total_runs) FILTER (WHERE {CHARGED}), 0)"
+    return f"""SELECT {keys}, bowler AS player, count(*) FILTER (WHERE {WICKET}) AS total_wickets,
+  CAST({runs} AS BIGINT) AS runs_conceded, {rate(runs, f'({legal_n} / 6)')} AS economy_rate
+  FROM {source} WHERE bowler IS NOT NULL GROUP BY ALL"""
+
+
+BATTING_STATS_SQL = _batting_sql("'all' AS _k", "deliveries").replace("SELECT 'all' AS _k, ", "SELECT ")
+BOWLING_STATS_SQL = _bowling_sql("'all' AS _k", "deliveries").replace("SELECT 'all' AS _k, ", "SELECT ")
+
+PLAYER_STATS_SQL = f"""SELECT coalesce(b.player, w.player) AS player,
+  coalesce(total_runs, 0) AS total_runs, coalesce(balls_faced, 0) AS balls_faced,
+  coalesce(strike_rate, 0.0) AS strike_rate, coalesce(fours, 0) AS fours, coalesce(sixes, 0) AS sixes,
+  coalesce(matches, 0) AS matches, coalesce(total_wickets, 0) AS total_wickets,
+  coalesce(runs_conceded, 0) AS runs_conceded, coalesce(economy_rate, 0.0) AS economy_rate
+  FROM ({BATTING_STATS_SQL}) b FULL OUTER JOIN ({BOWLING_STATS_SQL}) w ON b.player = w.player"""
+
+PLAYER_SEASON_STATS_SQL = f"""WITH d AS (SELECT * FROM deliveries JOIN {MATCH_SEASONS} s USING (match_id))
+  SELECT coalesce(b.season, w.season) AS season, coalesce(b.player, w.player) AS player,
+  coalesce(total_runs, 0) AS total_runs, coalesce(balls_faced, 0) AS balls_faced,
+  coalesce(strike_rate, 0.0) AS strike_rate, coalesce(fours, 0) AS fours, coalesce(sixes, 0) AS sixes,
+  coalesce(total_wickets, 0) AS total_wickets, coalesce(runs_conceded, 0) AS runs_conceded,
+  coalesce(economy_rate, 0.0) AS economy_rate
+  FROM ({_batting_sql('season', 'd')}) b
+  FULL OUTER JOIN ({_bowling_sql('season', 'd')}) w ON b.player = w.player AND b.season = w.season"""
+
+BOWLER_DISMISSALS_WITHOUT_KIND_SQL = """SELECT bowler AS player, count(player_dismissed) AS total_wickets
+  FROM deliveries WHERE bowler IS NOT NULL GROUP BY 1"""
+
+_PLAYERS = """(SELECT DISTINCT player FROM (SELECT batsman AS player FROM deliveries UNION ALL
+  SELECT bowler FROM deliveries) WHERE player IS NOT NULL)"""
+
+PLAYER_LIST_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY player) AS INTEGER) AS position, player
+  FROM {_PLAYERS}"""
+
+SEARCH_PLAYERS_SQL = f"SELECT player FROM {_PLAYERS} WHERE contains(lower(player), lower('var'))"
+
+INNINGS_TOTALS_SQL = f"""WITH t AS (SELECT match_id, innings, batting_team FROM (
+    SELECT match_id, innings, batting_team, count(*) AS c FROM deliveries GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY match_id, innings ORDER BY c DESC, batting_team) = 1),
+  a AS (SELECT match_id, innings, CAST(sum(total_runs) AS BIGINT) AS runs,
+    count(player_dismissed) AS wickets, count(*) FILTER (WHERE {LEGAL}) AS legal_balls,
+    CAST(sum(coalesce(wide_runs, 0) + coalesce(noball_runs, 0) + coalesce(bye_runs, 0)
+             + coalesce(legbye_runs, 0)) AS BIGINT) AS extras
+    FROM deliveries GROUP BY ALL)
+  SELECT a.match_id, a.innings, t.batting_team, runs, wickets, legal_balls, extras,
+    CAST(legal_balls // 6 AS VARCHAR) || '.' || CAST(legal_balls % 6 AS VARCHAR) AS overs
+  FROM a JOIN t USING (match_id, innings)"""
+
+INNINGS_SCORECARDS_SQL = f"""WITH b AS (SELECT match_id, innings, batsman AS batter,
+    CAST(sum(runs_off_bat) AS BIGINT) AS runs, count(*) FILTER (WHERE {LEGAL}) AS balls,
+    count(*) FILTER (WHERE runs_off_bat = 4) AS fours, count(*) FILTER (WHERE runs_off_bat = 6) AS sixes
+    FROM deliveries WHERE batsman IS NOT NULL GROUP BY ALL),
+  o AS (SELECT match_id, innings, player_dismissed AS batter, dismissal_kind FROM deliveries
+    WHERE player_dismissed IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY match_id, innings, player_dismissed ORDER BY over_no, ball_no) = 1)
+  SELECT b.*, o.batter IS NOT NULL AS dismissed, o.dismissal_kind
+  FROM b LEFT JOIN o ON b.match_id = o.match_id AND b.innings = o.innings AND b.batter = o.batter"""
+
+MATCH_RESULT_CHECK_SQL = f"""WITH inn AS (SELECT match_id, innings, batting_team AS team FROM (
+    SELECT match_id, innings, batting_team, count(*) AS c FROM deliveries GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY match_id, innings ORDER BY c DESC, batting_team) = 1),
+  r AS (SELECT match_id, innings, sum(total_runs) AS runs FROM deliveries GROUP BY ALL),
+  sides AS (SELECT match_id, team, CAST(sum(runs) AS BIGINT) AS runs FROM inn JOIN r USING (match_id, innings)
+    GROUP BY ALL),
+  pm AS (SELECT match_id, count(*) AS n, arg_max(team, runs) AS top_team, max(runs) AS top_runs,
+    min(runs) AS other_runs FROM sides GROUP BY 1),
+  cur AS (SELECT match_id, winner FROM {LATEST_MATCHES} WHERE winner IS NOT NULL AND result = 'normal')
+  SELECT match_id, winner, top_team, top_runs, other_runs FROM cur JOIN pm USING (match_id)
+  WHERE n = 2 AND top_runs <> other_runs AND (top_team IS NULL OR top_team <> winner)"""

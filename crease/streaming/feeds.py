@@ -164,10 +164,11 @@ def delivery_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_late_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
                         max_files: int | None = None, allowance_seconds: int = 3600) -> DataFrame:
     d = read_feed(spark, feed, max_files)
-    delay = F.unix_timestamp("recorded_at") - F.unix_timestamp("bowled_at")
-    late = d.where(delay > allowance_seconds)
-    agg = late.groupBy("match_id").agg(F.count(F.lit(1)).alias("late_rows"),
-                                       F.max(delay).cast("long").alias("max_delay_seconds"))
+    delay_us = F.unix_micros("recorded_at") - F.unix_micros("bowled_at")
+    late = d.where(delay_us > allowance_seconds * 1_000_000)
+    agg = late.groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.floor(F.max(delay_us) / 1_000_000).cast("long").alias("max_delay_seconds"))
     return _run_keyed_aggregate(spark, agg, ["match_id"], out)
 
 
@@ -212,3 +213,30 @@ def match_files_incremental_load(spark: SparkSession, data_dir: str) -> DataFram
     """Incremental, restartable load of arriving raw match files, each exactly once."""
     out = run_folder(spark, "match_files_incremental_load")
     return run_match_files_load(spark, table_feed(data_dir, "match_files"), out)
+
+
+# Check SQL (DuckDB) stating each feed job's final result once every row has arrived.
+_LATEST_DELIVERIES = """(SELECT * FROM deliveries
+  QUALIFY row_number() OVER (PARTITION BY match_id, innings, over_no, ball_no ORDER BY recorded_at DESC) = 1)"""
+
+DEDUPE_DELIVERY_FEED_STREAM_SQL = f"SELECT {', '.join(DEDUPED_COLUMNS)} FROM {_LATEST_DELIVERIES}"
+
+LIVE_INNINGS_SCORES_STREAM_SQL = f"""SELECT match_id, innings, CAST(sum(total_runs) AS BIGINT) AS runs,
+  count(player_dismissed) AS wickets,
+  count(*) FILTER (WHERE coalesce(wide_runs = 0 AND noball_runs = 0, false)) AS legal_balls,
+  max(bowled_at) AS last_bowled_at
+  FROM {_LATEST_DELIVERIES} GROUP BY ALL"""
+
+STREAMING_BATTING_TOTALS_SQL = """SELECT batsman AS player, CAST(sum(runs_off_bat) AS BIGINT) AS total_runs,
+  count(*) FILTER (WHERE coalesce(wide_runs = 0 AND noball_runs = 0, false)) AS balls_faced,
+  count(*) FILTER (WHERE runs_off_bat = 4) AS fours, count(*) FILTER (WHERE runs_off_bat = 6) AS sixes
+  FROM deliveries WHERE batsman IS NOT NULL GROUP BY 1"""
+
+DELIVERY_WINDOWS_STREAM_SQL = """SELECT to_timestamp(b * 600) AS window_start, to_timestamp(b * 600 + 600) AS window_end,
+  count(*) AS deliveries, CAST(sum(total_runs) AS BIGINT) AS runs
+  FROM (SELECT *, CAST(floor(epoch(bowled_at) / 600) AS BIGINT) AS b FROM deliveries) GROUP BY b"""
+
+LATE_DELIVERY_MONITOR_SQL = """SELECT match_id, count(*) AS late_rows,
+  CAST(max(delay_us) // 1000000 AS BIGINT) AS max_delay_seconds FROM (
+  SELECT match_id, epoch_us(recorded_at) - epoch_us(bowled_at) AS delay_us FROM deliveries)
+  WHERE delay_us > CAST(3600 AS BIGINT) * 1000000 GROUP BY 1"""
