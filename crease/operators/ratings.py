@@ -27,14 +27,21 @@ ELO_K = 20.0
 ELO_SCALE = 400.0
 
 
-def rated_matches(m: DataFrame) -> DataFrame:
-    """Newest record per match, canonical sides and winner, decided matches between two clubs."""
+def rated_matches(m: DataFrame, require_date: bool = False) -> DataFrame:
+    """Newest record per match, canonical sides and winner, decided matches between two clubs.
+
+    With ``require_date`` only matches whose date is readable are kept (a replay
+    in date order needs one).
+    """
     cur = latest_match_records(m.select("match_id", "date", "team1", "team2", "winner", "updated_at"))
     c = with_match_date(cur).select(
         "match_id", "match_date", canonical_team("team1").alias("team_a"),
         canonical_team("team2").alias("team_b"), canonical_team("winner").alias("winner"))
-    return c.where(F.col("team_a").isNotNull() & F.col("team_b").isNotNull()
-                   & (F.col("team_a") != F.col("team_b")) & F.col("winner").isNotNull())
+    keep = (F.col("team_a").isNotNull() & F.col("team_b").isNotNull()
+            & (F.col("team_a") != F.col("team_b")) & F.col("winner").isNotNull())
+    if require_date:
+        keep = keep & F.col("match_date").isNotNull()
+    return c.where(keep)
 
 
 ELO_STATE_SCHEMA = "team string, rating double, matches long"

@@ -28,7 +28,7 @@ def team_elo_ratings(spark: SparkSession, data_dir: str,
     from the ratings the previous chunk ended with. Only the rating state (one
     row per team) passes between chunks; a lost task re-runs one chunk.
     """
-    games = ratings.rated_matches(match_info(spark, data_dir))
+    games = ratings.rated_matches(match_info(spark, data_dir), require_date=True)
     n = games.count()
     chunks = max(1, math.ceil(n / matches_per_chunk))
     path = run_folder(spark, "team_elo_ratings") + "/ordered_matches"
