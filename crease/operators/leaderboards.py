@@ -9,7 +9,8 @@ both sides of the shuffle, so only ``k`` candidates per season and input
 partition are exchanged.
 
 Reductions happen before the season join: innings and over aggregates are a
-small fraction of the deliveries they come from.
+small fraction of the deliveries they come from. Season-grain boards are sums
+of innings aggregates.
 """
 
 from __future__ import annotations
@@ -47,13 +48,32 @@ def top_k_per_season(df: DataFrame, order: list, k: int = 10) -> DataFrame:
               .where(F.col("rank") <= k))
 
 
-def batting_innings(d: DataFrame) -> DataFrame:
-    """(match_id, innings, player) with runs, fours and sixes."""
-    return (d.where(F.col("batsman").isNotNull())
-             .groupBy("match_id", "innings", F.col("batsman").alias("player"))
-             .agg(F.sum("runs_off_bat").cast("long").alias("runs"),
-                  F.count_if(F.col("runs_off_bat") == 4).alias("fours"),
-                  F.count_if(F.col("runs_off_bat") == 6).alias("sixes")))
+def batting_innings(d: DataFrame, milestones: tuple[int, ...] = ()) -> DataFrame:
+    """(match_id, innings, player) with runs, fours and sixes.
+
+    For each target in ``milestones`` a column ``balls_<target>`` holds the
+    legal balls the batter needed to first reach that many runs (null if never).
+    Deliveries of a batting innings are ordered by over, ball and arrival;
+    running runs and running legal balls are window sums over that order.
+    Running legal balls never decrease, so the smallest value among rows at or
+    above a target is the count at the first such row. The window is
+    partitioned by batting innings (a few dozen rows each) and the following
+    aggregation reuses that partitioning, so milestones cost no extra shuffle.
+    """
+    bat = d.where(F.col("batsman").isNotNull())
+    aggs = [F.sum("runs_off_bat").cast("long").alias("runs"),
+            F.count_if(F.col("runs_off_bat") == 4).alias("fours"),
+            F.count_if(F.col("runs_off_bat") == 6).alias("sixes")]
+    if milestones:
+        w = (Window.partitionBy("match_id", "innings", "batsman")
+                   .orderBy("over_no", "ball_no", "recorded_at")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        bat = (bat.withColumn("_legal", legal_ball().cast("int"))
+                  .withColumn("_run_runs", F.sum("runs_off_bat").over(w))
+                  .withColumn("_run_balls", F.sum("_legal").over(w)))
+        aggs += [F.min(F.when(F.col("_run_runs") >= t, F.col("_run_balls"))).cast("long")
+                 .alias(f"balls_{t}") for t in milestones]
+    return bat.groupBy("match_id", "innings", F.col("batsman").alias("player")).agg(*aggs)
 
 
 def bowling_innings(d: DataFrame) -> DataFrame:
@@ -68,124 +88,133 @@ def bowling_innings(d: DataFrame) -> DataFrame:
                   F.count_if(legal & (F.col("total_runs") == 0)).alias("dot_balls")))
 
 
+def over_totals(d: DataFrame) -> DataFrame:
+    """(match_id, innings, over_no) with runs and the over's most frequent bowler."""
+    return d.groupBy("match_id", "innings", "over_no").agg(
+        F.sum("total_runs").cast("long").alias("runs"),
+        F.mode("bowler", deterministic=True).alias("bowler"))
+
+
 def _asc_grain():
     return [F.col("match_id").asc(), F.col("innings").asc(), F.col("player").asc()]
 
 
-def most_runs(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    per_match = (d.where(F.col("batsman").isNotNull())
-                  .groupBy("match_id", F.col("batsman").alias("player"))
-                  .agg(F.sum("runs_off_bat").alias("runs")))
-    season = (per_match.join(match_seasons(m), "match_id")
-                       .groupBy("season", "player").agg(F.sum("runs").cast("long").alias("runs")))
+# Boards from season-tagged aggregates. ``bat`` and ``bowl`` are innings
+# aggregates with a season column; ``overs`` is over totals with a season column.
+
+def _most_runs(bat: DataFrame, k: int) -> DataFrame:
+    season = bat.groupBy("season", "player").agg(F.sum("runs").cast("long").alias("runs"))
     return (top_k_per_season(season, [F.desc("runs"), F.asc("player")], k)
             .select("season", "rank", "player", "runs"))
 
 
-def most_wickets(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    per_match = (d.where(F.col("bowler").isNotNull())
-                  .groupBy("match_id", F.col("bowler").alias("player"))
-                  .agg(F.count_if(bowler_wicket()).alias("wickets")))
-    season = (per_match.join(match_seasons(m), "match_id")
-                       .groupBy("season", "player").agg(F.sum("wickets").alias("wickets")))
+def _most_wickets(bowl: DataFrame, k: int) -> DataFrame:
+    season = bowl.groupBy("season", "player").agg(F.sum("wickets").cast("long").alias("wickets"))
     return (top_k_per_season(season, [F.desc("wickets"), F.asc("player")], k)
             .select("season", "rank", "player", "wickets"))
 
 
-def milestone_balls(d: DataFrame, target: int) -> DataFrame:
-    """Legal balls a batter needed in an innings to first reach ``target`` runs.
-
-    Deliveries of a batting innings are ordered by over, ball and arrival; running
-    runs and running legal balls are window sums over that order. Running legal
-    balls never decrease, so the smallest value among rows at or above the
-    target is the count at the first such row. Windows are partitioned by
-    batting innings, a few dozen rows each.
-    """
-    w = (Window.partitionBy("match_id", "innings", "batsman")
-               .orderBy("over_no", "ball_no", "recorded_at")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    run = (d.where(F.col("batsman").isNotNull())
-            .select("match_id", "innings", "batsman", "over_no", "ball_no", "recorded_at",
-                    "runs_off_bat", legal_ball().cast("int").alias("legal"))
-            .withColumn("run_runs", F.sum("runs_off_bat").over(w))
-            .withColumn("run_balls", F.sum("legal").over(w)))
-    return (run.where(F.col("run_runs") >= target)
-               .groupBy("match_id", "innings", F.col("batsman").alias("player"))
-               .agg(F.min("run_balls").cast("long").alias("balls")))
-
-
-def _fastest(d: DataFrame, m: DataFrame, target: int, k: int) -> DataFrame:
-    reached = milestone_balls(d, target).join(match_seasons(m), "match_id")
+def _fastest(bat: DataFrame, target: int, k: int) -> DataFrame:
+    reached = bat.where(F.col(f"balls_{target}").isNotNull()).withColumn("balls", F.col(f"balls_{target}"))
     return (top_k_per_season(reached, [F.asc("balls"), *_asc_grain()], k)
             .select("season", "rank", "match_id", "innings", "player", "balls"))
 
 
+def _best_economy(bowl: DataFrame, k: int, min_balls: int) -> DataFrame:
+    inn = bowl.where(F.col("legal_balls") >= min_balls).withColumn("economy", F.bround(
+        F.col("runs_conceded").cast("double") / (F.col("legal_balls") / F.lit(6.0)), 2))
+    return (top_k_per_season(inn, [F.asc("economy"), *_asc_grain()], k)
+            .select("season", "rank", "match_id", "innings", "player", "legal_balls",
+                    "runs_conceded", "economy"))
+
+
+def _best_strike_rate(bowl: DataFrame, k: int) -> DataFrame:
+    inn = bowl.where(F.col("wickets") >= 1).withColumn("strike_rate", F.bround(
+        F.col("legal_balls").cast("double") / F.col("wickets"), 2))
+    return (top_k_per_season(inn, [F.asc("strike_rate"), *_asc_grain()], k)
+            .select("season", "rank", "match_id", "innings", "player", "wickets",
+                    "legal_balls", "strike_rate"))
+
+
+def _innings_board(inn: DataFrame, metric: str, k: int) -> DataFrame:
+    ranked = top_k_per_season(inn, [F.desc(metric), *_asc_grain()], k)
+    return ranked.select("season", "rank", "match_id", "innings", "player", metric)
+
+
+def _most_runs_over(overs: DataFrame, k: int) -> DataFrame:
+    ranked = top_k_per_season(overs, [F.desc("runs"), F.asc("match_id"), F.asc("innings"),
+                                      F.asc("over_no")], k)
+    return ranked.select("season", "rank", "match_id", "innings", "over_no", "bowler", "runs")
+
+
+def _with_seasons(df: DataFrame, m: DataFrame) -> DataFrame:
+    return df.join(match_seasons(m), "match_id")
+
+
+def most_runs(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
+    return _most_runs(_with_seasons(batting_innings(d), m), k)
+
+
+def most_wickets(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
+    return _most_wickets(_with_seasons(bowling_innings(d), m), k)
+
+
 def fastest_fifties(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    return _fastest(d, m, 50, k)
+    return _fastest(_with_seasons(batting_innings(d, (50,)), m), 50, k)
 
 
 def fastest_centuries(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    return _fastest(d, m, 100, k)
+    return _fastest(_with_seasons(batting_innings(d, (100,)), m), 100, k)
 
 
 def best_economy_innings(d: DataFrame, m: DataFrame, k: int = 10, min_balls: int = 12) -> DataFrame:
-    inn = bowling_innings(d).where(F.col("legal_balls") >= min_balls)
-    inn = inn.withColumn("economy", F.bround(
-        F.col("runs_conceded").cast("double") / (F.col("legal_balls") / F.lit(6.0)), 2))
-    ranked = top_k_per_season(inn.join(match_seasons(m), "match_id"),
-                              [F.asc("economy"), *_asc_grain()], k)
-    return (ranked.select("season", "rank", "match_id", "innings", "player", "legal_balls",
-                          "runs_conceded", "economy"))
+    return _best_economy(_with_seasons(bowling_innings(d), m), k, min_balls)
 
 
 def best_strike_rate_innings(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    inn = bowling_innings(d).where(F.col("wickets") >= 1)
-    inn = inn.withColumn("strike_rate", F.bround(
-        F.col("legal_balls").cast("double") / F.col("wickets"), 2))
-    ranked = top_k_per_season(inn.join(match_seasons(m), "match_id"),
-                              [F.asc("strike_rate"), *_asc_grain()], k)
-    return (ranked.select("season", "rank", "match_id", "innings", "player", "wickets",
-                          "legal_balls", "strike_rate"))
-
-
-def _innings_board(inn: DataFrame, m: DataFrame, metric: str, k: int) -> DataFrame:
-    ranked = top_k_per_season(inn.join(match_seasons(m), "match_id"),
-                              [F.desc(metric), *_asc_grain()], k)
-    return ranked.select("season", "rank", "match_id", "innings", "player", metric)
+    return _best_strike_rate(_with_seasons(bowling_innings(d), m), k)
 
 
 def most_dot_balls_innings(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    return _innings_board(bowling_innings(d), m, "dot_balls", k)
+    return _innings_board(_with_seasons(bowling_innings(d), m), "dot_balls", k)
 
 
 def most_fours_innings(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    return _innings_board(batting_innings(d), m, "fours", k)
+    return _innings_board(_with_seasons(batting_innings(d), m), "fours", k)
 
 
 def most_sixes_innings(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    return _innings_board(batting_innings(d), m, "sixes", k)
+    return _innings_board(_with_seasons(batting_innings(d), m), "sixes", k)
 
 
 def most_runs_conceded_innings(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    return _innings_board(bowling_innings(d), m, "runs_conceded", k)
-
-
-def over_totals(d: DataFrame) -> DataFrame:
-    """(match_id, innings, over_no) with runs and the over's most frequent bowler."""
-    return d.groupBy("match_id", "innings", "over_no").agg(
-        F.sum("total_runs").cast("long").alias("runs"),
-        F.mode("bowler", deterministic=True).alias("bowler"))
+    return _innings_board(_with_seasons(bowling_innings(d), m), "runs_conceded", k)
 
 
 def most_runs_over(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
-    overs = over_totals(d).join(match_seasons(m), "match_id")
-    ranked = top_k_per_season(overs, [F.desc("runs"), F.asc("match_id"), F.asc("innings"),
-                                      F.asc("over_no")], k)
-    return ranked.select("season", "rank", "match_id", "innings", "over_no", "bowler", "runs")
+    return _most_runs_over(_with_seasons(over_totals(d), m), k)
 
 
 def all_season_leaderboards(d: DataFrame, m: DataFrame, k: int = 10) -> DataFrame:
     """All eleven boards in one long table (stat, season, rank, name, match_id, innings, value)."""
+    return boards_from_aggregates(*season_aggregates(d, m), k=k)
+
+
+def season_aggregates(d: DataFrame, m: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three season-tagged aggregates every board is computed from.
+
+    Batting innings (with balls to 50 and 100), bowling innings and over totals.
+    A job computing all boards materialises these once instead of letting each
+    board re-derive them from the deliveries.
+    """
+    bat = _with_seasons(batting_innings(d, (50, 100)), m)
+    bowl = _with_seasons(bowling_innings(d), m)
+    overs = _with_seasons(over_totals(d), m)
+    return bat, bowl, overs
+
+
+def boards_from_aggregates(bat: DataFrame, bowl: DataFrame, overs: DataFrame, k: int = 10) -> DataFrame:
+    """All eleven boards in one long table, from the season-tagged aggregates."""
     def long(df: DataFrame, stat: str, name: str, value: str, innings_grain: bool) -> DataFrame:
         mid = F.col("match_id") if innings_grain else F.lit(None).cast("long")
         inn = F.col("innings") if innings_grain else F.lit(None).cast("int")
@@ -194,18 +223,17 @@ def all_season_leaderboards(d: DataFrame, m: DataFrame, k: int = 10) -> DataFram
                          F.col(value).cast("double").alias("value"))
 
     parts = [
-        long(most_runs(d, m, k), "most_runs", "player", "runs", False),
-        long(most_wickets(d, m, k), "most_wickets", "player", "wickets", False),
-        long(fastest_fifties(d, m, k), "fastest_fifties", "player", "balls", True),
-        long(fastest_centuries(d, m, k), "fastest_centuries", "player", "balls", True),
-        long(best_economy_innings(d, m, k), "best_economy_innings", "player", "economy", True),
-        long(best_strike_rate_innings(d, m, k), "best_strike_rate_innings", "player",
-             "strike_rate", True),
-        long(most_dot_balls_innings(d, m, k), "most_dot_balls_innings", "player", "dot_balls", True),
-        long(most_fours_innings(d, m, k), "most_fours_innings", "player", "fours", True),
-        long(most_sixes_innings(d, m, k), "most_sixes_innings", "player", "sixes", True),
-        long(most_runs_conceded_innings(d, m, k), "most_runs_conceded_innings", "player",
+        long(_most_runs(bat, k), "most_runs", "player", "runs", False),
+        long(_most_wickets(bowl, k), "most_wickets", "player", "wickets", False),
+        long(_fastest(bat, 50, k), "fastest_fifties", "player", "balls", True),
+        long(_fastest(bat, 100, k), "fastest_centuries", "player", "balls", True),
+        long(_best_economy(bowl, k, 12), "best_economy_innings", "player", "economy", True),
+        long(_best_strike_rate(bowl, k), "best_strike_rate_innings", "player", "strike_rate", True),
+        long(_innings_board(bowl, "dot_balls", k), "most_dot_balls_innings", "player", "dot_balls", True),
+        long(_innings_board(bat, "fours", k), "most_fours_innings", "player", "fours", True),
+        long(_innings_board(bat, "sixes", k), "most_sixes_innings", "player", "sixes", True),
+        long(_innings_board(bowl, "runs_conceded", k), "most_runs_conceded_innings", "player",
              "runs_conceded", True),
-        long(most_runs_over(d, m, k), "most_runs_over", "bowler", "runs", True),
+        long(_most_runs_over(overs, k), "most_runs_over", "bowler", "runs", True),
     ]
     return reduce(DataFrame.unionByName, parts)

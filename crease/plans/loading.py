@@ -4,20 +4,19 @@ Each job reads raw tables from a data folder, runs the loading operators and
 writes its outputs (clean tables, quarantines) into a fresh folder under the
 session's shared checkpoint folder; it returns the main output as read back
 from storage. Counts that a load reports (unparsed dates, problems per rule)
-are gathered with ``Observation`` during the write itself, so reporting costs
-no extra pass over the data.
+are read from the written tables, a scan of one column.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import prepare
 from crease.operators import quality
-from crease.operators.leaderboards import all_season_leaderboards as _all_boards
+from crease.operators import leaderboards as lb
 from crease.plans.duckdb_sql import LATEST_MATCHES
 from crease.plans.tables import upsert_latest, write_parquet
 from crease.session import run_folder
@@ -31,16 +30,13 @@ def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw match CSV files -> typed, cleaned match rows; bad lines and files set aside."""
     out = run_folder(spark, "load_match_files")
     loaded = mf.load_match_files(read_table(spark, data_dir, "match_files"))
-    obs = Observation("load_match_files")
-    clean = loaded.matches.select(*mf.LOADED_COLUMNS, "date").observe(
-        obs, F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("match_date").isNull()).alias("unparsed_dates"))
-    write_parquet(clean, f"{out}/matches")
+    write_parquet(loaded.matches.select(*mf.LOADED_COLUMNS, "date"), f"{out}/matches")
     write_parquet(loaded.bad_lines, f"{out}/quarantine_lines")
     write_parquet(loaded.rejected_files, f"{out}/rejected_files")
-    stats = obs.get
-    log.warning("match files loaded: %s rows, %s with unreadable dates",
-                stats.get("rows"), stats.get("unparsed_dates"))
+    stats = (spark.read.parquet(f"{out}/matches").select("match_date")
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.count_if(F.col("match_date").isNull()).alias("unparsed")).first())
+    log.warning("match files loaded: %s rows, %s with unreadable dates", stats.rows, stats.unparsed)
     for row in spark.read.parquet(f"{out}/rejected_files").select("file_path").collect():
         log.warning("match file without a date column rejected: %s", row.file_path)
     return spark.read.parquet(f"{out}/matches").select(*mf.LOADED_COLUMNS)
@@ -55,11 +51,11 @@ def prepare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match table with parsed dates and seasons, written partitioned by season."""
     out = run_folder(spark, "prepare_matches")
     prepared = prepare.with_match_date(match_info(spark, data_dir))
-    obs = Observation("prepare_matches")
-    prepared = prepared.observe(obs, F.count_if(F.col("match_date").isNull()).alias("unparsed_dates"))
     write_parquet(prepared, f"{out}/matches", ["season"])
-    log.warning("prepared matches: %s rows with unreadable dates", obs.get.get("unparsed_dates"))
-    return spark.read.parquet(f"{out}/matches")
+    written = spark.read.parquet(f"{out}/matches")
+    unparsed = written.where(F.col("season") == "IPL-UnknownDate").where(F.col("match_date").isNull()).count()
+    log.warning("prepared matches: %s rows with unreadable dates", unparsed)
+    return written
 
 
 def current_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,18 +118,33 @@ def ingest_team_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the ball-by-ball feed into a clean typed table and a quarantine with reasons."""
-    out = run_folder(spark, "validate_deliveries")
+    """Split the ball-by-ball feed into a clean typed table and a quarantine with reasons.
+
+    One scan and one write: every row is written under ``status=clean`` or
+    ``status=<problem>``, so the clean table is the ``status=clean`` folder and the
+    quarantine is every other folder. The returned quarantine is read back.
+    """
+    out = run_folder(spark, "validate_deliveries") + "/deliveries"
     checked = quality.with_delivery_problem(deliveries(spark, data_dir))
-    write_parquet(checked.where(F.col("problem").isNull()).drop("problem"), f"{out}/clean")
-    bad = checked.where(F.col("problem").isNotNull()).select(*quality.QUARANTINE_COLUMNS)
-    write_parquet(bad, f"{out}/quarantine")
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    status = F.coalesce(F.col("problem"), F.lit(CLEAN_STATUS))
+    write_parquet(checked.withColumn("status", status).drop("problem"), out, ["status"])
+    written = spark.read.parquet(out)
+    quarantine = (written.where(F.col("status") != CLEAN_STATUS)
+                         .withColumn("problem", F.col("status"))
+                         .select(*quality.QUARANTINE_COLUMNS))
     for row in quarantine.groupBy("problem").count().orderBy("problem").collect():
         log.warning("deliveries quarantined for %s: %s", row.problem, row["count"])
     return quarantine
 
 
+def clean_deliveries(spark: SparkSession, validated_folder: str) -> DataFrame:
+    """The clean deliveries table written by ``validate_deliveries``."""
+    return spark.read.parquet(f"{validated_folder}/status={CLEAN_STATUS}")
+
+
+CLEAN_STATUS = "clean"
+
+
 EXPORT_COLUMNS = ["match_id", "date", "match_date", "season", "city", "venue", "team1", "team2",
                   "winner", "player_of_match"]
 
@@ -157,8 +168,18 @@ def export_match_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_season_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven computed leaderboards, written partitioned by statistic and season."""
     out = run_folder(spark, "all_season_leaderboards") + "/leaderboards"
-    boards = _all_boards(deliveries(spark, data_dir), match_info(spark, data_dir))
-    write_parquet(boards, out, ["stat", "season"])
+    # Write the three shared aggregates once to shared storage (this also cuts
+    # their lineage); the eleven boards are then small top-k reads of them.
+    shared = []
+    for name, agg in zip(["batting", "bowling", "overs"], lb.season_aggregates(
+            deliveries(spark, data_dir), match_info(spark, data_dir))):
+        write_parquet(agg, f"{out}_work/{name}")
+        shared.append(spark.read.parquet(f"{out}_work/{name}"))
+    boards = lb.boards_from_aggregates(*shared)
+    # Hashing on (stat, season) gives each folder one file; an explicit task count
+    # (which adaptive execution keeps) writes the folders in parallel.
+    tasks = spark.sparkContext.defaultParallelism
+    write_parquet(boards.repartition(tasks, "stat", "season"), out, ["stat", "season"])
     back = spark.read.parquet(out)
     return back.select("stat", "season", "rank", "name", "match_id", "innings", "value")
 

@@ -44,14 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session has none, one is set under the session's warehouse folder,
     which is where the session already writes managed tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_crease_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
+    if not context_dir:
+        # DataFrame.checkpoint() writes under the context's folder: make it the same one.
         spark.sparkContext.setCheckpointDir(root)
     return root
 
