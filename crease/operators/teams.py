@@ -40,7 +40,8 @@ def with_team_logo(df: DataFrame, teams: DataFrame, team_col: str = "team") -> D
     cannot multiply rows. Its size is one row per franchise name; adaptive
     execution broadcasts it on its measured size.
     """
-    first = team_metadata_first_rows(teams).select("name_key", "logo_filename")
+    slim = teams.select("row_order", "team_name", "logo_filename")
+    first = team_metadata_first_rows(slim).select("name_key", "logo_filename")
     return (df.withColumn("_key", F.lower(F.col(team_col)))
               .join(first, F.col("_key") == F.col("name_key"), "left")
               .drop("_key", "name_key"))
