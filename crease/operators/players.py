@@ -14,12 +14,12 @@ reduce deliveries to one row per match and player, then attach the season
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scoring import bowler_wicket, charged_ball, legal_ball, rate
 from crease.operators.common import with_position
-from crease.operators.prepare import match_seasons
+from crease.operators.prepare import latest_deliveries, match_seasons
 
 BATTING_COLUMNS = ["total_runs", "balls_faced", "strike_rate", "fours", "sixes", "matches"]
 BOWLING_COLUMNS = ["total_wickets", "runs_conceded", "economy_rate"]
@@ -179,3 +179,94 @@ def innings_totals(d: DataFrame) -> DataFrame:
         F.count_if(legal_ball()).alias("legal_balls"),
         F.sum(extras).cast("long").alias("extras"))
     return out.withColumn("overs", overs_text(F.col("legal_balls"))).orderBy("match_id", "innings")
+
+
+PHASES = (("powerplay", 0, 5), ("middle", 6, 14), ("death", 15, 19))
+
+
+def bowler_phase_economy(d: DataFrame, m: DataFrame, phases=PHASES) -> DataFrame:
+    """Per season, bowler and phase of the innings: legal balls, runs conceded, economy.
+
+    Phases are ranges of over numbers (powerplay 0-5, middle 6-14, death 15-19
+    by default); deliveries outside every range are left out. Deliveries are
+    reduced per match, bowler and phase before the season join.
+    """
+    phase = None
+    for name, lo, hi in phases:
+        cond = F.col("over_no").between(lo, hi)
+        phase = F.when(cond, F.lit(name)) if phase is None else phase.when(cond, F.lit(name))
+    per_match = (d.where(F.col("bowler").isNotNull())
+                  .withColumn("phase", phase)
+                  .where(F.col("phase").isNotNull())
+                  .groupBy("match_id", F.col("bowler").alias("player"), "phase")
+                  .agg(F.count_if(legal_ball()).alias("legal_balls"),
+                       F.coalesce(F.sum(F.when(charged_ball(), F.col("total_runs"))), F.lit(0))
+                        .alias("runs_conceded")))
+    season = (per_match.join(match_seasons(m), "match_id")
+                       .groupBy("season", "player", "phase")
+                       .agg(F.sum("legal_balls").alias("legal_balls"),
+                            F.sum("runs_conceded").cast("long").alias("runs_conceded")))
+    return (season.withColumn("economy", rate(F.col("runs_conceded"), F.col("legal_balls") / F.lit(6.0)))
+                  .orderBy("season", "player", "phase"))
+
+
+def partnerships(d: DataFrame) -> DataFrame:
+    """Every partnership of every innings, from the newest version of each delivery.
+
+    Within an innings deliveries are ordered by over and ball; the wicket a
+    partnership is for is one plus the dismissals on earlier deliveries, so
+    the delivery on which a wicket falls still belongs to the partnership it
+    ends. The pair is named by the striker and non-striker of its first
+    delivery, in binary string order. Windows are partitioned by innings.
+    """
+    cur = latest_deliveries(d.select("match_id", "innings", "over_no", "ball_no", "batsman",
+                                     "non_striker", "total_runs", "wide_runs", "noball_runs",
+                                     "player_dismissed", "recorded_at"))
+    w = (Window.partitionBy("match_id", "innings").orderBy("over_no", "ball_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    out_before = F.coalesce(F.sum(F.col("player_dismissed").isNotNull().cast("int")).over(w), F.lit(0))
+    seq = cur.withColumn("wicket_no", (out_before + 1).cast("int"))
+    pair = F.struct(F.least("batsman", "non_striker").alias("a"),
+                    F.greatest("batsman", "non_striker").alias("b"))
+    return seq.groupBy("match_id", "innings", "wicket_no").agg(
+        F.min_by(pair, F.struct("over_no", "ball_no")).alias("pair"),
+        F.sum("total_runs").cast("long").alias("runs"),
+        F.count_if(legal_ball()).alias("balls"))
+
+
+def partnership_records(d: DataFrame, m: DataFrame) -> DataFrame:
+    """Highest partnership for each wicket in each season (ties: earlier match, innings)."""
+    parts = partnerships(d).join(match_seasons(m), "match_id")
+    w = Window.partitionBy("season", "wicket_no").orderBy(F.desc("runs"), F.asc("match_id"),
+                                                          F.asc("innings"))
+    best = parts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    return (best.select("season", "wicket_no", "match_id", "innings",
+                        F.col("pair.a").alias("batter_a"), F.col("pair.b").alias("batter_b"),
+                        "runs", "balls")
+                .orderBy("season", "wicket_no"))
+
+
+def player_record(d: DataFrame, player: str) -> DataFrame:
+    """One player's batting and bowling record in one row; zeros for an unknown player.
+
+    A single pass over the deliveries where the player batted or bowled, with
+    conditional aggregates for each role; being ungrouped, it always returns a row.
+    """
+    bat = F.col("batsman") == player
+    bowl = F.col("bowler") == player
+    rows = d.where(bat | bowl)
+    rec = rows.agg(
+        F.coalesce(F.sum(F.when(bat, F.col("runs_off_bat"))), F.lit(0)).cast("long").alias("total_runs"),
+        F.count_if(bat & legal_ball()).alias("balls_faced"),
+        F.count_if(bat & (F.col("runs_off_bat") == 4)).alias("fours"),
+        F.count_if(bat & (F.col("runs_off_bat") == 6)).alias("sixes"),
+        F.count_distinct(F.when(bat, F.col("match_id"))).alias("matches"),
+        F.count_if(bowl & bowler_wicket()).alias("total_wickets"),
+        F.coalesce(F.sum(F.when(bowl & charged_ball(), F.col("total_runs"))), F.lit(0))
+         .cast("long").alias("runs_conceded"),
+        F.count_if(bowl & legal_ball()).alias("_legal_bowled"))
+    return rec.select(
+        F.lit(player).alias("player"), "total_runs", "balls_faced",
+        rate(F.col("total_runs"), F.col("balls_faced"), 100.0).alias("strike_rate"),
+        "fours", "sixes", "matches", "total_wickets", "runs_conceded",
+        rate(F.col("runs_conceded"), F.col("_legal_bowled") / F.lit(6.0)).alias("economy_rate"))

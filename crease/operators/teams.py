@@ -181,3 +181,62 @@ def team_win_streaks(m: DataFrame) -> DataFrame:
                          F.col("b.start").alias("streak_start"),
                          F.col("b.end").alias("streak_end"))
                  .orderBy("team"))
+
+
+def season_points_table(m: DataFrame, win_points: int = 2, no_result_points: int = 1) -> DataFrame:
+    """League table per season from the newest record of each match.
+
+    Canonical names; a match with a missing side or one club on both sides is
+    left out. Each match gives a row for both sides: won when the canonical
+    winner is the side, lost when it is the opponent, no result when there is
+    no winner. Points: ``win_points`` per win and ``no_result_points`` per no
+    result. ``position`` ranks a season's teams by points, then wins, then name;
+    the window holds one season's teams.
+    """
+    cur = with_match_date(latest_match_records(
+        m.select("match_id", "date", "team1", "team2", "winner", "updated_at")))
+    c = cur.select("season", canonical_team("team1").alias("t1"), canonical_team("team2").alias("t2"),
+                   canonical_team("winner").alias("w"))
+    c = c.where(F.col("t1").isNotNull() & F.col("t2").isNotNull() & (F.col("t1") != F.col("t2")))
+    sides = c.select("season", "w", F.explode(F.array(
+        F.struct(F.col("t1").alias("team"), F.col("t2").alias("opponent")),
+        F.struct(F.col("t2").alias("team"), F.col("t1").alias("opponent")))).alias("s"))
+    rec = (sides.select("season", "w", "s.team", "s.opponent")
+                .groupBy("season", "team")
+                .agg(F.count(F.lit(1)).alias("played"),
+                     F.count_if(F.col("w") == F.col("team")).alias("won"),
+                     F.count_if(F.col("w") == F.col("opponent")).alias("lost"),
+                     F.count_if(F.col("w").isNull()).alias("no_result")))
+    rec = rec.withColumn("points", F.col("won") * win_points + F.col("no_result") * no_result_points)
+    w = Window.partitionBy("season").orderBy(F.desc("points"), F.desc("won"), F.asc("team"))
+    return (rec.withColumn("position", F.row_number().over(w).cast("int"))
+               .select("season", "position", "team", "played", "won", "lost", "no_result", "points")
+               .orderBy("season", "position"))
+
+
+def head_to_head_pair(m: DataFrame, a: str, b: str) -> DataFrame:
+    """One row for two given franchises (canonicalised): wins of each and meetings.
+
+    An ungrouped aggregate, so a pair that never met still gives one row of zeros.
+    Swapping the arguments swaps the wins.
+    """
+    ca, cb = canonical_team(F.lit(a)), canonical_team(F.lit(b))
+    t1, t2, w = canonical_team("team1"), canonical_team("team2"), canonical_team("winner")
+    pair = ((t1 == ca) & (t2 == cb)) | ((t1 == cb) & (t2 == ca))
+    return (m.where(pair)
+             .agg(F.count_if(w == ca).alias("team1_wins"), F.count_if(w == cb).alias("team2_wins"),
+                  F.count(F.lit(1)).alias("total_matches"))
+             .select(ca.alias("team1"), cb.alias("team2"), "team1_wins", "team2_wins", "total_matches"))
+
+
+def team_record(m: DataFrame, team: str, season: str | None = None) -> DataFrame:
+    """One raw team name's record (optionally in one season); zeros when it never played."""
+    rows = m.where(F.lit(team).isin(F.col("team1"), F.col("team2")))
+    if season is not None:
+        rows = with_match_date(rows).where(F.col("season") == season)
+    rec = rows.agg(F.count(F.lit(1)).alias("played"),
+                   F.count_if(F.col("winner") == team).alias("wins"),
+                   F.count_if(F.col("toss_winner") == team).alias("toss_wins"))
+    return (rec.withColumn("win_pct", rate(F.col("wins"), F.col("played"), 100.0, 1))
+               .select(F.lit(team).alias("team"), F.lit(season).cast("string").alias("season"),
+                       "played", "wins", "win_pct", "toss_wins"))

@@ -131,3 +131,36 @@ MATCH_RESULT_CHECK_SQL = f"""WITH inn AS (SELECT match_id, innings, batting_team
   cur AS (SELECT match_id, winner FROM {LATEST_MATCHES} WHERE winner IS NOT NULL AND result = 'normal')
   SELECT match_id, winner, top_team, top_runs, other_runs FROM cur JOIN pm USING (match_id)
   WHERE n = 2 AND top_runs <> other_runs AND (top_team IS NULL OR top_team <> winner)"""
+
+
+def bowler_phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economy of every bowler in the powerplay, middle and death overs of every season."""
+    return po.bowler_phase_economy(deliveries(spark, data_dir), match_info(spark, data_dir))
+
+
+def partnership_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest partnership for each wicket in each season."""
+    return po.partnership_records(deliveries(spark, data_dir), match_info(spark, data_dir))
+
+
+BOWLER_PHASE_ECONOMY_SQL = f"""WITH d AS (SELECT *, CASE WHEN over_no BETWEEN 0 AND 5 THEN 'powerplay'
+    WHEN over_no BETWEEN 6 AND 14 THEN 'middle' WHEN over_no BETWEEN 15 AND 19 THEN 'death' END AS phase
+    FROM deliveries JOIN {MATCH_SEASONS} s USING (match_id) WHERE bowler IS NOT NULL),
+  a AS (SELECT season, bowler AS player, phase, count(*) FILTER (WHERE {LEGAL}) AS legal_balls,
+    CAST(coalesce(sum(total_runs) FILTER (WHERE {CHARGED}), 0) AS BIGINT) AS runs_conceded
+    FROM d WHERE phase IS NOT NULL GROUP BY ALL)
+  SELECT *, {rate('runs_conceded', '(legal_balls / 6)')} AS economy FROM a"""
+
+PARTNERSHIP_RECORDS_SQL = f"""WITH cur AS (SELECT * FROM deliveries
+    QUALIFY row_number() OVER (PARTITION BY match_id, innings, over_no, ball_no ORDER BY recorded_at DESC) = 1),
+  seq AS (SELECT *, 1 + coalesce(sum(CASE WHEN player_dismissed IS NOT NULL THEN 1 ELSE 0 END) OVER (
+      PARTITION BY match_id, innings ORDER BY over_no, ball_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+      AS wicket_no FROM cur),
+  p AS (SELECT match_id, innings, CAST(wicket_no AS INTEGER) AS wicket_no,
+      arg_min(least(batsman, non_striker), over_no * 1000 + ball_no) AS batter_a,
+      arg_min(greatest(batsman, non_striker), over_no * 1000 + ball_no) AS batter_b,
+      CAST(sum(total_runs) AS BIGINT) AS runs, count(*) FILTER (WHERE {LEGAL}) AS balls
+      FROM seq GROUP BY ALL)
+  SELECT season, wicket_no, match_id, innings, batter_a, batter_b, runs, balls
+  FROM p JOIN {MATCH_SEASONS} s USING (match_id)
+  QUALIFY row_number() OVER (PARTITION BY season, wicket_no ORDER BY runs DESC, match_id, innings) = 1"""

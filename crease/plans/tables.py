@@ -82,3 +82,21 @@ def ensure_folder(path: str) -> str:
     if local is not None:
         os.makedirs(local, exist_ok=True)
     return path
+
+
+CSV_WRITE_OPTIONS = {
+    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+}
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> None:
+    """Persist a cleaned table as Parquet or as headered, quoted UTF-8 CSV."""
+    w = df.write.mode("overwrite")
+    if fmt == "csv":
+        w = w.options(**CSV_WRITE_OPTIONS)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.format(fmt).save(path)

@@ -151,3 +151,20 @@ TEAM_WIN_STREAKS_SQL = f"""WITH cur AS (SELECT * FROM {_dated(_LATEST)} WHERE ma
   SELECT t.team, CAST(coalesce(best.len, 0) AS INTEGER) AS longest_streak, best.st AS streak_start,
     best.en AS streak_end
   FROM (SELECT DISTINCT team FROM s) t LEFT JOIN best USING (team)"""
+
+
+def season_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League table per season: played, won, lost, no result, points and position."""
+    return to.season_points_table(_m(spark, data_dir))
+
+
+SEASON_POINTS_TABLE_SQL = f"""WITH c AS (SELECT season, {_canon('team1')} AS t1, {_canon('team2')} AS t2,
+    {_canon('winner')} AS w FROM {_dated(_LATEST)}),
+  s AS (SELECT season, t1 AS team, t2 AS opponent, w FROM c WHERE t1 IS NOT NULL AND t2 IS NOT NULL AND t1 <> t2
+        UNION ALL
+        SELECT season, t2, t1, w FROM c WHERE t1 IS NOT NULL AND t2 IS NOT NULL AND t1 <> t2),
+  r AS (SELECT season, team, count(*) AS played, count(*) FILTER (WHERE w = team) AS won,
+          count(*) FILTER (WHERE w = opponent) AS lost, count(*) FILTER (WHERE w IS NULL) AS no_result
+        FROM s GROUP BY 1, 2)
+  SELECT season, CAST(row_number() OVER (PARTITION BY season ORDER BY 2 * won + no_result DESC, won DESC, team)
+    AS INTEGER) AS position, team, played, won, lost, no_result, 2 * won + no_result AS points FROM r"""

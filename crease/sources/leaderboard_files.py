@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.leaderboards import STAT_NAMES
 from crease.sources.csv_text import csv_fields, split_lines
+from crease.sources.match_files import read_raw_files
 
 PUBLISHED_STATS = list(STAT_NAMES.values())
 PUBLISHED_YEARS = list(range(2022, 2007, -1))  # newest first, 2022 down to 2008
@@ -62,3 +63,8 @@ def read_leaderboard_files(files: DataFrame) -> DataFrame:
     return (cells.select("stat", "year", "row_no",
                          F.get(F.col("header"), F.col("field_pos")).alias("column"), "value")
                  .where(F.col("column").isNotNull()))
+
+
+def read_published_leaderboards(spark, root: str) -> DataFrame:
+    """Every leaderboard CSV under ``root`` (``<stat>/<stat> - <year>.csv``) as the long table."""
+    return read_leaderboard_files(read_raw_files(spark, root).select("file_path", "content"))

@@ -124,3 +124,53 @@ def file_encoding_report(files: DataFrame) -> DataFrame:
                        F.size(data).cast("long").alias("data_lines"),
                        F.size(short).cast("long").alias("short_lines"))
                .orderBy("file_path"))
+
+
+def qualified(spark, path: str) -> str:
+    """``path`` as the file system writes it in file listings (scheme included)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def read_raw_files(spark, path: str, pattern: str = "*.csv", recursive: bool = True) -> DataFrame:
+    """Files under ``path`` as rows (``file_path``, ``content``, ``modified_at``).
+
+    Uses Spark's ``binaryFile`` source, so raw files on storage feed the same
+    loaders as the file tables. ``file_path`` is relative to ``path``.
+    """
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+                .option("recursiveFileLookup", str(recursive).lower()).load(path))
+    prefix = qualified(spark, path) + "/"
+    full = F.url_decode(F.col("path"))
+    rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
+    return raw.select(rel.alias("file_path"), "content", F.col("modificationTime").alias("modified_at"))
+
+
+def read_match_files_from(spark, path: str) -> LoadedMatchFiles:
+    """Load every raw match CSV file under ``path`` on storage."""
+    return load_match_files(read_raw_files(spark, path))
+
+
+TEAM_METADATA_COLUMNS = ["team_name", "logo_filename", "short_name", "home_city", "first_season"]
+TEAM_METADATA_SCHEMA = ("row_order int, team_name string, logo_filename string, short_name string, "
+                        "home_city string, first_season int")
+
+
+def read_team_metadata(spark, path: str) -> DataFrame:
+    """A team metadata CSV file, keeping file order as ``row_order`` (1 for the first team).
+
+    A missing path gives an empty table, so a logo lookup against it finds
+    nothing instead of failing. Columns bind by header name; absent ones are null.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], TEAM_METADATA_SCHEMA)
+    lines = file_lines(read_raw_files(spark, path))
+    cols = {c: null_if_token(field_by_name(F.col("header"), F.col("fields"), c))
+            for c in TEAM_METADATA_COLUMNS}
+    cols["first_season"] = cols["first_season"].try_cast("int")
+    return (lines.where(F.size("fields") == F.size("header")).withColumns(cols)
+                 .select((F.col("line_no") - 1).cast("int").alias("row_order"), *TEAM_METADATA_COLUMNS))

@@ -75,6 +75,9 @@ CASES = [
     (fd.streaming_batting_totals, fd.STREAMING_BATTING_TOTALS_SQL),
     (fd.delivery_windows_stream, fd.DELIVERY_WINDOWS_STREAM_SQL),
     (fd.late_delivery_monitor, fd.LATE_DELIVERY_MONITOR_SQL),
+    (tr.season_points_table, tr.SEASON_POINTS_TABLE_SQL),
+    (pr.bowler_phase_economy, pr.BOWLER_PHASE_ECONOMY_SQL),
+    (pr.partnership_records, pr.PARTNERSHIP_RECORDS_SQL),
 ]
 
 

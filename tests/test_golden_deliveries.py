@@ -70,3 +70,10 @@ def test_innings_totals(d):
     tot = {(r.match_id, r.innings): r for r in po.innings_totals(d).collect()}
     t = tot[(1, 1)]
     assert (t.runs, t.wickets, t.legal_balls, t.extras, t.overs) == (20, 2, 4, 9, "0.4")
+
+
+def test_single_player_record_equals_all_players_row(d):
+    from crease.operators.players import player_record
+    for name, expected in EXPECTED.items():
+        assert tuple(player_record(d, name).first())[1:] == expected
+    assert tuple(player_record(d, "Cy").first())[1:] == (0, 0, 0.0, 0, 0, 0, 0, 0, 0.0)

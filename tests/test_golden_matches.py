@@ -114,3 +114,23 @@ def test_no_rows_gives_na(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert mo.top_player(empty).first().top_player == "N/A"
     assert mo.total_matches(empty).first().total_matches == 0
+
+
+def test_single_pair_and_team_forms(m):
+    r = to.head_to_head_pair(m, "Kings XI Punjab", "Mumbai Indians").first()
+    assert (r.team1, r.team2, r.team1_wins, r.team2_wins, r.total_matches) == (
+        "Punjab Kings", "Mumbai Indians", 2, 1, 4)
+    swapped = to.head_to_head_pair(m, "Mumbai Indians", "Kings XI Punjab").first()
+    assert (swapped.team1_wins, swapped.team2_wins) == (1, 2)
+    none = to.head_to_head_pair(m, "Mumbai Indians", "Nobody").first()
+    assert (none.team1_wins, none.team2_wins, none.total_matches) == (0, 0, 0)
+    rec = to.team_record(m, "Mumbai Indians", "IPL-2018").first()
+    assert (rec.played, rec.wins, rec.win_pct, rec.toss_wins) == (3, 1, 33.3, 1)
+    zero = to.team_record(m, "Punjab Kings", "IPL-2018").first()
+    assert (zero.played, zero.wins, zero.win_pct) == (0, 0, 0.0)
+
+
+def test_filters(m):
+    from crease.operators import filters
+    assert filters.filter_team(m, "Kings XI Punjab").count() == 2
+    assert filters.filter_pair(m, "Punjab Kings", "Mumbai Indians").count() == 4

@@ -95,3 +95,23 @@ def test_leaderboards_align_by_name(spark):
     assert len(cat) == 165 and [r.position for r in cat] == list(range(1, 166))
     avail = {(r.stat, r.year) for r in cat if r.available}
     assert avail == {("Most Runs", 2008), ("Most Runs", 2009)}
+
+
+def test_files_on_storage(spark, tmp_path):
+    # Made-up files written for the test: one match file, one team file, one leaderboard.
+    (tmp_path / "landing" / "2017").mkdir(parents=True)
+    (tmp_path / "landing" / "2017" / "b 1.csv").write_bytes(
+        ("match_id,Date,team1,team2,winner\n1,05/04/2017,A,B,A\n").encode("latin-1"))
+    loaded = match_files.read_match_files_from(spark, str(tmp_path / "landing")).matches.collect()
+    assert [(r.file_path, r.match_id, r.match_date) for r in loaded] == [
+        ("2017/b 1.csv", 1, dt.date(2017, 4, 5))]
+    (tmp_path / "teams.csv").write_text("team_name,logo_filename\nMUMBAI INDIANS,mi.png\nMumbai Indians,old.png\n")
+    teams = match_files.read_team_metadata(spark, str(tmp_path / "teams.csv")).orderBy("row_order").collect()
+    assert [(r.row_order, r.team_name, r.logo_filename) for r in teams] == [
+        (1, "MUMBAI INDIANS", "mi.png"), (2, "Mumbai Indians", "old.png")]
+    assert match_files.read_team_metadata(spark, str(tmp_path / "absent.csv")).count() == 0
+    (tmp_path / "boards" / "Most Runs").mkdir(parents=True)
+    (tmp_path / "boards" / "Most Runs" / "Most Runs - 2010.csv").write_text("POS,Player\n1,A\n")
+    cells = leaderboard_files.read_published_leaderboards(spark, str(tmp_path / "boards")).collect()
+    assert {(r.stat, r.year, r.row_no, r.column, r.value) for r in cells} == {
+        ("Most Runs", 2010, 1, "POS", "1"), ("Most Runs", 2010, 1, "Player", "A")}
