@@ -1,6 +1,7 @@
 """Approximate per-season figures for dashboards over very large feeds.
 
-Both use mergeable sketches: HyperLogLog++ for distinct counts and the
+Both use mergeable sketches: Apache DataSketches HLL sketches
+(``hll_sketch_agg``, 4-bit registers) for distinct counts and the
 Greenwald-Khanna summary behind ``percentile_approx`` for quantiles. Each
 task builds a partial sketch of its rows and only sketches are shuffled.
 """
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from crease.operators.prepare import match_seasons
 
 
-def approx_distinct_players_per_season(d: DataFrame, m: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_players_per_season(d: DataFrame, m: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct players (batsman or bowler) and batters per season.
 
     Deliveries are first reduced to distinct (match, player, role) so the season
-    join sees a small fraction of the feed.
+    join sees a small fraction of the feed. ``lg_k = 14`` gives 2^14 buckets,
+    a relative standard error of about 0.8%, so a 5% error is about six
+    standard errors away; small seasons are counted exactly by the sketch.
     """
     roles = (d.select("match_id", F.explode(F.array(
                  F.struct(F.col("batsman").alias("player"), F.lit(True).alias("batting")),
@@ -28,9 +31,9 @@ def approx_distinct_players_per_season(d: DataFrame, m: DataFrame, rsd: float =
     seasons = match_seasons(m)
     return (roles.join(seasons, "match_id")
                  .groupBy("season")
-                 .agg(F.approx_count_distinct("player", rsd).alias("players"),
-                      F.approx_count_distinct(F.when(F.col("batting"), F.col("player")), rsd)
-                       .alias("batters"))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("player", lg_k)).alias("players"),
+                      F.hll_sketch_estimate(F.hll_sketch_agg(
+                          F.when(F.col("batting"), F.col("player")), lg_k)).alias("batters"))
                  .orderBy("season"))
 
 

@@ -53,13 +53,18 @@ def innings_break_features(d: DataFrame, m: DataFrame) -> DataFrame:
                        (F.col("winner") == F.col("batting_team")).alias("bat_first_won")))
 
 
-def win_probability_model(d: DataFrame, m: DataFrame) -> DataFrame:
-    """Chance that the side batting first wins, learned from the innings-break state."""
-    feats = innings_break_features(d, m).withColumn("label", F.col("bat_first_won").cast("double"))
+def win_probability_model(d: DataFrame, m: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    """Chance that the side batting first wins, learned from the innings-break state.
+
+    ``features`` may hold ``innings_break_features`` already materialised, so
+    the fit and the scoring read them instead of deriving them twice.
+    """
+    feats = innings_break_features(d, m) if features is None else features
+    feats = feats.withColumn("label", F.col("bat_first_won").cast("double"))
     cols = ["runs", "wickets", "legal_balls", "won_toss", "chose_bat", "chose_field"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=0.01, standardization=True)])
+        LogisticRegression(maxIter=10, regParam=0.01, standardization=True)])
     model = pipe.fit(feats.where(~_held_out()))
     scored = model.transform(feats.where(_held_out()))
     return scored.select("match_id", "bat_first_won",
@@ -77,16 +82,16 @@ def ten_over_features(d: DataFrame, overs: int = 10) -> DataFrame:
              .where(F.col("_last_over") >= overs).drop("_last_over"))
 
 
-def innings_score_projection(d: DataFrame) -> DataFrame:
+def innings_score_projection(d: DataFrame, features: DataFrame | None = None) -> DataFrame:
     """Projected final innings total from the score after ten overs."""
-    feats = (ten_over_features(d)
+    feats = ((ten_over_features(d) if features is None else features)
              .withColumn("runs10", F.col("runs_at_10").cast("double"))
              .withColumn("wkts10", F.col("wickets_at_10").cast("double"))
              .withColumn("wkts10_sq", F.col("wkts10") * F.col("wkts10"))
              .withColumn("label", F.col("final_total").cast("double")))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["runs10", "wkts10", "wkts10_sq"], outputCol="features"),
-        LinearRegression(maxIter=50, regParam=0.0)])
+        LinearRegression(solver="normal", regParam=0.0)])
     model = pipe.fit(feats.where(~_held_out()))
     scored = model.transform(feats.where(_held_out()))
     return scored.select("match_id", "innings", "runs_at_10", "final_total",
@@ -120,18 +125,19 @@ def player_match_features(d: DataFrame, m: DataFrame) -> DataFrame:
                 .drop("bat_team", "bowl_team", "winner", "player_of_match", "updated_at"))
 
 
-def player_of_match_model(d: DataFrame, m: DataFrame) -> DataFrame:
+def player_of_match_model(d: DataFrame, m: DataFrame, features: DataFrame | None = None) -> DataFrame:
     """Score every player of a held-out match for the award; rank 1 is the predicted winner.
 
     A logistic model on per-player match figures is trained on the other
     matches; within each held-out match players are ranked by its score.
     """
-    feats = player_match_features(d, m).withColumn("label", F.col("awarded").cast("double"))
+    feats = player_match_features(d, m) if features is None else features
+    feats = feats.withColumn("label", F.col("awarded").cast("double"))
     cols = ["runs", "balls", "fours", "sixes", "wickets", "conceded", "balls_bowled",
             "on_winning_side"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=0.01)])
+        LogisticRegression(maxIter=10, regParam=0.01)])
     model = pipe.fit(feats.where(~_held_out()))
     scored = model.transform(feats.where(_held_out())).withColumn(
         "score", vector_to_array("probability")[1])

@@ -76,13 +76,34 @@ def approx_innings_total_quantiles(spark: SparkSession, data_dir: str) -> DataFr
                                                  match_info(spark, data_dir))
 
 
+def _materialised(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """Write a feature table once to the run folder and read it back.
+
+    Fitting and scoring then read stored features instead of recomputing the
+    joins and aggregations behind them, and a lost executor re-reads files
+    instead of replaying that lineage.
+    """
+    path = run_folder(spark, job) + "/features"
+    write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.win_probability_model(deliveries(spark, data_dir), match_info(spark, data_dir))
+    """Held-out matches with the learned chance that the side batting first wins."""
+    d, m = deliveries(spark, data_dir), match_info(spark, data_dir)
+    feats = _materialised(spark, "win_probability_model", models.innings_break_features(d, m))
+    return models.win_probability_model(d, m, features=feats)
 
 
 def innings_score_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.innings_score_projection(deliveries(spark, data_dir))
+    """Held-out innings with the final total projected from the ten-over score."""
+    d = deliveries(spark, data_dir)
+    feats = _materialised(spark, "innings_score_projection", models.ten_over_features(d))
+    return models.innings_score_projection(d, features=feats)
 
 
 def player_of_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.player_of_match_model(deliveries(spark, data_dir), match_info(spark, data_dir))
+    """Players of held-out matches ranked by the learned chance of the award."""
+    d, m = deliveries(spark, data_dir), match_info(spark, data_dir)
+    feats = _materialised(spark, "player_of_match_model", models.player_match_features(d, m))
+    return models.player_of_match_model(d, m, features=feats)

@@ -94,6 +94,7 @@ def run_live_innings_scores(spark: SparkSession, feed: FeedLocation, out: str,
 
     Each batch is merged into the current deliveries table; the innings it
     touched are re-scored from that table and upserted into the score table.
+    Only the columns a score needs are kept from the feed.
     """
     deliveries_table = f"{out}/deliveries"
     scores_table = f"{out}/scores"
@@ -105,7 +106,10 @@ def run_live_innings_scores(spark: SparkSession, feed: FeedLocation, out: str,
         upsert_latest(spark, scores_table, fresh.withColumn("_batch", F.lit(batch_id)),
                       ["match_id", "innings"], "_batch")
 
-    _run(read_feed(spark, feed, max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    needed = [*DELIVERY_KEY, "total_runs", "player_dismissed", "wide_runs", "noball_runs",
+              "bowled_at", "recorded_at"]
+    stream = read_feed(spark, feed, max_files).select(*needed)
+    _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
     return read_current(spark, scores_table).drop("_batch")
 
 
