@@ -1,73 +1,87 @@
 """Writing and upserting tables in shared storage.
 
-Tables are Parquet folders. An upsert never rewrites the folder it reads: it
-writes the merged result as the next numbered version beside it and reads
-that back, so a failed run leaves the previous version intact and a re-run
-starts from it.
+Tables are Parquet folders. A current-state table (newest row per key) is
+partitioned by a hash bucket of its key. An upsert touches only the buckets
+its batch has keys in: it reads those buckets, keeps the newest row per key
+over them and the batch, and replaces just those bucket folders with Spark's
+dynamic partition overwrite. The cost of a batch grows
+with the buckets it touches, not with the table.
+
+Upserts are idempotent (the newest version per key is a maximum), so a batch
+replayed after a failure, whether or not its buckets were already replaced,
+ends in the same table.
 """
 
 from __future__ import annotations
 
 import logging
 import os
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators.common import latest_by
 
 log = logging.getLogger("crease")
 
-_VERSION = re.compile(r"^v(\d+)$")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current-state table without its bucket column, or None before its first write."""
+    if not path_exists(spark, table):
+        return None
+    return spark.read.parquet(table).drop(BUCKET_COLUMN)
 
 
-def table_versions(spark: SparkSession, table: str) -> list[int]:
-    """Committed version numbers of a versioned table (folders ``v<n>`` holding _SUCCESS)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        m = _VERSION.match(st.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+BUCKET_COLUMN = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = table_versions(spark, table)
-    return spark.read.parquet(f"{table}/v{versions[-1]}") if versions else None
+def touched_buckets(batch: DataFrame, bucket_keys: list[str], buckets: int) -> list[int]:
+    """Bucket numbers holding the batch's keys: at most ``buckets`` values."""
+    return [r[0] for r in batch.select(key_bucket(bucket_keys, buckets)).distinct().collect()]
+
+
+def read_buckets(spark: SparkSession, table: str, bucket_numbers: list[int]) -> DataFrame:
+    """Rows of the given buckets only (the other bucket folders are not read)."""
+    return (spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(bucket_numbers))
+                 .drop(BUCKET_COLUMN))
 
 
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[str],
-                  version: str | Column) -> DataFrame:
+                  version: str | Column, buckets: int = DEFAULT_BUCKETS,
+                  bucket_keys: list[str] | None = None) -> DataFrame:
     """Merge ``batch`` into ``table``: per key the row with the greatest ``version`` wins.
 
     Merging the same batch twice, or a feed split into batches in any order,
-    gives the same table, since the winner per key is a maximum.
+    gives the same table, since the winner per key is a maximum. Rows are
+    bucketed on ``bucket_keys`` (a subset of ``keys``, all of them by default),
+    so rows sharing those columns share a bucket. Returns the whole current
+    table (without the bucket column).
     """
-    current = read_current(spark, table)
-    merged_input = batch if current is None else current.unionByName(batch)
+    bucket_keys = bucket_keys or keys
+    tagged = batch.withColumn(BUCKET_COLUMN, key_bucket(bucket_keys, buckets))
+    if path_exists(spark, table):
+        touched = touched_buckets(batch, bucket_keys, buckets)
+        current = spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(touched))
+        merged_input = current.unionByName(tagged.select(*current.columns))
+    else:
+        merged_input = tagged
     merged = latest_by(merged_input, keys, version)
-    versions = table_versions(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
-    out = f"{table}/v{nxt}"
-    merged.write.mode("error").parquet(out)
-    return spark.read.parquet(out)
+    # Dynamic overwrite stages the new bucket folders and swaps them in at commit,
+    # after every read of the old ones; hashing on the bucket gives one file each.
+    (merged.repartition(BUCKET_COLUMN).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BUCKET_COLUMN).parquet(table))
+    return read_current(spark, table)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -6,7 +6,8 @@ writes each micro-batch with ``foreachBatch`` so that a replayed batch after a
 failure gives the same table:
 
 * upserts keep, per key, the row with the greatest version, so merging a
-  batch twice changes nothing;
+  batch twice changes nothing; a batch rewrites only the hash buckets of
+  the current table that hold its keys;
 * appends go to a folder named by the batch id and overwrite it on replay.
 
 A stopped job restarted on the same checkpoint resumes after the last
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 
 from crease.functions.scoring import legal_ball
 from crease.operators.prepare import DELIVERY_KEY
-from crease.plans.tables import path_exists, read_current, upsert_latest, write_parquet
+from crease.plans.tables import (DEFAULT_BUCKETS, path_exists, read_buckets, read_current,
+                                  touched_buckets, upsert_latest, write_parquet)
 from crease.session import run_folder
 from crease.sources import match_files as mf
 from crease.sources.tables import table_path
@@ -68,7 +70,7 @@ def run_dedupe_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
     table = f"{out}/deliveries"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at")
+        upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at", bucket_keys=["match_id"])
 
     _run(read_feed(spark, feed, max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
     return read_current(spark, table)
@@ -100,8 +102,13 @@ def run_live_innings_scores(spark: SparkSession, feed: FeedLocation, out: str,
     scores_table = f"{out}/scores"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = upsert_latest(spark, deliveries_table, batch, DELIVERY_KEY, "recorded_at")
+        # Deliveries are bucketed by match, so an innings lives in one bucket and
+        # re-scoring reads only the buckets this batch touched.
+        upsert_latest(spark, deliveries_table, batch, DELIVERY_KEY, "recorded_at",
+                      bucket_keys=["match_id"])
         touched = batch.select("match_id", "innings").distinct()
+        buckets = touched_buckets(batch, ["match_id"], DEFAULT_BUCKETS)
+        current = read_buckets(spark, deliveries_table, buckets)
         fresh = innings_scores(current.join(touched, ["match_id", "innings"], "left_semi"))
         upsert_latest(spark, scores_table, fresh.withColumn("_batch", F.lit(batch_id)),
                       ["match_id", "innings"], "_batch")
