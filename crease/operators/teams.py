@@ -151,20 +151,32 @@ def team_win_streaks(m: DataFrame) -> DataFrame:
     """Longest run of consecutive wins of every canonical franchise.
 
     Newest record per match, readable dates only. A team's matches are put in
-    (date, match_id) order; runs of wins are found as islands (position among
-    all matches minus position among wins is constant within a run). Windows
-    are partitioned by team and then by (team, island), so no step sees more
-    than one team's matches.
+    (date, match_id) order; runs of wins are islands: the number of non-wins
+    up to a match is constant along a run. That running count is computed
+    without one window over a team's whole history: matches are split into
+    (team, year) blocks, a small table of block sizes and non-win counts gives
+    each block its offsets (a window over one team's years), and a window per
+    block adds the running count inside it. A block holds one team's matches of
+    one year, so no task sees more than that.
     """
     cur = with_match_date(latest_match_records(
         m.select("match_id", "date", "team1", "team2", "winner", "updated_at")))
     cur = cur.where(F.col("match_date").isNotNull()).withColumn("winner", canonical_team("winner"))
-    sides = _sides(cur, canonical=True).select("team", "match_date", "match_id", "winner")
-    order = [F.col("match_date"), F.col("match_id")]
-    w_all = Window.partitionBy("team").orderBy(*order)
-    seq = (sides.withColumn("won", F.coalesce(F.col("winner") == F.col("team"), F.lit(False)))
-                .withColumn("n_all", F.row_number().over(w_all))
-                .withColumn("n_lost", F.sum(F.when(F.col("won"), 0).otherwise(1)).over(w_all)))
+    sides = (_sides(cur, canonical=True)
+             .select("team", "match_date", "match_id",
+                     F.coalesce(F.col("winner") == F.col("team"), F.lit(False)).alias("won"))
+             .withColumn("block", F.year("match_date")))
+    blocks = sides.groupBy("team", "block").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.count_if(~F.col("won")).alias("_lost"))
+    before = Window.partitionBy("team").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("team", "block",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("n_before"),
+                            F.coalesce(F.sum("_lost").over(before), F.lit(0)).alias("lost_before"))
+    w = Window.partitionBy("team", "block").orderBy("match_date", "match_id")
+    seq = (sides.join(offsets, ["team", "block"])
+                .withColumn("n_all", F.col("n_before") + F.row_number().over(w))
+                .withColumn("n_lost", F.col("lost_before")
+                            + F.sum(F.when(F.col("won"), 0).otherwise(1)).over(w)))
     runs = (seq.where("won")
                .groupBy("team", "n_lost")
                .agg(F.count(F.lit(1)).alias("length"),
