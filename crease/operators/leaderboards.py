@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from crease.functions.scoring import bowler_wicket, charged_ball, legal_ball
 from crease.operators.prepare import match_seasons
 
-INNINGS_GRAIN = ["match_id", "innings", "player"]
-
 # Published statistic names, in catalogue order.
 STAT_NAMES = {
     "most_runs": "Most Runs",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crease.operators import prepare
 from crease.operators import quality
 from crease.operators import leaderboards as lb
-from crease.plans.duckdb_sql import LATEST_MATCHES
+from crease.plans.duckdb_sql import LATEST_MATCHES, dated
 from crease.plans.tables import upsert_latest, write_parquet
 from crease.session import run_folder
 from crease.sources import json_docs, leaderboard_files as lbf, match_files as mf
@@ -160,8 +160,10 @@ def export_match_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "export_match_table_csv") + "/matches_csv"
     prepared = prepare.with_match_date(match_info(spark, data_dir))
     (prepared.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("season").csv(out))
+    # Nulls are written as empty fields and empty strings as "". Reading with a
+    # null token that never occurs keeps the two apart, so the round trip is exact.
     back = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-                 .option("inferSchema", "false").csv(out))
+                 .option("inferSchema", "false").option("nullValue", "\u0000").csv(out))
     return back.select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
 
 
@@ -221,3 +223,32 @@ LEADERBOARD_CATALOG_SQL = f"""WITH s AS (SELECT unnest([{_STATS}]) AS stat, gene
     EXISTS (SELECT 1 FROM leaderboard_files f
             WHERE f.file_path = stat || '/' || stat || ' - ' || CAST(year AS VARCHAR) || '.csv') AS available
   FROM s, y"""
+
+_DATED_MATCHES = dated("match_info")
+
+PREPARE_MATCHES_SQL = f"SELECT * FROM {_DATED_MATCHES}"
+
+EXPORT_MATCH_TABLE_CSV_SQL = f"""SELECT CAST(match_id AS VARCHAR) AS match_id, date,
+  strftime(match_date, '%Y-%m-%d') AS match_date, season, city, venue, team1, team2, winner, player_of_match
+  FROM {_DATED_MATCHES}"""
+
+INGEST_MATCH_JSON_SQL = """SELECT file_path,
+  TRY_CAST(json_extract(body, '$.meta.match_id') AS BIGINT) AS match_id,
+  TRY_CAST(json_extract(body, '$.meta.revision') AS INTEGER) AS revision,
+  TRY_CAST(json_extract_string(body, '$.info.dates[0]') AS DATE) AS match_date,
+  json_extract_string(body, '$.info.season') AS season_label,
+  json_extract_string(body, '$.info.city') AS city,
+  json_extract_string(body, '$.info.venue') AS venue,
+  json_extract_string(body, '$.info.teams[0]') AS team1,
+  json_extract_string(body, '$.info.teams[1]') AS team2,
+  json_extract_string(body, '$.info.toss.winner') AS toss_winner,
+  json_extract_string(body, '$.info.toss.decision') AS toss_decision,
+  json_extract_string(body, '$.info.outcome.winner') AS winner,
+  json_extract_string(body, '$.info.outcome.result') AS result,
+  TRY_CAST(json_extract(body, '$.info.outcome.by.runs') AS INTEGER) AS win_by_runs,
+  TRY_CAST(json_extract(body, '$.info.outcome.by.wickets') AS INTEGER) AS win_by_wickets,
+  json_extract_string(body, '$.info.player_of_match[0]') AS player_of_match,
+  CAST(coalesce(json_array_length(body, '$.info.player_of_match'), 0) AS INTEGER) AS award_count,
+  json_extract_string(body, '$.info.officials.umpires[0]') AS umpire1,
+  json_extract_string(body, '$.info.officials.umpires[1]') AS umpire2
+  FROM match_json_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'"""

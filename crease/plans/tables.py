@@ -4,8 +4,8 @@ Tables are Parquet folders. A current-state table (newest row per key) is
 partitioned by a hash bucket of its key. An upsert touches only the buckets
 its batch has keys in: it reads those buckets, keeps the newest row per key
 over them and the batch, and replaces just those bucket folders with Spark's
-dynamic partition overwrite. The cost of a batch grows
-with the buckets it touches, not with the table.
+dynamic partition overwrite. The cost of a batch grows with the buckets it
+touches, not with the table.
 
 Upserts are idempotent (the newest version per key is a maximum), so a batch
 replayed after a failure, whether or not its buckets were already replaced,
@@ -15,7 +15,6 @@ ends in the same table.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from crease.operators.common import latest_by
 
 log = logging.getLogger("crease")
 
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -91,13 +91,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def ensure_folder(path: str) -> str:
-    local = _local(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-    return path
-
-
 CSV_WRITE_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",

@@ -76,6 +76,9 @@ CASES = [
     (fd.delivery_windows_stream, fd.DELIVERY_WINDOWS_STREAM_SQL),
     (fd.late_delivery_monitor, fd.LATE_DELIVERY_MONITOR_SQL),
     (tr.season_points_table, tr.SEASON_POINTS_TABLE_SQL),
+    (ld.prepare_matches, ld.PREPARE_MATCHES_SQL),
+    (ld.export_match_table_csv, ld.EXPORT_MATCH_TABLE_CSV_SQL),
+    (ld.ingest_match_json, ld.INGEST_MATCH_JSON_SQL),
     (pr.bowler_phase_economy, pr.BOWLER_PHASE_ECONOMY_SQL),
     (pr.partnership_records, pr.PARTNERSHIP_RECORDS_SQL),
 ]

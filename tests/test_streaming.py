@@ -6,7 +6,6 @@ in two waves; the final tables must equal a one-shot computation over all rows.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
