@@ -53,7 +53,9 @@ def overall_summary(m: DataFrame) -> DataFrame:
     """Headline figures: matches, distinct raw winners and the top player."""
     counts = m.agg(F.count(F.lit(1)).alias("total_matches"),
                    F.count_distinct("winner").alias("distinct_winners"))
-    return counts.crossJoin(top_player(m)).select("total_matches", "distinct_winners", "top_player")
+    # The top player is a one-row aggregate of its own, attached as a scalar subquery.
+    return counts.select("total_matches", "distinct_winners",
+                         top_player(m).select("top_player").scalar().alias("top_player"))
 
 
 def matches_per_season(m: DataFrame) -> DataFrame:

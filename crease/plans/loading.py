@@ -37,8 +37,10 @@ def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.count_if(F.col("match_date").isNull()).alias("unparsed")).first())
     log.warning("match files loaded: %s rows, %s with unreadable dates", stats.rows, stats.unparsed)
-    for row in spark.read.parquet(f"{out}/rejected_files").select("file_path").collect():
-        log.warning("match file without a date column rejected: %s", row.file_path)
+    rejected = spark.read.parquet(f"{out}/rejected_files").count()
+    if rejected:
+        log.warning("%s match files without a date column rejected; listed in %s/rejected_files",
+                    rejected, out)
     return spark.read.parquet(f"{out}/matches").select(*mf.LOADED_COLUMNS)
 
 

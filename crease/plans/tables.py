@@ -39,6 +39,7 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 
 BUCKET_COLUMN = "_bucket"
 DEFAULT_BUCKETS = 64
+WRITE_SALT = 4
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
@@ -77,8 +78,11 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[
         merged_input = tagged
     merged = latest_by(merged_input, keys, version)
     # Dynamic overwrite stages the new bucket folders and swaps them in at commit,
-    # after every read of the old ones; hashing on the bucket gives one file each.
-    (merged.repartition(BUCKET_COLUMN).write.mode("overwrite")
+    # after every read of the old ones. Hashing on the bucket and a small salt
+    # from the full key writes each bucket from at most ``WRITE_SALT`` tasks, so
+    # a bucket holding a large share of the rows is still split.
+    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(WRITE_SALT))
+    (merged.repartition(BUCKET_COLUMN, salt).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET_COLUMN).parquet(table))
     return read_current(spark, table)
