@@ -254,3 +254,15 @@ INGEST_MATCH_JSON_SQL = """SELECT file_path,
   json_extract_string(body, '$.info.officials.umpires[0]') AS umpire1,
   json_extract_string(body, '$.info.officials.umpires[1]') AS umpire2
   FROM match_json_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'"""
+
+INGEST_TEAM_JSON_SQL = """WITH d AS (SELECT file_path, body FROM team_info_docs
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+  t AS (SELECT file_path, body, json_extract_string(body, '$.version') AS version,
+    unnest(range(CAST(coalesce(json_array_length(body, '$.teams'), 0) AS BIGINT))) AS i FROM d)
+  SELECT file_path, CAST(i + 1 AS INTEGER) AS position, version,
+    json_extract_string(body, '$.teams[' || i || '].name') AS team_name,
+    json_extract_string(body, '$.teams[' || i || '].logo') AS logo_filename,
+    json_extract_string(body, '$.teams[' || i || '].home.city') AS home_city,
+    coalesce(from_json(json_extract(body, '$.teams[' || i || '].former_names'), '["VARCHAR"]'),
+             CAST([] AS VARCHAR[])) AS former_names
+  FROM t"""
