@@ -61,3 +61,21 @@ def with_position(df: DataFrame, value: str, descending: bool = False,
     return (local.join(F.broadcast(offsets), "_bucket")
                  .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
                  .drop("_bucket", "_local", "_offset"))
+
+
+def most_frequent(df: DataFrame, keys: list[str], value: str, name: str | None = None,
+                  sums: dict[str, str] | None = None) -> DataFrame:
+    """Per ``keys``, the most frequent non-null ``value`` (ties to the smallest).
+
+    Two hash aggregations: count per (keys, value), then pick per keys with
+    ``min_by`` ordered by (count descending, value). Both combine map-side,
+    unlike a per-group frequency map. ``sums`` adds column sums over all rows of
+    a group (output name -> input column), carried through the first level.
+    """
+    name = name or value
+    sums = sums or {}
+    first = df.groupBy(*keys, value).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(src).alias(out) for out, src in sums.items()])
+    order = F.when(F.col(value).isNotNull(), F.struct(-F.col("_n"), F.col(value)))
+    return first.groupBy(*keys).agg(
+        F.min_by(F.col(value), order).alias(name), *[F.sum(out).alias(out) for out in sums])

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scoring import bowler_wicket, charged_ball, legal_ball
+from crease.operators.common import most_frequent
 from crease.operators.prepare import match_seasons
 
 # Published statistic names, in catalogue order.
@@ -88,9 +89,8 @@ def bowling_innings(d: DataFrame) -> DataFrame:
 
 def over_totals(d: DataFrame) -> DataFrame:
     """(match_id, innings, over_no) with runs and the over's most frequent bowler."""
-    return d.groupBy("match_id", "innings", "over_no").agg(
-        F.sum("total_runs").cast("long").alias("runs"),
-        F.mode("bowler", deterministic=True).alias("bowler"))
+    out = most_frequent(d, ["match_id", "innings", "over_no"], "bowler", sums={"runs": "total_runs"})
+    return out.withColumn("runs", F.col("runs").cast("long"))
 
 
 def _asc_grain():

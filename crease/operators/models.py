@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scoring import bowler_wicket, charged_ball, legal_ball
+from crease.operators.common import most_frequent
 from crease.operators.prepare import latest_match_records
 
 HOLDOUT_MODULUS = 5
@@ -33,11 +34,12 @@ def innings_break_features(d: DataFrame, m: DataFrame) -> DataFrame:
     Features: first-innings runs, wickets and legal balls; whether the side
     batting first won the toss; the toss decision. Label: that side won.
     """
-    inns = d.groupBy("match_id", "innings").agg(
-        F.mode("batting_team", deterministic=True).alias("batting_team"),
-        F.sum("total_runs").cast("double").alias("runs"),
-        F.count("player_dismissed").cast("double").alias("wickets"),
-        F.count_if(legal_ball()).cast("double").alias("legal_balls"))
+    parts = d.select("match_id", "innings", "batting_team", "total_runs",
+                     F.col("player_dismissed").isNotNull().cast("long").alias("_out"),
+                     legal_ball().cast("long").alias("_legal"))
+    inns = (most_frequent(parts, ["match_id", "innings"], "batting_team",
+                          sums={"runs": "total_runs", "wickets": "_out", "legal_balls": "_legal"})
+            .withColumns({c: F.col(c).cast("double") for c in ["runs", "wickets", "legal_balls"]}))
     first = inns.where(F.col("innings") == 1).drop("innings")
     has_second = inns.where(F.col("innings") == 2).select("match_id")
     cur = (latest_match_records(m.select("match_id", "winner", "result", "toss_winner",

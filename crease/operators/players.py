@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scoring import bowler_wicket, charged_ball, legal_ball, rate
-from crease.operators.common import with_position
+from crease.operators.common import most_frequent, with_position
 from crease.operators.prepare import latest_deliveries, match_seasons
 
 BATTING_COLUMNS = ["total_runs", "balls_faced", "strike_rate", "fours", "sixes", "matches"]
@@ -172,15 +172,21 @@ def innings_totals(d: DataFrame) -> DataFrame:
     """Team total, wickets, legal balls, extras and overs of every innings."""
     extras = (F.coalesce("wide_runs", F.lit(0)) + F.coalesce("noball_runs", F.lit(0))
               + F.coalesce("bye_runs", F.lit(0)) + F.coalesce("legbye_runs", F.lit(0)))
-    out = d.groupBy("match_id", "innings").agg(
-        F.mode("batting_team", deterministic=True).alias("batting_team"),
-        F.sum("total_runs").cast("long").alias("runs"),
-        F.count("player_dismissed").alias("wickets"),
-        F.count_if(legal_ball()).alias("legal_balls"),
-        F.sum(extras).cast("long").alias("extras"))
+    keys = ["match_id", "innings"]
+    parts = d.select(*keys, "batting_team", "total_runs",
+                     F.col("player_dismissed").isNotNull().cast("long").alias("_out"),
+                     legal_ball().cast("long").alias("_legal"), extras.alias("_extras"))
+    out = most_frequent(parts, keys, "batting_team",
+                        sums={"runs": "total_runs", "wickets": "_out", "legal_balls": "_legal",
+                              "extras": "_extras"})
+    out = out.select(*keys, "batting_team", F.col("runs").cast("long").alias("runs"),
+                     F.col("wickets").cast("long").alias("wickets"),
+                     F.col("legal_balls").cast("long").alias("legal_balls"),
+                     F.col("extras").cast("long").alias("extras"))
     return out.withColumn("overs", overs_text(F.col("legal_balls"))).orderBy("match_id", "innings")
 
 
+
 PHASES = (("powerplay", 0, 5), ("middle", 6, 14), ("death", 15, 19))
 
 

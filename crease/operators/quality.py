@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.common import most_frequent
 from crease.operators.prepare import latest_match_records
 
 RUN_COLUMNS = ["runs_off_bat", "wide_runs", "noball_runs", "bye_runs", "legbye_runs", "total_runs"]
@@ -39,9 +40,8 @@ def match_result_check(d: DataFrame, m: DataFrame) -> DataFrame:
     batting side is its most frequent batting_team; runs are summed per match
     and side. Only matches with exactly two sides and unequal runs are judged.
     """
-    innings = d.groupBy("match_id", "innings").agg(
-        F.mode("batting_team", deterministic=True).alias("team"),
-        F.sum("total_runs").alias("runs"))
+    innings = most_frequent(d, ["match_id", "innings"], "batting_team", "team",
+                            sums={"runs": "total_runs"})
     sides = innings.groupBy("match_id", "team").agg(F.sum("runs").cast("long").alias("runs"))
     per_match = sides.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("n_sides"),
