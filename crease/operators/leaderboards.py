@@ -198,40 +198,98 @@ def all_season_leaderboards(d: DataFrame, m: DataFrame, k: int = 10) -> DataFram
     return boards_from_aggregates(*season_aggregates(d, m), k=k)
 
 
-def season_aggregates(d: DataFrame, m: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three season-tagged aggregates every board is computed from.
+def over_bowler_totals(d: DataFrame) -> DataFrame:
+    """(match_id, innings, over_no, bowler) with the counts bowling innings and overs need.
 
-    Batting innings (with balls to 50 and 100), bowling innings and over totals.
-    A job computing all boards materialises these once instead of letting each
-    board re-derive them from the deliveries.
+    Both coarser grains are sums of this one (plus the most frequent bowler of
+    an over), so one shuffle of the deliveries serves both.
+    """
+    legal = legal_ball()
+    return d.groupBy("match_id", "innings", "over_no", "bowler").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_runs").cast("long").alias("runs"),
+        F.count_if(legal).alias("legal_balls"),
+        F.coalesce(F.sum(F.when(charged_ball(), F.col("total_runs"))), F.lit(0)).cast("long")
+         .alias("runs_conceded"),
+        F.count_if(bowler_wicket()).alias("wickets"),
+        F.count_if(legal & (F.col("total_runs") == 0)).alias("dot_balls"))
+
+
+def bowling_from_overs(ob: DataFrame) -> DataFrame:
+    keys = [c for c in ("season", "match_id", "innings") if c in ob.columns]
+    return (ob.where(F.col("bowler").isNotNull())
+              .groupBy(*keys, F.col("bowler").alias("player"))
+              .agg(*[F.sum(c).cast("long").alias(c)
+                     for c in ("legal_balls", "runs_conceded", "wickets", "dot_balls")]))
+
+
+def overs_from_over_bowlers(ob: DataFrame) -> DataFrame:
+    keys = [c for c in ("season", "match_id", "innings", "over_no") if c in ob.columns]
+    order = F.when(F.col("bowler").isNotNull(), F.struct(-F.col("n"), F.col("bowler")))
+    return ob.groupBy(*keys).agg(F.sum("runs").cast("long").alias("runs"),
+                                 F.min_by("bowler", order).alias("bowler"))
+
+
+def season_aggregates(d: DataFrame, m: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two season-tagged aggregates every board is computed from.
+
+    Batting innings (with balls to 50 and 100) and (over, bowler) totals. A job
+    computing all boards materialises these once instead of letting each board
+    re-derive them from the deliveries.
     """
     bat = _with_seasons(batting_innings(d, (50, 100)), m)
-    bowl = _with_seasons(bowling_innings(d), m)
-    overs = _with_seasons(over_totals(d), m)
-    return bat, bowl, overs
+    over_bowler = _with_seasons(over_bowler_totals(d), m)
+    return bat, over_bowler
+
+
+def boards_from_aggregates(bat: DataFrame, over_bowler: DataFrame, k: int = 10) -> DataFrame:
+    """All eleven boards in one long table, from the season-tagged aggregates.
 
+    Every board contributes its candidate rows to one union with a common sort
+    key: the ranking value (negated for boards ranked descending), then
+    match_id, innings, over_no and name. One window partitioned by (stat,
+    season) ranks them all, so the eleven boards cost one shuffle, and the group
+    limit keeps only ``k`` rows per (stat, season) on each side of it.
+    """
+    bowl = bowling_from_overs(over_bowler)
+    overs = overs_from_over_bowlers(over_bowler)
+    season_bat = bat.groupBy("season", "player").agg(F.sum("runs").cast("long").alias("runs"))
+    season_bowl = bowl.groupBy("season", "player").agg(F.sum("wickets").cast("long").alias("wickets"))
+    economy = bowl.where(F.col("legal_balls") >= 12).withColumn("economy", F.bround(
+        F.col("runs_conceded").cast("double") / (F.col("legal_balls") / F.lit(6.0)), 2))
+    strike = bowl.where(F.col("wickets") >= 1).withColumn("strike_rate", F.bround(
+        F.col("legal_balls").cast("double") / F.col("wickets"), 2))
 
-def boards_from_aggregates(bat: DataFrame, bowl: DataFrame, overs: DataFrame, k: int = 10) -> DataFrame:
-    """All eleven boards in one long table, from the season-tagged aggregates."""
-    def long(df: DataFrame, stat: str, name: str, value: str, innings_grain: bool) -> DataFrame:
-        mid = F.col("match_id") if innings_grain else F.lit(None).cast("long")
-        inn = F.col("innings") if innings_grain else F.lit(None).cast("int")
-        return df.select(F.lit(STAT_NAMES[stat]).alias("stat"), "season", "rank",
-                         F.col(name).alias("name"), mid.alias("match_id"), inn.alias("innings"),
-                         F.col(value).cast("double").alias("value"))
+    def cand(df: DataFrame, stat: str, name: str, value: str, descending: bool,
+             innings_grain: bool, over_grain: bool = False) -> DataFrame:
+        v = F.col(value).cast("double")
+        return df.select(
+            F.lit(STAT_NAMES[stat]).alias("stat"), "season",
+            F.col(name).alias("name"),
+            (F.col("match_id") if innings_grain else F.lit(None).cast("long")).alias("match_id"),
+            (F.col("innings") if innings_grain else F.lit(None).cast("int")).alias("innings"),
+            (F.col("over_no") if over_grain else F.lit(None).cast("int")).alias("_over"),
+            v.alias("value"), (-v if descending else v).alias("_key"))
 
     parts = [
-        long(_most_runs(bat, k), "most_runs", "player", "runs", False),
-        long(_most_wickets(bowl, k), "most_wickets", "player", "wickets", False),
-        long(_fastest(bat, 50, k), "fastest_fifties", "player", "balls", True),
-        long(_fastest(bat, 100, k), "fastest_centuries", "player", "balls", True),
-        long(_best_economy(bowl, k, 12), "best_economy_innings", "player", "economy", True),
-        long(_best_strike_rate(bowl, k), "best_strike_rate_innings", "player", "strike_rate", True),
-        long(_innings_board(bowl, "dot_balls", k), "most_dot_balls_innings", "player", "dot_balls", True),
-        long(_innings_board(bat, "fours", k), "most_fours_innings", "player", "fours", True),
-        long(_innings_board(bat, "sixes", k), "most_sixes_innings", "player", "sixes", True),
-        long(_innings_board(bowl, "runs_conceded", k), "most_runs_conceded_innings", "player",
-             "runs_conceded", True),
-        long(_most_runs_over(overs, k), "most_runs_over", "bowler", "runs", True),
+        cand(season_bat, "most_runs", "player", "runs", True, False),
+        cand(season_bowl, "most_wickets", "player", "wickets", True, False),
+        cand(bat.where(F.col("balls_50").isNotNull()), "fastest_fifties", "player", "balls_50",
+             False, True),
+        cand(bat.where(F.col("balls_100").isNotNull()), "fastest_centuries", "player", "balls_100",
+             False, True),
+        cand(economy, "best_economy_innings", "player", "economy", False, True),
+        cand(strike, "best_strike_rate_innings", "player", "strike_rate", False, True),
+        cand(bowl, "most_dot_balls_innings", "player", "dot_balls", True, True),
+        cand(bat, "most_fours_innings", "player", "fours", True, True),
+        cand(bat, "most_sixes_innings", "player", "sixes", True, True),
+        cand(bowl, "most_runs_conceded_innings", "player", "runs_conceded", True, True),
+        cand(overs, "most_runs_over", "bowler", "runs", True, True, over_grain=True),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    every = reduce(DataFrame.unionByName, parts)
+    w = Window.partitionBy("stat", "season").orderBy(
+        F.col("_key").asc(), F.col("match_id").asc(), F.col("innings").asc(),
+        F.col("_over").asc(), F.col("name").asc())
+    return (every.withColumn("rank", F.row_number().over(w).cast("int"))
+                 .where(F.col("rank") <= k)
+                 .select("stat", "season", "rank", "name", "match_id", "innings", "value"))

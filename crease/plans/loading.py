@@ -172,10 +172,10 @@ def export_match_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_season_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven computed leaderboards, written partitioned by statistic and season."""
     out = run_folder(spark, "all_season_leaderboards") + "/leaderboards"
-    # Write the three shared aggregates once to shared storage (this also cuts
+    # Write the two shared aggregates once to shared storage (this also cuts
     # their lineage); the eleven boards are then small top-k reads of them.
     shared = []
-    for name, agg in zip(["batting", "bowling", "overs"], lb.season_aggregates(
+    for name, agg in zip(["batting", "over_bowler"], lb.season_aggregates(
             deliveries(spark, data_dir), match_info(spark, data_dir))):
         write_parquet(agg, f"{out}_work/{name}")
         shared.append(spark.read.parquet(f"{out}_work/{name}"))
