@@ -82,10 +82,10 @@ def toss_decisions(m: DataFrame) -> DataFrame:
 def toss_decision_share(m: DataFrame) -> DataFrame:
     """Each decision's count and share of all decided tosses (one decimal, halves up).
 
-    The total is a window over the already aggregated rows, one per decision value.
+    The total of decided tosses is a scalar subquery over the per-decision counts.
     """
     counts = toss_decisions(m)
-    total = F.sum("n").over(Window.partitionBy())
+    total = counts.agg(F.sum("n")).scalar()
     return counts.withColumn("pct", F.round(F.col("n") / total * 100, 1))
 
 
