@@ -266,3 +266,24 @@ INGEST_TEAM_JSON_SQL = """WITH d AS (SELECT file_path, body FROM team_info_docs
     coalesce(from_json(json_extract(body, '$.teams[' || i || '].former_names'), '["VARCHAR"]'),
              CAST([] AS VARCHAR[])) AS former_names
   FROM t"""
+
+_FIELDS_RE = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_UNQUOTE = ("CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+            "THEN replace(x[2:-2], '\"\"', '\"') ELSE x END")
+
+READ_LEADERBOARD_FILES_SQL = f"""WITH f AS (
+    SELECT regexp_extract(file_path, '^([^/]+)/([^/]+) - ([0-9]{{4}})[.]csv$', 1) AS stat,
+      regexp_extract(file_path, '^([^/]+)/([^/]+) - ([0-9]{{4}})[.]csv$', 2) AS stat_again,
+      CAST(regexp_extract(file_path, '^([^/]+)/([^/]+) - ([0-9]{{4}})[.]csv$', 3) AS INTEGER) AS year,
+      string_split_regex(decode(content), '\\r?\\n') AS lines
+    FROM leaderboard_files
+    WHERE regexp_full_match(file_path, '[^/]+/[^/]+ - [0-9]{{4}}[.]csv')),
+  g AS (SELECT stat, year,
+      list_transform(regexp_extract_all(lines[1], '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS header,
+      list_filter(lines[2:], lambda l: length(l) > 0) AS entries
+    FROM f WHERE stat = stat_again),
+  e AS (SELECT stat, year, header, unnest(entries) AS line, generate_subscripts(entries, 1) AS row_no FROM g),
+  c AS (SELECT stat, year, CAST(row_no AS INTEGER) AS row_no, header,
+      list_transform(regexp_extract_all(line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields FROM e),
+  v AS (SELECT stat, year, row_no, header, unnest(fields) AS value, generate_subscripts(fields, 1) AS i FROM c)
+  SELECT stat, year, row_no, header[i] AS "column", value FROM v WHERE header[i] IS NOT NULL"""

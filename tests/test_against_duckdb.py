@@ -80,6 +80,7 @@ CASES = [
     (ld.export_match_table_csv, ld.EXPORT_MATCH_TABLE_CSV_SQL),
     (ld.ingest_match_json, ld.INGEST_MATCH_JSON_SQL),
     (ld.ingest_team_json, ld.INGEST_TEAM_JSON_SQL),
+    (ld.read_leaderboard_files, ld.READ_LEADERBOARD_FILES_SQL),
     (pr.bowler_phase_economy, pr.BOWLER_PHASE_ECONOMY_SQL),
     (pr.partnership_records, pr.PARTNERSHIP_RECORDS_SQL),
 ]
