@@ -40,7 +40,6 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 BUCKET_COLUMN = "_bucket"
 DEFAULT_BUCKETS = 64
 WRITE_SALT = 4
-SALT_COLUMN = "_salt"
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
@@ -77,17 +76,15 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[
         merged_input = current.unionByName(tagged.select(*current.columns))
     else:
         merged_input = tagged
-    # One exchange on (bucket, salt) serves both the newest-version aggregate
-    # (grouped by bucket, salt and key; salt and bucket are functions of the key)
-    # and the write, which then has whole bucket slices in each task. The salt
-    # splits a bucket holding a large share of the rows over ``WRITE_SALT`` tasks.
-    salted = merged_input.withColumn(
-        SALT_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(WRITE_SALT)).cast("int"))
-    merged = latest_by(salted.repartition(BUCKET_COLUMN, SALT_COLUMN),
-                       [BUCKET_COLUMN, SALT_COLUMN, *keys], version)
-    # Dynamic overwrite stages the new bucket folders and swaps them in at commit,
-    # after every read of the old ones.
-    (merged.drop(SALT_COLUMN).write.mode("overwrite")
+    # The newest-version aggregate runs first, so repeated copies of a row are
+    # combined map-side before any shuffle, however many there are.
+    merged = latest_by(merged_input, keys, version)
+    # Then one exchange on (bucket, salt) groups rows for the write. The salt, a
+    # function of the key, splits a bucket holding a large share of the rows over
+    # ``WRITE_SALT`` tasks. Dynamic overwrite stages the new bucket folders and
+    # swaps them in at commit, after every read of the old ones.
+    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(WRITE_SALT))
+    (merged.repartition(BUCKET_COLUMN, salt).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(BUCKET_COLUMN).parquet(table))
     return read_current(spark, table)
