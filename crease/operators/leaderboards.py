@@ -51,28 +51,45 @@ def batting_innings(d: DataFrame, milestones: tuple[int, ...] = ()) -> DataFrame
     """(match_id, innings, player) with runs, fours and sixes.
 
     For each target in ``milestones`` a column ``balls_<target>`` holds the
-    legal balls the batter needed to first reach that many runs (null if never).
-    Deliveries of a batting innings are ordered by over, ball and arrival;
-    running runs and running legal balls are window sums over that order.
-    Running legal balls never decrease, so the smallest value among rows at or
-    above a target is the count at the first such row. The window is
-    partitioned by batting innings (a few dozen rows each) and the following
-    aggregation reuses that partitioning, so milestones cost no extra shuffle.
+    legal balls the batter needed to first reach that many runs (null if never),
+    deliveries taken in (over, ball, arrival) order, repeats included.
+
+    Identical rows are first collapsed into one row with a count, an aggregate
+    that combines map-side, so any number of copies costs one row. A window per
+    batting innings then gives each distinct delivery the runs and legal balls
+    before it. The target is first reached on a delivery that scores (runs > 0)
+    and takes the running runs from below the target to at least it; among its
+    copies, the one that crosses is copy ceil((target - runs before) / runs),
+    which fixes the legal balls at that point. Running legal balls never
+    decrease, so the smallest such count is the first crossing.
     """
     bat = d.where(F.col("batsman").isNotNull())
-    aggs = [F.sum("runs_off_bat").cast("long").alias("runs"),
+    if not milestones:
+        return bat.groupBy("match_id", "innings", F.col("batsman").alias("player")).agg(
+            F.sum("runs_off_bat").cast("long").alias("runs"),
             F.count_if(F.col("runs_off_bat") == 4).alias("fours"),
-            F.count_if(F.col("runs_off_bat") == 6).alias("sixes")]
-    if milestones:
-        w = (Window.partitionBy("match_id", "innings", "batsman")
-                   .orderBy("over_no", "ball_no", "recorded_at")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        bat = (bat.withColumn("_legal", legal_ball().cast("int"))
-                  .withColumn("_run_runs", F.sum("runs_off_bat").over(w))
-                  .withColumn("_run_balls", F.sum("_legal").over(w)))
-        aggs += [F.min(F.when(F.col("_run_runs") >= t, F.col("_run_balls"))).cast("long")
-                 .alias(f"balls_{t}") for t in milestones]
-    return bat.groupBy("match_id", "innings", F.col("batsman").alias("player")).agg(*aggs)
+            F.count_if(F.col("runs_off_bat") == 6).alias("sixes"))
+    rows = (bat.groupBy("match_id", "innings", F.col("batsman").alias("player"), "over_no", "ball_no",
+                        "recorded_at", "runs_off_bat", legal_ball().cast("long").alias("legal"))
+               .agg(F.count(F.lit(1)).alias("copies")))
+    w = (Window.partitionBy("match_id", "innings", "player")
+               .orderBy("over_no", "ball_no", "recorded_at", "runs_off_bat", "legal")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs_here = F.col("runs_off_bat") * F.col("copies")
+    legal_here = F.col("legal") * F.col("copies")
+    rows = (rows.withColumn("_runs_after", F.sum(runs_here).over(w))
+                .withColumn("_legal_after", F.sum(legal_here).over(w))
+                .withColumn("_runs_before", F.col("_runs_after") - runs_here)
+                .withColumn("_legal_before", F.col("_legal_after") - legal_here))
+    aggs = [F.sum(runs_here).cast("long").alias("runs"),
+            F.sum(F.when(F.col("runs_off_bat") == 4, F.col("copies")).otherwise(0)).cast("long").alias("fours"),
+            F.sum(F.when(F.col("runs_off_bat") == 6, F.col("copies")).otherwise(0)).cast("long").alias("sixes")]
+    for t in milestones:
+        crosses = ((F.col("runs_off_bat") > 0) & (F.col("_runs_before") < t) & (F.col("_runs_after") >= t))
+        copy_no = F.ceil((F.lit(t) - F.col("_runs_before")) / F.col("runs_off_bat"))
+        balls = F.col("_legal_before") + copy_no * F.col("legal")
+        aggs.append(F.min(F.when(crosses, balls)).cast("long").alias(f"balls_{t}"))
+    return rows.groupBy("match_id", "innings", "player").agg(*aggs)
 
 
 def bowling_innings(d: DataFrame) -> DataFrame:
