@@ -287,3 +287,76 @@ READ_LEADERBOARD_FILES_SQL = f"""WITH f AS (
       list_transform(regexp_extract_all(line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields FROM e),
   v AS (SELECT stat, year, row_no, header, unnest(fields) AS value, generate_subscripts(fields, 1) AS i FROM c)
   SELECT stat, year, row_no, header[i] AS "column", value FROM v WHERE header[i] IS NOT NULL"""
+
+# Raw match files in DuckDB: UTF-8 when decode() succeeds, else Latin-1 rebuilt byte by byte.
+_LATIN1 = ("array_to_string(list_transform(range(octet_length(content)), lambda i: "
+           "chr(CAST(('0x' || substr(hex(content), CAST(2 * i + 1 AS INTEGER), 2)) AS INTEGER))), '')")
+_DECODED_FILES = f"""(SELECT file_path, modified_at, content,
+    try(decode(content)) IS NOT NULL AS utf8,
+    starts_with(hex(content), 'EFBBBF') AS bom,
+    regexp_matches(hex(content), '^(..)*0D0A') AS crlf,
+    string_split_regex(CASE WHEN try(decode(content)) IS NULL THEN {_LATIN1}
+                            WHEN starts_with(hex(content), 'EFBBBF') THEN substr(try(decode(content)), 2)
+                            ELSE try(decode(content)) END, '\\r?\\n') AS lines
+  FROM match_files)"""
+_FILE_LINES = f"""(SELECT *, list_contains(header, 'date') OR list_contains(header, 'Date') AS date_column
+  FROM (SELECT file_path, modified_at, CASE WHEN utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding, bom, crlf,
+          list_transform(regexp_extract_all(lines[1], '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS header,
+          lines FROM {_DECODED_FILES}))"""
+
+
+def _field(name: str) -> str:
+    v = f"fields[list_position(header, '{name}')]"
+    return f"(CASE WHEN {v} IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan') THEN NULL ELSE {v} END)"
+
+
+_DATE_FIELD = ("(CASE WHEN coalesce(list_position(header, 'date'), list_position(header, 'Date')) IS NULL "
+               "THEN NULL ELSE fields[coalesce(list_position(header, 'date'), list_position(header, 'Date'))] END)")
+
+FILE_ENCODING_REPORT_SQL = f"""SELECT file_path, encoding, bom, crlf, date_column,
+    CAST(len(list_filter(lines[2:], lambda l: length(l) > 0)) AS BIGINT) AS data_lines,
+    CAST(len(list_filter(lines[2:], lambda l: length(l) > 0
+         AND len(regexp_extract_all(l, '{_FIELDS_RE}', 1)) < len(header))) AS BIGINT) AS short_lines
+  FROM {_FILE_LINES}"""
+
+_BOUND_FILE_ROWS = f"""(WITH l AS (
+    SELECT file_path, modified_at, encoding, header, unnest(lines) AS line,
+      generate_subscripts(lines, 1) AS line_no
+    FROM {_FILE_LINES} WHERE date_column),
+  f AS (SELECT file_path, modified_at, encoding, header, CAST(line_no AS INTEGER) AS line_no,
+      list_transform(regexp_extract_all(line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields
+    FROM l WHERE line_no > 1 AND length(line) > 0)
+  SELECT file_path, line_no, modified_at, encoding,
+      TRY_CAST({_field('match_id')} AS BIGINT) AS match_id,
+      (CASE WHEN {_DATE_FIELD} IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan') THEN NULL ELSE {_DATE_FIELD} END) AS date,
+      {_field('city')} AS city, {_field('venue')} AS venue, {_field('team1')} AS team1,
+      {_field('team2')} AS team2, {_field('toss_winner')} AS toss_winner,
+      {_field('toss_decision')} AS toss_decision, {_field('result')} AS result, {_field('winner')} AS winner,
+      TRY_CAST({_field('win_by_runs')} AS INTEGER) AS win_by_runs,
+      TRY_CAST({_field('win_by_wickets')} AS INTEGER) AS win_by_wickets,
+      {_field('player_of_match')} AS player_of_match, {_field('umpire1')} AS umpire1,
+      {_field('umpire2')} AS umpire2
+    FROM f WHERE len(fields) = len(header))"""
+
+LOAD_MATCH_FILES_SQL = f"""SELECT file_path, line_no, encoding, match_id, match_date, season, city, venue, team1,
+    team2, toss_winner, toss_decision, result, winner, win_by_runs, win_by_wickets, player_of_match,
+    umpire1, umpire2
+  FROM {dated(_BOUND_FILE_ROWS)}"""
+
+MATCH_FILES_INCREMENTAL_LOAD_SQL = f"""SELECT file_path, line_no, match_id, match_date, season, team1, team2, winner
+  FROM {dated(_BOUND_FILE_ROWS)}"""
+
+MERGE_MATCH_FILES_INTO_MATCHES_SQL = f"""WITH c AS (
+    SELECT match_id, 'table' AS source, updated_at AS version_time, date, city, team1, team2, toss_winner,
+      toss_decision, winner, player_of_match, 0 AS is_file, CAST(NULL AS VARCHAR) AS file_path,
+      CAST(NULL AS INTEGER) AS line_no
+    FROM match_info
+    UNION ALL
+    SELECT match_id, 'file', modified_at, date, city, team1, team2, toss_winner, toss_decision, winner,
+      player_of_match, 1, file_path, line_no
+    FROM {_BOUND_FILE_ROWS})
+  SELECT match_id, source, version_time, date, city, team1, team2, toss_winner, toss_decision, winner,
+    player_of_match
+  FROM c WHERE match_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY match_id
+    ORDER BY version_time DESC, is_file DESC, file_path DESC NULLS LAST, line_no DESC NULLS LAST) = 1"""

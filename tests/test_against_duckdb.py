@@ -81,6 +81,10 @@ CASES = [
     (ld.ingest_match_json, ld.INGEST_MATCH_JSON_SQL),
     (ld.ingest_team_json, ld.INGEST_TEAM_JSON_SQL),
     (ld.read_leaderboard_files, ld.READ_LEADERBOARD_FILES_SQL),
+    (ld.file_encoding_report, ld.FILE_ENCODING_REPORT_SQL),
+    (ld.load_match_files, ld.LOAD_MATCH_FILES_SQL),
+    (ld.merge_match_files_into_matches, ld.MERGE_MATCH_FILES_INTO_MATCHES_SQL),
+    (fd.match_files_incremental_load, ld.MATCH_FILES_INCREMENTAL_LOAD_SQL),
     (pr.bowler_phase_economy, pr.BOWLER_PHASE_ECONOMY_SQL),
     (pr.partnership_records, pr.PARTNERSHIP_RECORDS_SQL),
 ]
