@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import approx, models, ratings
+from crease.plans.duckdb_sql import LATEST_MATCHES, canon, dated
 from crease.plans.tables import write_parquet
 from crease.session import run_folder
 from crease.sources.tables import deliveries, match_info
@@ -107,3 +108,27 @@ def player_of_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     d, m = deliveries(spark, data_dir), match_info(spark, data_dir)
     feats = _materialised(spark, "player_of_match_model", models.player_match_features(d, m))
     return models.player_of_match_model(d, m, features=feats)
+
+
+# Check SQL (DuckDB): the Elo replay as a recursive query carrying a team -> (rating, matches) map.
+_ELO_GAMES = f"""(SELECT CAST(row_number() OVER (ORDER BY match_date, match_id) AS BIGINT) AS n,
+    {canon('team1')} AS a, {canon('team2')} AS b, {canon('winner')} AS w
+  FROM {dated(LATEST_MATCHES)}
+  WHERE match_date IS NOT NULL AND team1 IS NOT NULL AND team2 IS NOT NULL AND winner IS NOT NULL
+    AND {canon('team1')} <> {canon('team2')})"""
+
+TEAM_ELO_RATINGS_SQL = f"""WITH RECURSIVE g AS {_ELO_GAMES},
+  r(n, state) AS (
+    SELECT CAST(0 AS BIGINT), MAP {{}}::MAP(VARCHAR, STRUCT(rating DOUBLE, matches BIGINT))
+    UNION ALL
+    SELECT r.n + 1, map_from_entries(list_concat(
+        list_filter(map_entries(r.state), lambda e: e.key <> g.a AND e.key <> g.b),
+        [{{'key': g.a, 'value': {{'rating': x.ra + x.delta, 'matches': x.na + 1}}}},
+         {{'key': g.b, 'value': {{'rating': x.rb - x.delta, 'matches': x.nb + 1}}}}]))
+    FROM r JOIN g ON g.n = r.n + 1,
+    LATERAL (SELECT ra, rb, na, nb,
+               20 * ((CASE WHEN g.w = g.a THEN 1.0 ELSE 0.0 END) - 1 / (1 + pow(10, (rb - ra) / 400))) AS delta
+             FROM (SELECT coalesce(r.state[g.a].rating, 1500.0) AS ra, coalesce(r.state[g.b].rating, 1500.0) AS rb,
+                          coalesce(r.state[g.a].matches, 0) AS na, coalesce(r.state[g.b].matches, 0) AS nb)) x)
+  SELECT e.key AS team, e.value.rating AS rating, e.value.matches AS matches
+  FROM (SELECT unnest(map_entries(state)) AS e FROM r WHERE n = (SELECT max(n) FROM r))"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crease.plans import analytics as an
 from crease.plans import leaderboard_reports as lr
 from crease.plans import loading as ld
 from crease.plans import match_reports as mr
@@ -83,6 +84,7 @@ CASES = [
     (ld.read_leaderboard_files, ld.READ_LEADERBOARD_FILES_SQL),
     (ld.file_encoding_report, ld.FILE_ENCODING_REPORT_SQL),
     (ld.load_match_files, ld.LOAD_MATCH_FILES_SQL),
+    (an.team_elo_ratings, an.TEAM_ELO_RATINGS_SQL),
     (ld.merge_match_files_into_matches, ld.MERGE_MATCH_FILES_INTO_MATCHES_SQL),
     (fd.match_files_incremental_load, ld.MATCH_FILES_INCREMENTAL_LOAD_SQL),
     (pr.bowler_phase_economy, pr.BOWLER_PHASE_ECONOMY_SQL),
