@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,13 @@ log = logging.getLogger("crease")
 def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw match CSV files -> typed, cleaned match rows; bad lines and files set aside."""
     out = run_folder(spark, "load_match_files")
-    loaded = mf.load_match_files(read_table(spark, data_dir, "match_files"))
+    files = read_table(spark, data_dir, "match_files")
+    # Decode and split every file once for the clean rows and the quarantined lines.
+    lines = mf.file_lines(files).persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = mf.load_match_files(files, lines=lines)
     write_parquet(loaded.matches.select(*mf.LOADED_COLUMNS, "date"), f"{out}/matches")
     write_parquet(loaded.bad_lines, f"{out}/quarantine_lines")
+    lines.unpersist()
     write_parquet(loaded.rejected_files, f"{out}/rejected_files")
     stats = (spark.read.parquet(f"{out}/matches").select("match_date")
              .agg(F.count(F.lit(1)).alias("rows"),

@@ -97,16 +97,34 @@ def bind_match_fields(lines: DataFrame) -> DataFrame:
                  .withColumn("season", season_label("match_date")))
 
 
-def load_match_files(files: DataFrame) -> LoadedMatchFiles:
-    """Clean match rows of all files, plus what was set aside and why."""
-    lines = file_lines(files)
+def file_headers(files: DataFrame) -> DataFrame:
+    """Per file: encoding, parsed header and whether it names a date column.
+
+    Only the first line is split into fields.
+    """
+    utf8 = _is_utf8()
+    body = F.when(_has_bom(), F.expr("substring(content, 4)")).otherwise(F.col("content"))
+    text = F.when(utf8, F.decode(body, "UTF-8")).otherwise(F.decode(F.col("content"), "ISO-8859-1"))
+    first = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+    out = files.select("file_path", F.when(utf8, F.lit("utf-8")).otherwise(F.lit("latin-1")).alias("encoding"),
+                       csv_fields(first).alias("header"))
+    return out.withColumn("date_column", F.exists("header", lambda h: h.isin(*DATE_NAMES)))
+
+
+def load_match_files(files: DataFrame, lines: DataFrame | None = None) -> LoadedMatchFiles:
+    """Clean match rows of all files, plus what was set aside and why.
+
+    ``lines`` may pass ``file_lines(files)`` already computed (for example
+    persisted by a job that writes all three outputs), so files are decoded once.
+    """
+    lines = file_lines(files) if lines is None else lines
     width_ok = F.size("fields") == F.size("header")
     good = bind_match_fields(lines.where(F.col("date_column") & width_ok))
     bad_lines = (lines.where(F.col("date_column") & ~width_ok)
                       .select("file_path", "line_no", "line",
                               F.size("fields").alias("fields"), F.size("header").alias("expected"),
                               F.lit("field_count").alias("problem")))
-    rejected = (decoded_files(files).where(~F.col("date_column"))
+    rejected = (file_headers(files).where(~F.col("date_column"))
                 .select("file_path", "encoding", F.lit("no_date_column").alias("problem")))
     return LoadedMatchFiles(good, bad_lines, rejected)
 
