@@ -161,7 +161,9 @@ def read_raw_files(spark, path: str, pattern: str = "*.csv", recursive: bool = T
     raw = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
                 .option("recursiveFileLookup", str(recursive).lower()).load(path))
     prefix = qualified(spark, path) + "/"
-    full = F.url_decode(F.col("path"))
+    # Listed paths percent-encode characters such as spaces; a literal "+" stays
+    # as it is, so protect it from form-style decoding (which reads "+" as a space).
+    full = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
     rel = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(full)
     return raw.select(rel.alias("file_path"), "content", F.col("modificationTime").alias("modified_at"))
 

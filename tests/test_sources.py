@@ -100,11 +100,11 @@ def test_leaderboards_align_by_name(spark):
 def test_files_on_storage(spark, tmp_path):
     # Made-up files written for the test: one match file, one team file, one leaderboard.
     (tmp_path / "landing" / "2017").mkdir(parents=True)
-    (tmp_path / "landing" / "2017" / "b 1.csv").write_bytes(
+    (tmp_path / "landing" / "2017" / "b 1+x.csv").write_bytes(
         ("match_id,Date,team1,team2,winner\n1,05/04/2017,A,B,A\n").encode("latin-1"))
     loaded = match_files.read_match_files_from(spark, str(tmp_path / "landing")).matches.collect()
     assert [(r.file_path, r.match_id, r.match_date) for r in loaded] == [
-        ("2017/b 1.csv", 1, dt.date(2017, 4, 5))]
+        ("2017/b 1+x.csv", 1, dt.date(2017, 4, 5))]
     (tmp_path / "teams.csv").write_text("team_name,logo_filename\nMUMBAI INDIANS,mi.png\nMumbai Indians,old.png\n")
     teams = match_files.read_team_metadata(spark, str(tmp_path / "teams.csv")).orderBy("row_order").collect()
     assert [(r.row_order, r.team_name, r.logo_filename) for r in teams] == [
