@@ -8,7 +8,6 @@ it is missing (a local session, as in tests).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,9 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run of ``job`` inside the shared checkpoint folder.
+
+    Whatever writes there creates the folder, so it appears on the file system
+    that the path names, wherever that is.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
