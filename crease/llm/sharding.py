@@ -36,6 +36,8 @@ def with_rank(rows: DataFrame, group: str | None, position: Column, order: list[
     sizes = placed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_size"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    # Dealt by bucket too: Spark would otherwise settle for rows already gathered by group.
+    placed = placed.repartition(*keys, "_bucket")
     inside = Window.partitionBy(*keys, "_bucket").orderBy(position, *order)
     return (placed.withColumn("_rank", F.row_number().over(inside) - 1)
                   .join(offsets, [*keys, "_bucket"])
