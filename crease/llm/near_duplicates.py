@@ -166,8 +166,10 @@ def unconnected_pairs(buckets: DataFrame, roots: DataFrame, small: int, folder:
     copies then serves the buckets of all its copies.
     """
     rooted = buckets.join(roots.toDF("id", "root"), "id").select("key", "id", "root")
-    open_keys = (rooted.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-                       .where("low <> high").select("key", "size"))
+    # Buckets of the same members (same count and combined hash) give the same pairs: one of them is enough.
+    open_keys = (rooted.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                           F.bit_xor(F.xxhash64("id")).alias("members"))
+                       .where("low <> high").groupBy("size", "members").agg(F.min("key").alias("key")).select("key", "size"))
     shared = saved(rooted.join(open_keys, "key"), f"{folder}/shared")
     few = shared.where(F.col("size") <= small)
     pairs = (few.alias("x").join(few.alias("y"), "key").where("x.id < y.id and x.root <> y.root")
