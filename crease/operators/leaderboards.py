@@ -64,12 +64,17 @@ def batting_innings(d: DataFrame, milestones: tuple[int, ...] = ()) -> DataFrame
     decrease, so the smallest such count is the first crossing.
     """
     bat = d.where(F.col("batsman").isNotNull())
+    totals = bat.groupBy("match_id", "innings", F.col("batsman").alias("player")).agg(
+        F.sum("runs_off_bat").cast("long").alias("runs"),
+        F.count_if(F.col("runs_off_bat") == 4).alias("fours"),
+        F.count_if(F.col("runs_off_bat") == 6).alias("sixes"),
+        F.sum(F.greatest("runs_off_bat", F.lit(0))).alias("_scored"))
     if not milestones:
-        return bat.groupBy("match_id", "innings", F.col("batsman").alias("player")).agg(
-            F.sum("runs_off_bat").cast("long").alias("runs"),
-            F.count_if(F.col("runs_off_bat") == 4).alias("fours"),
-            F.count_if(F.col("runs_off_bat") == 6).alias("sixes"))
-    rows = (bat.groupBy("match_id", "innings", F.col("batsman").alias("player"), "over_no", "ball_no",
+        return totals.drop("_scored")
+    # Only innings that score enough can reach a target; few do, so few deliveries enter the window.
+    reached = totals.where(F.col("_scored") >= min(milestones)).select(
+        "match_id", "innings", F.col("player").alias("batsman"))
+    rows = (bat.join(reached, ["match_id", "innings", "batsman"], "left_semi").groupBy("match_id", "innings", F.col("batsman").alias("player"), "over_no", "ball_no",
                         "recorded_at", "runs_off_bat", legal_ball().cast("long").alias("legal"))
                .agg(F.count(F.lit(1)).alias("copies")))
     w = (Window.partitionBy("match_id", "innings", "player")
@@ -81,15 +86,14 @@ def batting_innings(d: DataFrame, milestones: tuple[int, ...] = ()) -> DataFrame
                 .withColumn("_legal_after", F.sum(legal_here).over(w))
                 .withColumn("_runs_before", F.col("_runs_after") - runs_here)
                 .withColumn("_legal_before", F.col("_legal_after") - legal_here))
-    aggs = [F.sum(runs_here).cast("long").alias("runs"),
-            F.sum(F.when(F.col("runs_off_bat") == 4, F.col("copies")).otherwise(0)).cast("long").alias("fours"),
-            F.sum(F.when(F.col("runs_off_bat") == 6, F.col("copies")).otherwise(0)).cast("long").alias("sixes")]
+    aggs = []
     for t in milestones:
         crosses = ((F.col("runs_off_bat") > 0) & (F.col("_runs_before") < t) & (F.col("_runs_after") >= t))
         copy_no = F.ceil((F.lit(t) - F.col("_runs_before")) / F.col("runs_off_bat"))
         balls = F.col("_legal_before") + copy_no * F.col("legal")
         aggs.append(F.min(F.when(crosses, balls)).cast("long").alias(f"balls_{t}"))
-    return rows.groupBy("match_id", "innings", "player").agg(*aggs)
+    crossings = rows.groupBy("match_id", "innings", "player").agg(*aggs)
+    return totals.drop("_scored").join(crossings, ["match_id", "innings", "player"], "left")
 
 
 def bowling_innings(d: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ the rest train the model.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -24,6 +24,16 @@ from crease.operators.prepare import latest_match_records
 HOLDOUT_MODULUS = 5
 
 
+# Fits end when they converge, usually after some dozens of iterations.
+MAX_ITERATIONS = 10_000
+
+
+def check_converged(model) -> None:
+    """Fail if a logistic fit ended without converging."""
+    if isinstance(model, LogisticRegressionModel) and model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the logistic fit did not converge in {MAX_ITERATIONS} iterations")
+
+
 def _held_out() -> F.Column:
     return (F.col("match_id") % HOLDOUT_MODULUS) == 0
 
@@ -66,8 +76,9 @@ def win_probability_model(d: DataFrame, m: DataFrame, features: DataFrame | None
     cols = ["runs", "wickets", "legal_balls", "won_toss", "chose_bat", "chose_field"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
-        LogisticRegression(maxIter=10, regParam=0.01, standardization=True)])
+        LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.01, standardization=True)])
     model = pipe.fit(feats.where(~_held_out()))
+    check_converged(model.stages[-1])
     scored = model.transform(feats.where(_held_out()))
     return scored.select("match_id", "bat_first_won",
                          vector_to_array("probability")[1].alias("p_bat_first_win")).orderBy("match_id")
@@ -95,6 +106,7 @@ def innings_score_projection(d: DataFrame, features: DataFrame | None = None) ->
         VectorAssembler(inputCols=["runs10", "wkts10", "wkts10_sq"], outputCol="features"),
         LinearRegression(solver="normal", regParam=0.0)])
     model = pipe.fit(feats.where(~_held_out()))
+    check_converged(model.stages[-1])
     scored = model.transform(feats.where(_held_out()))
     return scored.select("match_id", "innings", "runs_at_10", "final_total",
                          F.col("prediction").alias("projected_total")).orderBy("match_id", "innings")
@@ -139,8 +151,9 @@ def player_of_match_model(d: DataFrame, m: DataFrame, features: DataFrame | None
             "on_winning_side"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
-        LogisticRegression(maxIter=10, regParam=0.01)])
+        LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.01)])
     model = pipe.fit(feats.where(~_held_out()))
+    check_converged(model.stages[-1])
     scored = model.transform(feats.where(_held_out())).withColumn(
         "score", vector_to_array("probability")[1])
     w = Window.partitionBy("match_id").orderBy(F.desc("score"), F.asc("player"))

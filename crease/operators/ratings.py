@@ -12,10 +12,13 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.teams import canonical_team
+from crease.operators.models import MAX_ITERATIONS, check_converged
 from crease.operators.prepare import latest_match_records, with_match_date
 
 # Functions of this module run inside Python workers (mapInPandas, applyInPandas);
@@ -70,34 +73,37 @@ def elo_replay(ratings: dict[str, tuple[float, int]]):
     return run
 
 
-def bradley_terry_fit(pairs: pd.DataFrame, tol: float = 1e-12, max_iter: int = 100000) -> pd.DataFrame:
-    """Maximum-likelihood strengths from win counts, by the minorise-maximise iteration.
+def paired_strengths(pairs: DataFrame) -> DataFrame:
+    """(team, strength, wins, losses) that maximise the likelihood of ``pairs`` (winner, loser, n).
 
-    ``pairs`` has one row per (winner, loser) with the number of such results.
-    Every team also gets one win and one loss against a virtual team of
-    strength 1, which makes the maximiser exist and be unique.
+    The chance of a win is ``s_i / (s_i + s_j)``, a logistic regression on the difference of
+    log strengths: every result is a row with +1 for the winner and -1 for the loser. Each
+    team also has one win and one loss against a virtual team of strength 1, which makes
+    the maximiser exist and be unique.
     """
-    teams = sorted(set(pairs["winner"]) | set(pairs["loser"]))
-    idx = {t: i for i, t in enumerate(teams)}
-    n = len(teams)
-    games = np.zeros((n, n))
-    wins = np.zeros(n)
-    losses = np.zeros(n)
-    for w, l, c in zip(pairs["winner"], pairs["loser"], pairs["n"]):
-        games[idx[w], idx[l]] += c
-        games[idx[l], idx[w]] += c
-        wins[idx[w]] += c
-        losses[idx[l]] += c
-    s = np.ones(n)
-    for _ in range(max_iter):
-        denom = (games / (s[:, None] + s[None, :])).sum(axis=1) + 2.0 / (s + 1.0)
-        new = (wins + 1.0) / denom
-        if np.max(np.abs(new - s) / s) < tol:
-            s = new
-            break
-        s = new
-    return pd.DataFrame({"team": teams, "strength": s, "wins": wins.astype("int64"),
-                         "losses": losses.astype("int64")})
+    results = pairs.select("winner", "loser", "n", F.explode(F.array("winner", "loser")).alias("team"))
+    teams = (results.groupBy("team").agg(F.sum(F.when(F.col("team") == F.col("winner"), F.col("n")).otherwise(0)).alias("wins"),
+                                         F.sum(F.when(F.col("team") == F.col("loser"), F.col("n")).otherwise(0)).alias("losses"))
+                    .withColumn("i", F.row_number().over(Window.orderBy("team")) - 1)).persist()
+    count = teams.count()
+    if not count:
+        return teams.select("team", F.lit(1.0).alias("strength"), "wins", "losses")
+
+    @F.udf(VectorUDT())
+    def difference(winner: int, loser: int | None):
+        return Vectors.sparse(count, {winner: 1.0} if loser is None else {winner: 1.0, loser: -1.0})
+
+    index = teams.select("team", "i")
+    played = (pairs.join(index.toDF("winner", "w"), "winner").join(index.toDF("loser", "l"), "loser")
+                   .select(difference("w", "l").alias("features"), F.lit(1.0).alias("label"), F.col("n").cast("double").alias("weight")))
+    virtual = index.select(difference("i", F.lit(None).cast("int")).alias("features"),
+                           F.explode(F.array(F.lit(1.0), F.lit(0.0))).alias("label"), F.lit(1.0).alias("weight"))
+    model = LogisticRegression(fitIntercept=False, standardization=False, regParam=0.0, tol=1e-12, weightCol="weight",
+                               maxIter=MAX_ITERATIONS).fit(played.union(virtual))
+    check_converged(model)
+    strengths = teams.sparkSession.createDataFrame(
+        [(i, float(np.exp(c))) for i, c in enumerate(model.coefficients.toArray())], "i int, strength double")
+    return teams.join(strengths, "i").select("team", "strength", "wins", "losses")
 
 
 def result_pairs(m: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ from crease.session import run_folder
 from crease.sources.tables import deliveries, match_info
 
 ELO_MATCHES_PER_CHUNK = 2_000_000
-STRENGTH_SCHEMA = "team string, strength double, wins long, losses long"
-MAX_RATED_TEAMS = 10_000
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str,
@@ -41,7 +39,7 @@ def team_elo_ratings(spark: SparkSession, data_dir: str,
     chunk_ids = [r.chunk for r in stored.select("chunk").distinct().orderBy("chunk").collect()]
     for c in chunk_ids:
         part = (stored.where(F.col("chunk") == c)
-                      .orderBy("match_date", "match_id").coalesce(1)
+                      .coalesce(1).sortWithinPartitions("match_date", "match_id")
                       .select("team_a", "team_b", "winner"))
         rows = part.mapInPandas(ratings.elo_replay(state), ratings.ELO_STATE_SCHEMA).collect()
         state = {r.team: (r.rating, r.matches) for r in rows}
@@ -50,21 +48,8 @@ def team_elo_ratings(spark: SparkSession, data_dir: str,
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paired-comparison (Bradley-Terry) strength of every franchise, fitted to convergence.
-
-    Results are first counted per (winner, loser) pair with a distributed
-    aggregation; the fit then runs on that pair table, which has at most one
-    row per ordered pair of teams however many matches there are. The team
-    count is checked before the fit.
-    """
-    pairs = ratings.result_pairs(match_info(spark, data_dir))
-    teams = pairs.select(F.explode(F.array("winner", "loser")).alias("t")).distinct().count()
-    if teams > MAX_RATED_TEAMS:
-        raise ValueError(f"{teams} teams exceed the paired-comparison fit limit {MAX_RATED_TEAMS}")
-    fitted = (pairs.withColumn("_league", F.lit(0))
-                   .groupBy("_league")
-                   .applyInPandas(lambda pdf: ratings.bradley_terry_fit(pdf), STRENGTH_SCHEMA))
-    return fitted.orderBy("team")
+    """Paired-comparison (Bradley-Terry) strength of every franchise, fitted to convergence."""
+    return ratings.paired_strengths(ratings.result_pairs(match_info(spark, data_dir)))
 
 
 def approx_distinct_players_per_season(spark: SparkSession, data_dir: str) -> DataFrame:

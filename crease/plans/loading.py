@@ -272,7 +272,7 @@ INGEST_TEAM_JSON_SQL = """WITH d AS (SELECT file_path, body FROM team_info_docs
              CAST([] AS VARCHAR[])) AS former_names
   FROM t"""
 
-_FIELDS_RE = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELDS_RE = ',("(?:[^"]|"")*"|[^,]*)'
 _UNQUOTE = ("CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
             "THEN replace(x[2:-2], '\"\"', '\"') ELSE x END")
 
@@ -284,12 +284,12 @@ READ_LEADERBOARD_FILES_SQL = f"""WITH f AS (
     FROM leaderboard_files
     WHERE regexp_full_match(file_path, '[^/]+/[^/]+ - [0-9]{{4}}[.]csv')),
   g AS (SELECT stat, year,
-      list_transform(regexp_extract_all(lines[1], '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS header,
+      list_transform(regexp_extract_all(',' || lines[1], '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS header,
       list_filter(lines[2:], lambda l: length(l) > 0) AS entries
     FROM f WHERE stat = stat_again),
   e AS (SELECT stat, year, header, unnest(entries) AS line, generate_subscripts(entries, 1) AS row_no FROM g),
   c AS (SELECT stat, year, CAST(row_no AS INTEGER) AS row_no, header,
-      list_transform(regexp_extract_all(line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields FROM e),
+      list_transform(regexp_extract_all(',' || line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields FROM e),
   v AS (SELECT stat, year, row_no, header, unnest(fields) AS value, generate_subscripts(fields, 1) AS i FROM c)
   SELECT stat, year, row_no, header[i] AS "column", value FROM v WHERE header[i] IS NOT NULL"""
 
@@ -306,7 +306,7 @@ _DECODED_FILES = f"""(SELECT file_path, modified_at, content,
   FROM match_files)"""
 _FILE_LINES = f"""(SELECT *, list_contains(header, 'date') OR list_contains(header, 'Date') AS date_column
   FROM (SELECT file_path, modified_at, CASE WHEN utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding, bom, crlf,
-          list_transform(regexp_extract_all(lines[1], '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS header,
+          list_transform(regexp_extract_all(',' || lines[1], '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS header,
           lines FROM {_DECODED_FILES}))"""
 
 
@@ -321,7 +321,7 @@ _DATE_FIELD = ("(CASE WHEN coalesce(list_position(header, 'date'), list_position
 FILE_ENCODING_REPORT_SQL = f"""SELECT file_path, encoding, bom, crlf, date_column,
     CAST(len(list_filter(lines[2:], lambda l: length(l) > 0)) AS BIGINT) AS data_lines,
     CAST(len(list_filter(lines[2:], lambda l: length(l) > 0
-         AND len(regexp_extract_all(l, '{_FIELDS_RE}', 1)) < len(header))) AS BIGINT) AS short_lines
+         AND len(regexp_extract_all(',' || l, '{_FIELDS_RE}', 1)) < len(header))) AS BIGINT) AS short_lines
   FROM {_FILE_LINES}"""
 
 _BOUND_FILE_ROWS = f"""(WITH l AS (
@@ -329,7 +329,7 @@ _BOUND_FILE_ROWS = f"""(WITH l AS (
       generate_subscripts(lines, 1) AS line_no
     FROM {_FILE_LINES} WHERE date_column),
   f AS (SELECT file_path, modified_at, encoding, header, CAST(line_no AS INTEGER) AS line_no,
-      list_transform(regexp_extract_all(line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields
+      list_transform(regexp_extract_all(',' || line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields
     FROM l WHERE line_no > 1 AND length(line) > 0)
   SELECT file_path, line_no, modified_at, encoding,
       TRY_CAST({_field('match_id')} AS BIGINT) AS match_id,

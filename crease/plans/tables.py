@@ -1,15 +1,11 @@
-"""Writing and upserting tables in shared storage.
-
-Tables are Parquet folders. A current-state table (newest row per key) is
-partitioned by a hash bucket of its key. An upsert touches only the buckets
-its batch has keys in: it reads those buckets, keeps the newest row per key
-over them and the batch, and replaces just those bucket folders with Spark's
-dynamic partition overwrite. The cost of a batch grows with the buckets it
-touches, not with the table.
-
-Upserts are idempotent (the newest version per key is a maximum), so a batch
-replayed after a failure, whether or not its buckets were already replaced,
-ends in the same table.
+"""Writing tables and keeping current-state tables in shared storage.
+
+A current-state table holds the newest row per key. Its folder has one subfolder
+per batch, and reading it takes the newest row per key over all finished batches.
+A batch never changes what others wrote: a driver lost while writing leaves an
+unfinished subfolder that readers pass over and a replay overwrites. Since the
+newest version of a key is a maximum, batches may repeat or come in any order.
+``compact`` folds all finished batches into one.
 """
 
 from __future__ import annotations
@@ -17,77 +13,63 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crease.operators.common import latest_by
 
 log = logging.getLogger("crease")
 
+BATCH, COMPACTED = "batch-", "compacted-"
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the subfolders whose write has finished, in order."""
+    success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = success.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(success)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current-state table without its bucket column, or None before its first write."""
-    if not path_exists(spark, table):
-        return None
-    return spark.read.parquet(table).drop(BUCKET_COLUMN)
+
+def current_folders(spark: SparkSession, table: str) -> list[str]:
+    """The last finished compaction, if any, and the finished batches after it."""
+    finished = finished_folders(spark, table)
+    compacted = [name for name in finished if name.startswith(COMPACTED)][-1:]
+    covered = compacted[0].removeprefix(COMPACTED) if compacted else ""
+    return compacted + [name for name in finished if name.startswith(BATCH) and name.removeprefix(BATCH) > covered]
 
 
-BUCKET_COLUMN = "_bucket"
-DEFAULT_BUCKETS = 64
-WRITE_SALT = 4
+def read_current(spark: SparkSession, table: str, keys: list[str], version: str | Column) -> DataFrame | None:
+    """The newest row per key, or None before the first finished batch."""
+    folders = current_folders(spark, table)
+    if not folders:
+        return None
+    return latest_by(spark.read.parquet(*[f"{table}/{name}" for name in folders]), keys, version)
 
 
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def next_batch(spark: SparkSession, table: str) -> int:
+    names = [name.rpartition("-")[2] for name in finished_folders(spark, table)]
+    return max(map(int, names), default=-1) + 1
 
 
-def touched_buckets(batch: DataFrame, bucket_keys: list[str], buckets: int) -> list[int]:
-    """Bucket numbers holding the batch's keys: at most ``buckets`` values."""
-    return [r[0] for r in batch.select(key_bucket(bucket_keys, buckets)).distinct().collect()]
+def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[str],
+                  version: str | Column, batch_id: int | None = None) -> DataFrame:
+    """Add ``batch`` to ``table``: per key the row with the greatest ``version`` wins.
 
+    A batch that is replayed gives its ``batch_id`` again and replaces its own earlier
+    output; without a number it gets the next one. Returns the current table.
+    """
+    number = next_batch(spark, table) if batch_id is None else batch_id
+    latest_by(batch, keys, version).write.mode("overwrite").parquet(f"{table}/{BATCH}{number:012d}")
+    return read_current(spark, table, keys, version)
 
-def read_buckets(spark: SparkSession, table: str, bucket_numbers: list[int]) -> DataFrame:
-    """Rows of the given buckets only (the other bucket folders are not read)."""
-    return (spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(bucket_numbers))
-                 .drop(BUCKET_COLUMN))
 
+def compact(spark: SparkSession, table: str, keys: list[str], version: str | Column) -> None:
+    """Fold all finished batches into one folder, which counts once it is complete.
 
-def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[str],
-                  version: str | Column, buckets: int = DEFAULT_BUCKETS,
-                  bucket_keys: list[str] | None = None) -> DataFrame:
-    """Merge ``batch`` into ``table``: per key the row with the greatest ``version`` wins.
-
-    Merging the same batch twice, or a feed split into batches in any order,
-    gives the same table, since the winner per key is a maximum. Rows are
-    bucketed on ``bucket_keys`` (a subset of ``keys``, all of them by default),
-    so rows sharing those columns share a bucket. Returns the whole current
-    table (without the bucket column).
+    Run it while no batch is being written. Folders that it replaces stay in place.
     """
-    bucket_keys = bucket_keys or keys
-    tagged = batch.withColumn(BUCKET_COLUMN, key_bucket(bucket_keys, buckets))
-    if path_exists(spark, table):
-        touched = touched_buckets(batch, bucket_keys, buckets)
-        current = spark.read.parquet(table).where(F.col(BUCKET_COLUMN).isin(touched))
-        merged_input = current.unionByName(tagged.select(*current.columns))
-    else:
-        merged_input = tagged
-    # The newest-version aggregate runs first, so repeated copies of a row are
-    # combined map-side before any shuffle, however many there are.
-    merged = latest_by(merged_input, keys, version)
-    # Then one exchange on (bucket, salt) groups rows for the write. The salt, a
-    # function of the key, splits a bucket holding a large share of the rows over
-    # ``WRITE_SALT`` tasks. Dynamic overwrite stages the new bucket folders and
-    # swaps them in at commit, after every read of the old ones.
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(WRITE_SALT))
-    (merged.repartition(BUCKET_COLUMN, salt).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COLUMN).parquet(table))
-    return read_current(spark, table)
+    current = read_current(spark, table, keys, version)
+    if current is not None:
+        last = current_folders(spark, table)[-1].rpartition("-")[2]
+        current.write.mode("overwrite").parquet(f"{table}/{COMPACTED}{last}")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: an optional leading comma, then a quoted or a bare field.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field per match: a comma, then a quoted or a bare field. Possessive, so a field of any
+# length is matched without backtracking. A comma put before the line starts its first field.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # Field texts that mean "no value" (pandas' default missing-value tokens used by the files).
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "nan")
@@ -20,7 +21,7 @@ NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "nan")
 
 def csv_fields(line: Column) -> Column:
     """ARRAY<STRING> of the line's fields, quotes removed and doubled quotes made one."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
     def unquote(x: Column) -> Column:
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

@@ -1,68 +1,17 @@
 """Flattening JSON documents held in table columns.
 
 Match documents nest the record under ``meta`` and ``info``; team documents
-hold an array of team entries. Bodies are parsed with ``from_json`` against a
-fixed schema (no inference pass over the data); a body that does not parse
-lands in the corrupt-record column and is quarantined.
+hold an array of team entries. A body is valid if it is one JSON object, whatever
+types its fields have; a field of an unexpected type is read as null. Bodies that
+are not valid are quarantined, also those that repeat a key in one object.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_CORRUPT = "_corrupt_record"
-
-MATCH_DOC_SCHEMA = T.StructType([
-    T.StructField("meta", T.StructType([
-        T.StructField("match_id", T.LongType()),
-        T.StructField("revision", T.IntegerType()),
-    ])),
-    T.StructField("info", T.StructType([
-        T.StructField("city", T.StringType()),
-        T.StructField("venue", T.StringType()),
-        T.StructField("dates", T.ArrayType(T.StringType())),
-        T.StructField("teams", T.ArrayType(T.StringType())),
-        T.StructField("toss", T.StructType([
-            T.StructField("winner", T.StringType()),
-            T.StructField("decision", T.StringType()),
-        ])),
-        T.StructField("outcome", T.StructType([
-            T.StructField("winner", T.StringType()),
-            T.StructField("result", T.StringType()),
-            T.StructField("by", T.StructType([
-                T.StructField("runs", T.IntegerType()),
-                T.StructField("wickets", T.IntegerType()),
-            ])),
-        ])),
-        T.StructField("player_of_match", T.ArrayType(T.StringType())),
-        T.StructField("officials", T.StructType([
-            T.StructField("umpires", T.ArrayType(T.StringType())),
-        ])),
-        # Any JSON value is kept as its text, so 2008 and "2007/08" both arrive as strings.
-        T.StructField("season", T.StringType()),
-    ])),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
-TEAM_DOC_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("teams", T.ArrayType(T.StructType([
-        T.StructField("name", T.StringType()),
-        T.StructField("logo", T.StringType()),
-        T.StructField("home", T.StructType([
-            T.StructField("city", T.StringType()),
-            T.StructField("ground", T.StringType()),
-        ])),
-        T.StructField("former_names", T.ArrayType(T.StringType())),
-    ]))),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 @dataclass
@@ -71,52 +20,62 @@ class ParsedDocs:
     quarantine: DataFrame
 
 
-def _parse(docs: DataFrame, schema: T.StructType) -> DataFrame:
-    parsed = docs.withColumn("_doc", F.from_json(F.col("body"), schema, _PARSE_OPTIONS))
-    valid = F.col("_doc").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull()
-    return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+def _parse(docs: DataFrame) -> DataFrame:
+    """``docs`` with the parsed body as ``_doc``, null if it is not a single JSON object.
+
+    The parser by itself stops after a first value; inside brackets, anything behind
+    it shows as an error or as a second element.
+    """
+    boxed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    parsed = docs.withColumn("_boxed", boxed)
+    single = (F.schema_of_variant("_boxed").startswith("ARRAY<OBJECT")
+              & (F.size(F.try_variant_get("_boxed", "$", "array<variant>")) == 1))
+    return parsed.withColumn("_doc", F.when(single, F.try_variant_get("_boxed", "$[0]", "variant"))).drop("_boxed")
+
+
+def _quarantined(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("_doc").isNull()).select("file_path", "body", F.lit("invalid_json").alias("problem"))
+
+
+def _field(path: str, kind: str = "string", doc: str = "_doc") -> Column:
+    return F.try_variant_get(doc, f"$.{path}", kind)
 
 
 def ingest_match_json(docs: DataFrame) -> ParsedDocs:
     """One match row per valid document; invalid bodies go to the quarantine with their path."""
-    parsed = _parse(docs, MATCH_DOC_SCHEMA)
-    info = F.col("_doc.info")
-    rows = parsed.where("_valid").select(
+    parsed = _parse(docs)
+    awards = F.coalesce(F.size(_field("info.player_of_match", "array<string>")), F.lit(0))
+    rows = parsed.where(F.col("_doc").isNotNull()).select(
         "file_path",
-        F.col("_doc.meta.match_id").alias("match_id"),
-        F.col("_doc.meta.revision").alias("revision"),
-        F.try_to_date(F.get(info["dates"], 0), "yyyy-MM-dd").alias("match_date"),
-        info["season"].alias("season_label"),
-        info["city"].alias("city"),
-        info["venue"].alias("venue"),
-        F.get(info["teams"], 0).alias("team1"),
-        F.get(info["teams"], 1).alias("team2"),
-        info["toss"]["winner"].alias("toss_winner"),
-        info["toss"]["decision"].alias("toss_decision"),
-        info["outcome"]["winner"].alias("winner"),
-        info["outcome"]["result"].alias("result"),
-        info["outcome"]["by"]["runs"].alias("win_by_runs"),
-        info["outcome"]["by"]["wickets"].alias("win_by_wickets"),
-        F.get(info["player_of_match"], 0).alias("player_of_match"),
-        F.coalesce(F.size(info["player_of_match"]), F.lit(0)).cast("int").alias("award_count"),
-        F.get(info["officials"]["umpires"], 0).alias("umpire1"),
-        F.get(info["officials"]["umpires"], 1).alias("umpire2"))
-    quarantine = parsed.where(~F.col("_valid")).select(
-        "file_path", "body", F.lit("invalid_json").alias("problem"))
-    return ParsedDocs(rows, quarantine)
+        _field("meta.match_id", "bigint").alias("match_id"),
+        _field("meta.revision", "int").alias("revision"),
+        F.try_to_date(_field("info.dates[0]"), "yyyy-MM-dd").alias("match_date"),
+        _field("info.season").alias("season_label"),
+        _field("info.city").alias("city"),
+        _field("info.venue").alias("venue"),
+        _field("info.teams[0]").alias("team1"),
+        _field("info.teams[1]").alias("team2"),
+        _field("info.toss.winner").alias("toss_winner"),
+        _field("info.toss.decision").alias("toss_decision"),
+        _field("info.outcome.winner").alias("winner"),
+        _field("info.outcome.result").alias("result"),
+        _field("info.outcome.by.runs", "int").alias("win_by_runs"),
+        _field("info.outcome.by.wickets", "int").alias("win_by_wickets"),
+        _field("info.player_of_match[0]").alias("player_of_match"),
+        F.greatest(awards, F.lit(0)).cast("int").alias("award_count"),
+        _field("info.officials.umpires[0]").alias("umpire1"),
+        _field("info.officials.umpires[1]").alias("umpire2"))
+    return ParsedDocs(rows, _quarantined(parsed))
 
 
 def ingest_team_json(docs: DataFrame) -> ParsedDocs:
     """One row per team entry of every valid team document, numbered from 1 within it."""
-    parsed = _parse(docs, TEAM_DOC_SCHEMA)
-    entries = parsed.where("_valid").select(
-        "file_path", F.col("_doc.version").alias("version"),
-        F.posexplode("_doc.teams").alias("pos", "t"))
+    parsed = _parse(docs)
+    entries = parsed.where(F.col("_doc").isNotNull()).select(
+        "file_path", _field("version").alias("version"), F.posexplode(_field("teams", "array<variant>")).alias("pos", "t"))
     rows = entries.select(
         "file_path", (F.col("pos") + 1).cast("int").alias("position"), "version",
-        F.col("t.name").alias("team_name"), F.col("t.logo").alias("logo_filename"),
-        F.col("t.home.city").alias("home_city"),
-        F.coalesce(F.col("t.former_names"), F.array().cast("array<string>")).alias("former_names"))
-    quarantine = parsed.where(~F.col("_valid")).select(
-        "file_path", "body", F.lit("invalid_json").alias("problem"))
-    return ParsedDocs(rows, quarantine)
+        _field("name", doc="t").alias("team_name"), _field("logo", doc="t").alias("logo_filename"),
+        _field("home.city", doc="t").alias("home_city"),
+        F.coalesce(_field("former_names", "array<string>", "t"), F.array().cast("array<string>")).alias("former_names"))
+    return ParsedDocs(rows, _quarantined(parsed))

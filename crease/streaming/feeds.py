@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.scoring import legal_ball
 from crease.operators.prepare import DELIVERY_KEY
-from crease.plans.tables import (DEFAULT_BUCKETS, path_exists, read_buckets, read_current,
-                                  touched_buckets, upsert_latest, write_parquet)
+from crease.plans.tables import finished_folders, read_current, upsert_latest, write_parquet
 from crease.session import run_folder
 from crease.sources import match_files as mf
 from crease.sources.tables import table_path
@@ -70,10 +69,10 @@ def run_dedupe_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
     table = f"{out}/deliveries"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at", bucket_keys=["match_id"])
+        upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at", batch_id)
 
     _run(read_feed(spark, feed, max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
-    return read_current(spark, table)
+    return read_current(spark, table, DELIVERY_KEY, "recorded_at")
 
 
 def dedupe_delivery_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,30 +93,19 @@ def run_live_innings_scores(spark: SparkSession, feed: FeedLocation, out: str,
                             max_files: int | None = None) -> DataFrame:
     """Running score per innings over de-duplicated deliveries.
 
-    Each batch is merged into the current deliveries table; the innings it
-    touched are re-scored from that table and upserted into the score table.
-    Only the columns a score needs are kept from the feed.
+    The stream keeps the current deliveries, with only the columns a score needs; scores are
+    summed from them when read, so a correction never has to be taken out of a stored sum.
     """
-    deliveries_table = f"{out}/deliveries"
-    scores_table = f"{out}/scores"
+    table = f"{out}/deliveries"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Deliveries are bucketed by match, so an innings lives in one bucket and
-        # re-scoring reads only the buckets this batch touched.
-        upsert_latest(spark, deliveries_table, batch, DELIVERY_KEY, "recorded_at",
-                      bucket_keys=["match_id"])
-        touched = batch.select("match_id", "innings").distinct()
-        buckets = touched_buckets(batch, ["match_id"], DEFAULT_BUCKETS)
-        current = read_buckets(spark, deliveries_table, buckets)
-        fresh = innings_scores(current.join(touched, ["match_id", "innings"], "left_semi"))
-        upsert_latest(spark, scores_table, fresh.withColumn("_batch", F.lit(batch_id)),
-                      ["match_id", "innings"], "_batch")
+        upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at", batch_id)
 
     needed = [*DELIVERY_KEY, "total_runs", "player_dismissed", "wide_runs", "noball_runs",
               "bowled_at", "recorded_at"]
     stream = read_feed(spark, feed, max_files).select(*needed)
     _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
-    return read_current(spark, scores_table).drop("_batch")
+    return innings_scores(read_current(spark, table, DELIVERY_KEY, "recorded_at"))
 
 
 def live_innings_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,10 +120,10 @@ def _run_keyed_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[
     table = f"{out}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, table, batch.withColumn("_batch", F.lit(batch_id)), keys, "_batch")
+        upsert_latest(spark, table, batch.withColumn("_batch", F.lit(batch_id)), keys, "_batch", batch_id)
 
     _run(aggregated.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
-    return read_current(spark, table).drop("_batch")
+    return read_current(spark, table, keys, "_batch").drop("_batch")
 
 
 def run_batting_totals(spark: SparkSession, feed: FeedLocation, out: str,
@@ -205,8 +193,10 @@ def run_match_files_load(spark: SparkSession, feed: FeedLocation, out: str,
     def load(batch: DataFrame, batch_id: int) -> None:
         seen_path = f"{out}/processed_files"
         seen = None
-        if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch") < batch_id).select("file_path")
+        finished = [f"{seen_path}/{name}" for name in finished_folders(spark, seen_path)]
+        if finished:
+            logged = spark.read.option("basePath", seen_path).parquet(*finished)
+            seen = logged.where(F.col("batch") < batch_id).select("file_path")
         files = batch if seen is None else batch.join(seen, "file_path", "left_anti")
         files = files.dropDuplicates(["file_path"]).persist()
         loaded = mf.load_match_files(files)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from crease.sources import json_docs, leaderboard_files, match_files
+from crease.sources.csv_text import csv_fields
+from crease.sources.json_docs import ingest_match_json, ingest_team_json
 
 HEADER = "match_id,date,city,venue,team1,team2,toss_winner,toss_decision,result,winner," \
          "win_by_runs,win_by_wickets,player_of_match,umpire1,umpire2"
@@ -115,3 +119,25 @@ def test_files_on_storage(spark, tmp_path):
     cells = leaderboard_files.read_published_leaderboards(spark, str(tmp_path / "boards")).collect()
     assert {(r.stat, r.year, r.row_no, r.column, r.value) for r in cells} == {
         ("Most Runs", 2010, 1, "POS", "1"), ("Most Runs", 2010, 1, "Player", "A")}
+
+
+def test_csv_fields_of_any_position_and_length(spark):
+    long = "x" * 300_000
+    lines = [",2017-04-06,C,D", "A,,C", "A,B,", '"a,b","say ""hi""",c', f'"{long}",,z', ""]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(csv_fields(F.col("line"))).collect()]
+    assert got == [["", "2017-04-06", "C", "D"], ["A", "", "C"], ["A", "B", ""], ["a,b", 'say "hi"', "c"],
+                   [long, "", "z"], [""]]
+
+
+def test_json_validity_is_apart_from_types(spark):
+    bodies = ['{"meta": {"match_id": "5"}}', '{"info": {"outcome": {"by": {"runs": 14.0}}}}',
+              '{"info": {"player_of_match": "A"}}', "{'meta': 1}", '{"meta": {}} x', "[1]", "", '{}, {}', '{"a": ']
+    docs = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "file_path string, body string")
+    parsed = ingest_match_json(docs)
+    rows = {r.file_path: r for r in parsed.rows.collect()}
+    assert set(rows) == {"0", "1", "2"}
+    assert (rows["0"].match_id, rows["1"].win_by_runs, rows["2"].player_of_match, rows["2"].award_count) == (5, 14, None, 0)
+    assert {r.file_path for r in parsed.quarantine.collect()} == set("345678")
+    teams = spark.createDataFrame([("t", '{"teams": [{"name": "N", "home": "X"}]}')], "file_path string, body string")
+    assert [(r.team_name, r.home_city) for r in ingest_team_json(teams).rows.collect()] == [("N", None)]

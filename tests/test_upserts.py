@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from crease.operators.prepare import latest_match_records
-from crease.plans.tables import upsert_latest
+from crease.plans.tables import compact, read_current, upsert_latest
 from crease.sources.tables import match_info
 
 
@@ -22,8 +23,25 @@ def test_batches_in_any_order_give_the_newest_rows(spark, sf001):
     # Newest versions first, older ones later: a late old version must not win.
     cut = m.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
     newer, older = m.where(F.col("updated_at") >= cut), m.where(F.col("updated_at") < cut)
-    upsert_latest(spark, table, newer, ["match_id"], "updated_at", buckets=8)
-    got = upsert_latest(spark, table, older, ["match_id"], "updated_at", buckets=8)
+    upsert_latest(spark, table, newer, ["match_id"], "updated_at")
+    got = upsert_latest(spark, table, older, ["match_id"], "updated_at")
     assert rows(got) == expected
-    again = upsert_latest(spark, table, m, ["match_id"], "updated_at", buckets=8)
+    again = upsert_latest(spark, table, m, ["match_id"], "updated_at")
     assert rows(again) == expected
+
+
+def test_unfinished_batch_is_passed_over_and_replayed(spark):
+    table = tempfile.mkdtemp(prefix="crease-upsert-") + "/t"
+    old = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k int, v int, x string")
+    new = spark.createDataFrame([(1, 2, "c")], "k int, v int, x string")
+    # A first batch that was lost while writing: a folder with files but without its success mark.
+    old.write.parquet(f"{table}/batch-000000000000")
+    os.remove(f"{table}/batch-000000000000/_SUCCESS")
+    assert read_current(spark, table, ["k"], "v") is None
+    upsert_latest(spark, table, old, ["k"], "v", batch_id=0)
+    new.write.parquet(f"{table}/batch-000000000001")
+    os.remove(f"{table}/batch-000000000001/_SUCCESS")
+    assert rows(read_current(spark, table, ["k"], "v")) == rows(old)
+    assert rows(upsert_latest(spark, table, new, ["k"], "v", batch_id=1)) == [(1, 2, "c"), (2, 1, "b")]
+    compact(spark, table, ["k"], "v")
+    assert rows(upsert_latest(spark, table, old, ["k"], "v")) == [(1, 2, "c"), (2, 1, "b")]
