@@ -80,8 +80,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     enough = found.groupBy("id", "item").agg(F.sum("windows").alias("windows"), F.max("in_item").alias("in_item")).where(
         F.col("windows") >= coverage * F.col("in_item")).select("id", "item")
     aligned = (found.join(enough, ["id", "item"])
-                    .join(texts.select("id", plain_words(F.col("text")).alias("doc_words")), "id")
-                    .join(asked.select("item", plain_words(F.col("text")).alias("item_words")), "item"))
+                    .join(asked.select("item", F.col("text").alias("item_text")), "item").join(texts, "id")
+                    .withColumns({"item_words": plain_words(F.col("item_text")), "doc_words": plain_words(F.col("text"))}))
     length = F.col("end") - F.col("first")
     pairs = F.array_distinct(F.zip_with(
         F.slice("item_words", F.col("first") + 1, length), F.slice("doc_words", F.col("first") + F.col("shift") + 1, length),
