@@ -132,9 +132,10 @@ def extracted_pages(pages: DataFrame, url_column: str = "url", html_column: str
         texts = []
         for html, path in zip(htmls.to_pylist(), paths.to_pylist()):
             blocks = Blocks(html or "").blocks
-            own, most = main_container(blocks)
             agreed = text_in(blocks, path or "")
-            texts.append("\n\n".join(agreed if 2 * sum(map(len, agreed)) >= most else text_in(blocks, own)))
+            if 2 * sum(map(len, agreed)) < sum(len(text) for _, text in blocks):
+                agreed = text_in(blocks, main_container(blocks)[0])
+            texts.append("\n\n".join(agreed))
         return pa.array(texts, pa.string())
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column).cast("string"), F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))

@@ -24,17 +24,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.ipc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from crease.llm.byte_bpe import KEPT_PIECES, SPLIT_PATTERN
 from crease.session import run_folder
 from crease.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
-TEXTS_PER_CALL = 64
+TEXTS_PER_CALL = 256
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -44,15 +47,39 @@ def file_schema(length: int, vocabulary: int) -> pa.Schema:
                       ("document_end", pa.list_(pa.bool_(), length)), ("documents", pa.list_(pa.int64()))])
 
 
-def encoded(batches: Iterator[pa.RecordBatch], tokenizer, end: int) -> Iterator[tuple[int, np.ndarray]]:
+class PieceEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
+
+    No merge crosses the pieces that the tokenizer's split pattern gives, so a text's ids
+    are those of its pieces in order.
+    """
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of every text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > KEPT_PIECES:
+            self.known.clear()
+        split = [self.split(text) for text in texts]
+        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
+        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+
+def encoded(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, end: int) -> Iterator[tuple[int, np.ndarray]]:
     """(document id, token ids with the end id) of every row."""
+    last = np.array([end], "<u4").tobytes()
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_PER_CALL):
             part = batch.slice(start, TEXTS_PER_CALL)
             texts = [text or "" for text in part.column("text").to_pylist()]
-            for doc_id, encoding in zip(part.column("id").to_pylist(),
-                                        tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                yield doc_id, np.array([*encoding.ids, end], np.uint32)
+            for doc_id, ids in zip(part.column("id").to_pylist(), encoder.encode(texts)):
+                yield doc_id, np.frombuffer(ids + last, "<u4")
 
 
 def sequence_batches(documents: Iterator[tuple[int, np.ndarray]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -103,28 +130,27 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_colu
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True
+        encoder = shared.value
         part = TaskContext.get().partitionId()
         store, root = pyarrow.fs.FileSystem.from_uri(f"{folder}/tokens" if "://" in folder or folder.startswith("file:")
                                                      else os.path.abspath(f"{folder}/tokens"))
         store.create_dir(root, recursive=True)
         path, n_tokens = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.arrow", 0
-        schema = file_schema(length, tokenizer.get_vocab_size())
+        schema = file_schema(length, encoder.tokenizer.get_vocab_size())
 
         def rows():
             yield first
             yield from batches
         with store.open_output_stream(path) as sink, pyarrow.ipc.new_file(sink, schema) as writer:
-            for batch in sequence_batches(encoded(rows(), tokenizer, end), schema):
+            for batch in sequence_batches(encoded(rows(), encoder, end), schema):
                 n_tokens += int(np.count_nonzero(batch.column("used").flatten().to_numpy(zero_copy_only=False)))
                 writer.write_batch(batch)
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_tokens": [n_tokens]})
 
     with open(tokenizer_path, encoding="utf-8") as file:
-        model = file.read()
+        # A worker keeps a broadcast value from task to task, and with it the pieces encoded so far.
+        shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(file.read()))
     ordered = (docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
                    .repartitionByRange("id").sortWithinPartitions("id"))
     ordered.mapInArrow(write, "part bigint, path string, n_tokens bigint").write.parquet(f"{folder}/files")
