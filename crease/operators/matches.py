@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.teams import canonical_team
 from crease.operators.common import count_by, with_position
-from crease.operators.prepare import with_match_date
+from crease.operators.prepare import with_season_label
 
 
 def total_matches(m: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def distinct_winners(m: DataFrame) -> DataFrame:
 
 
 def unparsed_date_count(m: DataFrame) -> DataFrame:
-    dated = with_match_date(m.select("date"))
+    dated = with_season_label(m, "date")
     return dated.agg(F.count_if(F.col("match_date").isNull()).alias("unparsed_dates"))
 
 
@@ -59,7 +59,7 @@ def overall_summary(m: DataFrame) -> DataFrame:
 
 
 def matches_per_season(m: DataFrame) -> DataFrame:
-    dated = with_match_date(m.select("date"))
+    dated = with_season_label(m, "date")
     return count_by(dated, ["season"], "matches").orderBy("season")
 
 
@@ -69,7 +69,7 @@ def wins_by_team(m: DataFrame) -> DataFrame:
 
 
 def wins_by_team_per_season(m: DataFrame) -> DataFrame:
-    dated = with_match_date(m.select("date", "winner"))
+    dated = with_season_label(m, "date", "winner")
     out = count_by(dated, ["season", canonical_team("winner").alias("team")], "wins")
     return out.orderBy("season", F.desc("wins"), "team")
 
@@ -100,7 +100,7 @@ def matches_by_city(m: DataFrame) -> DataFrame:
 
 
 def matches_by_city_per_season(m: DataFrame) -> DataFrame:
-    dated = with_match_date(m.select("date", "city"))
+    dated = with_season_label(m, "date", "city")
     out = count_by(dated, ["season", "city"], "matches_hosted")
     return out.orderBy("season", F.desc("matches_hosted"), "city")
 
@@ -111,7 +111,7 @@ def season_report(m: DataFrame) -> DataFrame:
     One scan feeds both measures: each row is expanded into its (metric, name)
     pairs, then a single aggregation counts them.
     """
-    dated = with_match_date(m.select("date", "winner", "city"))
+    dated = with_season_label(m, "date", "winner", "city")
     pairs = dated.select(
         "season",
         F.explode(F.array(
@@ -125,13 +125,13 @@ def season_report(m: DataFrame) -> DataFrame:
 
 def season_list(m: DataFrame) -> DataFrame:
     """Distinct seasons, newest first ('IPL-UnknownDate' sorts first)."""
-    seasons = with_match_date(m.select("date")).select("season").distinct()
+    seasons = with_season_label(m, "date").select("season").distinct()
     return with_position(seasons, "season", descending=True).select("position", "season").orderBy("position")
 
 
 def toss_impact(m: DataFrame) -> DataFrame:
     """How often the toss winner also wins, by season and toss decision."""
-    dated = with_match_date(m.select("date", "toss_winner", "winner", "toss_decision"))
+    dated = with_season_label(m, "date", "toss_winner", "winner", "toss_decision")
     decided = dated.where(F.col("toss_winner").isNotNull() & F.col("winner").isNotNull())
     same = canonical_team("toss_winner") == canonical_team("winner")
     out = decided.groupBy("season", "toss_decision").agg(

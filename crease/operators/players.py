@@ -133,33 +133,24 @@ def search_players(d: DataFrame, text: str = "var") -> DataFrame:
 def innings_scorecards(d: DataFrame) -> DataFrame:
     """Batting scorecard of every batter in every innings.
 
-    One aggregation serves both the batting figures and the dismissal: each
-    delivery contributes a batting row for the striker and, when someone is
-    out, a dismissal row for that player (who may be the non-striker).
+    Batting figures and dismissals are aggregated apart, since few deliveries dismiss
+    anyone and the player out may be the non-striker.
     """
-    rows = d.select(
-        "match_id", "innings", "over_no", "ball_no", "runs_off_bat", "dismissal_kind",
-        legal_ball().alias("legal"),
-        F.explode(F.array(
-            F.struct(F.col("batsman").alias("batter"), F.lit(True).alias("bat")),
-            F.struct(F.col("player_dismissed").alias("batter"), F.lit(False).alias("bat")),
-        )).alias("r"))
-    rows = rows.select("*", "r.batter", "r.bat").drop("r").where(F.col("batter").isNotNull())
-    bat = F.col("bat")
-    out = rows.groupBy("match_id", "innings", "batter").agg(
-        F.count_if(bat).alias("_balls_seen"),
-        F.sum(F.when(bat, F.col("runs_off_bat"))).alias("runs"),
-        F.count_if(bat & F.col("legal")).alias("balls"),
-        F.count_if(bat & (F.col("runs_off_bat") == 4)).alias("fours"),
-        F.count_if(bat & (F.col("runs_off_bat") == 6)).alias("sixes"),
-        F.count_if(~bat).alias("_outs"),
-        F.min_by(F.when(~bat, F.col("dismissal_kind")),
-                 F.when(~bat, F.struct("over_no", "ball_no"))).alias("dismissal_kind"))
-    return (out.where(F.col("_balls_seen") > 0)
-               .select("match_id", "innings", "batter", F.col("runs").cast("long").alias("runs"),
-                       "balls", "fours", "sixes", (F.col("_outs") > 0).alias("dismissed"),
-                       "dismissal_kind")
-               .orderBy("match_id", "innings", "batter"))
+    keys = ["match_id", "innings", "batter"]
+    batting = (d.where(F.col("batsman").isNotNull())
+                .groupBy("match_id", "innings", F.col("batsman").alias("batter"))
+                .agg(F.sum("runs_off_bat").cast("long").alias("runs"),
+                     F.count_if(legal_ball()).alias("balls"),
+                     F.count_if(F.col("runs_off_bat") == 4).alias("fours"),
+                     F.count_if(F.col("runs_off_bat") == 6).alias("sixes")))
+    outs = (d.where(F.col("player_dismissed").isNotNull())
+             .groupBy("match_id", "innings", F.col("player_dismissed").alias("batter"))
+             .agg(F.min_by("dismissal_kind", F.struct("over_no", "ball_no")).alias("dismissal_kind"),
+                  F.lit(True).alias("dismissed")))
+    same = [F.col(f"bat.{k}").eqNullSafe(F.col(f"out.{k}")) for k in keys]
+    return (batting.alias("bat").join(outs.alias("out"), same, "left")
+                   .select(*[f"bat.{k}" for k in keys], "runs", "balls", "fours", "sixes",
+                           F.coalesce("dismissed", F.lit(False)).alias("dismissed"), "dismissal_kind"))
 
 
 def overs_text(legal_balls: F.Column) -> F.Column:

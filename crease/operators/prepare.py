@@ -1,6 +1,7 @@
 """Preparing match and delivery records.
 
 * ``with_match_date`` adds the parsed ``match_date`` and the ``season`` label.
+* ``with_season_label`` does so for a report, or takes both from a prepared table.
 * ``latest_match_records`` keeps the newest version of every match.
 * ``latest_deliveries`` keeps the newest version of every delivery.
 * ``match_seasons`` maps each match_id to the season of its newest record,
@@ -27,6 +28,17 @@ def with_match_date(matches: DataFrame, date_col: str = "date") -> DataFrame:
                    .withColumn("season", season_label("match_date")))
 
 
+def with_season_label(matches: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` with ``match_date`` and ``season``.
+
+    A prepared table has both already, so a filter on one season reads that season's
+    folder only; for other tables they are read from ``date``, which ``columns`` must hold.
+    """
+    if {"match_date", "season"} <= set(matches.columns):
+        return matches.select(*columns, "match_date", "season")
+    return with_match_date(matches.select(*columns))
+
+
 def canonical_team_names(matches: DataFrame, columns=TEAM_COLUMNS) -> DataFrame:
     """Replace former franchise names by current ones in ``columns``."""
     return matches.withColumns({c: canonical_team(c) for c in columns if c in matches.columns})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crease.functions.scoring import rate
 from crease.functions.teams import canonical_team
 from crease.operators.common import with_position
-from crease.operators.prepare import latest_match_records, with_match_date
+from crease.operators.prepare import latest_match_records, with_match_date, with_season_label
 
 
 def _sides(m: DataFrame, canonical: bool) -> DataFrame:
@@ -79,7 +79,7 @@ def team_season_profile(m: DataFrame, teams: DataFrame) -> DataFrame:
     No-results count as played. Filters on team or season given by a caller
     are pushed below the explode by writing them on team1/team2 and date.
     """
-    dated = with_match_date(m.select("date", "team1", "team2", "winner", "toss_winner"))
+    dated = with_season_label(m, "date", "team1", "team2", "winner", "toss_winner")
     sides = _sides(dated, canonical=False)
     rec = sides.groupBy("team", "season").agg(
         F.count(F.lit(1)).alias("played"),
@@ -93,7 +93,7 @@ def team_season_profile(m: DataFrame, teams: DataFrame) -> DataFrame:
 
 def team_season_matches(m: DataFrame) -> DataFrame:
     """The matches each raw team name played in each season, with result flags."""
-    dated = with_match_date(m.select("match_id", "date", "team1", "team2", "winner", "toss_winner"))
+    dated = with_season_label(m, "match_id", "date", "team1", "team2", "winner", "toss_winner")
     sides = _sides(dated, canonical=False)
     opponent = F.when(F.col("team1") == F.col("team"), F.col("team2")).otherwise(F.col("team1"))
     return sides.select(
@@ -104,7 +104,7 @@ def team_season_matches(m: DataFrame) -> DataFrame:
 
 def franchise_season_history(m: DataFrame) -> DataFrame:
     """Canonical franchise record per season, joining former and current names."""
-    dated = with_match_date(m.select("date", "team1", "team2", "winner", "toss_winner"))
+    dated = with_season_label(m, "date", "team1", "team2", "winner", "toss_winner")
     canon = dated.withColumns({"winner": canonical_team("winner"),
                                "toss_winner": canonical_team("toss_winner")})
     sides = _sides(canon, canonical=True)

@@ -68,3 +68,10 @@ def read_leaderboard_files(files: DataFrame) -> DataFrame:
 def read_published_leaderboards(spark, root: str) -> DataFrame:
     """Every leaderboard CSV under ``root`` (``<stat>/<stat> - <year>.csv``) as the long table."""
     return read_leaderboard_files(read_raw_files(spark, root).select("file_path", "content"))
+
+
+def read_published_leaderboard(spark, root: str, stat: str, year: int) -> DataFrame:
+    """One leaderboard under ``root`` as the long table, reading its file alone; no rows if the year has none."""
+    file = read_raw_files(spark, f"{root.rstrip('/')}/{stat}", pattern=f"{stat} - {year}.csv", recursive=False)
+    return read_leaderboard_files(file.select(
+        F.concat(F.lit(f"{stat}/"), "file_path").alias("file_path"), "content"))

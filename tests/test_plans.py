@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from crease.operators.filters import filter_season
+from crease.operators.matches import season_report
 from crease.plans import leaderboard_reports as lr
 from crease.plans import match_reports as mr
 from crease.plans import player_reports as pr
 from crease.plans import team_reports as tr
+from crease.plans.loading import prepare_matches
 
 REPORTS = [mr.season_report, mr.wins_by_team_per_season, mr.overall_summary, mr.season_list,
            tr.team_season_profile, tr.head_to_head, tr.team_win_streaks, tr.raw_team_list,
@@ -45,3 +48,11 @@ def test_no_single_partition_window_over_players(spark, sf001):
     # The only unpartitioned window is over the per-prefix size table.
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and any("_bucket" in w for w in windows)
+
+
+def test_report_of_one_season_reads_only_its_folder(spark, sf001):
+    prepared = prepare_matches(spark, sf001)
+    one = season_report(filter_season(prepared, "IPL-2017"))
+    assert "PartitionFilters: [isnotnull(season" in plan_text(one)
+    whole = mr.season_report(spark, sf001).where("season = 'IPL-2017'")
+    assert sorted(one.collect()) == sorted(whole.collect()) != []

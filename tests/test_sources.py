@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from crease.sources import json_docs, leaderboard_files, match_files
+from crease.operators.players import player_stats
+from crease.sources import delivery_files, json_docs, leaderboard_files, match_files
 from crease.sources.csv_text import csv_fields
 from crease.sources.json_docs import ingest_match_json, ingest_team_json
 
@@ -141,3 +142,27 @@ def test_json_validity_is_apart_from_types(spark):
     assert {r.file_path for r in parsed.quarantine.collect()} == set("345678")
     teams = spark.createDataFrame([("t", '{"teams": [{"name": "N", "home": "X"}]}')], "file_path string, body string")
     assert [(r.team_name, r.home_city) for r in ingest_team_json(teams).rows.collect()] == [("N", None)]
+
+
+def test_player_figures_from_raw_delivery_files(spark, tmp_path):
+    header = "innings,match_id,over_no,ball_no,batsman,bowler,runs_off_bat,wide_runs,noball_runs,bye_runs," \
+             "legbye_runs,total_runs,player_dismissed,dismissal_kind\n"
+    (tmp_path / "balls.csv").write_text(
+        header + '1,7,0,1,"Ash, A",Bo,4,0,0,0,0,4,,\n1,7,0,2,"Ash, A",Bo,0,1,0,0,0,1,,\n'
+        '1,7,0,3,"Ash, A",Bo,0,0,0,0,0,0,"Ash, A",caught\n1,7,0,4,short\n')
+    loaded = delivery_files.read_delivery_files_from(spark, str(tmp_path))
+    assert [(r.line_no, r.fields) for r in loaded.bad_lines.collect()] == [(5, 5)]
+    got = {r.player: r for r in player_stats(loaded.deliveries).collect()}
+    assert (got["Ash, A"].total_runs, got["Ash, A"].balls_faced, got["Ash, A"].strike_rate) == (4, 2, 200.0)
+    assert (got["Bo"].total_wickets, got["Bo"].runs_conceded) == (1, 5)
+
+
+def test_one_published_leaderboard(spark, tmp_path):
+    folder = tmp_path / "Most Runs"
+    folder.mkdir()
+    for year in (2010, 2011):
+        (folder / f"Most Runs - {year}.csv").write_text(f"POS,Player\n1,P{year}\n")
+    read = lambda year: leaderboard_files.read_published_leaderboard(spark, str(tmp_path), "Most Runs", year)
+    assert [tuple(r) for r in read(2011).orderBy("column").collect()] == [
+        ("Most Runs", 2011, 1, "POS", "1"), ("Most Runs", 2011, 1, "Player", "P2011")]
+    assert read(2012).count() == 0
