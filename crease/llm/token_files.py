@@ -16,6 +16,8 @@ makes a file complete in itself.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,13 +26,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.ipc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.byte_bpe import KEPT_PIECES, SPLIT_PATTERN
 from crease.session import run_folder
 from crease.sources.tables import read_table
 
@@ -38,6 +38,8 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
 TEXTS_PER_CALL = 256
+# Text whose ids a task keeps for later documents; the memory is emptied beyond that.
+KEPT_CHARACTERS = 10_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -47,31 +49,34 @@ def file_schema(length: int, vocabulary: int) -> pa.Schema:
                       ("document_end", pa.list_(pa.bool_(), length)), ("documents", pa.list_(pa.int64()))])
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
+class PartEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct part of text once.
 
-    No merge crosses the pieces that the tokenizer's split pattern gives, so a text's ids
-    are those of its pieces in order.
+    The tokenizer never merges across a space that stands before a word, so a text's ids
+    are those of the parts between such places, in order.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split = re.compile(r"(?= \S)").split
         self.known: dict[str, bytes] = {}
+        self.kept_characters = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KEPT_PIECES:
+        if self.kept_characters > KEPT_CHARACTERS:
             self.known.clear()
+            self.kept_characters = 0
         split = [self.split(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        new = list({part for parts in split for part in parts}.difference(self.known))
+        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        self.kept_characters += sum(map(len, new))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
-def encoded(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder, end: int) -> Iterator[tuple[int, np.ndarray]]:
+def encoded(batches: Iterator[pa.RecordBatch], encoder: PartEncoder, end: int) -> Iterator[tuple[int, np.ndarray]]:
     """(document id, token ids with the end id) of every row."""
     last = np.array([end], "<u4").tobytes()
     for batch in batches:
@@ -149,8 +154,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_colu
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_tokens": [n_tokens]})
 
     with open(tokenizer_path, encoding="utf-8") as file:
-        # A worker keeps a broadcast value from task to task, and with it the pieces encoded so far.
-        shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(file.read()))
+        # A worker keeps a broadcast value from task to task, and with it the parts encoded so far.
+        shared = docs.sparkSession.sparkContext.broadcast(PartEncoder(file.read()))
     ordered = (docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
                    .repartitionByRange("id").sortWithinPartitions("id"))
     ordered.mapInArrow(write, "part bigint, path string, n_tokens bigint").write.parquet(f"{folder}/files")

@@ -16,7 +16,7 @@ from crease.llm.decontamination import leaked_items
 from crease.llm.page_text import extracted_pages
 from crease.llm.quality_rules import accepted
 from crease.llm.sharding import mixed_shards
-from crease.llm.token_files import TOKENIZER_FILE, stored_documents, write_token_files
+from crease.llm.token_files import TOKENIZER_FILE, PartEncoder, stored_documents, write_token_files
 from crease.llm.toxicity import fit_cumulative_link, fit_toxicity, without_toxic
 
 TEXTS = [None, "", "  \n", "a", "Hello, world! It's 42.", "aaaa aaaa " * 40, "Été à l'école — 東京 🙂", "x" * 20_000]
@@ -38,6 +38,16 @@ def test_merge_replay_equals_the_tiktoken_library(tokenizer_dir):
         assert codec.decode(ids) == text.encode()
 
 
+def test_texts_in_parts_encode_like_whole_texts(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as file:
+        model = file.read()
+    library, rng = Tokenizer.from_str(model), random.Random(4)
+    library.encode_special_tokens = True
+    texts = ["".join(rng.choice("ab  \n\t'sé1.\x1c\xa0\0\u3000") for _ in range(30)) for _ in range(3000)] + ["a<|endoftext|> b"]
+    for text, ids in zip(texts, PartEncoder(model).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, tokenizer_dir, tmp_path):
     path = os.path.join(tokenizer_dir, TOKENIZER_FILE)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(3)
