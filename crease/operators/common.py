@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.session import run_folder
+
 
 def latest_by(df: DataFrame, keys: list[str], version: str | Column) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version``.
@@ -34,33 +36,27 @@ def count_by(df: DataFrame, keys: list[Column | str], count_name: str,
     return out
 
 
-def with_position(df: DataFrame, value: str, descending: bool = False,
-                  name: str = "position", prefix_chars: int = 3) -> DataFrame:
+def with_position(df: DataFrame, value: str, descending: bool = False, name: str = "position") -> DataFrame:
     """Number the distinct values of ``value`` from 1 in binary string order.
 
     A single global ``row_number`` window would move every row into one task.
-    Instead rows are grouped by the first ``prefix_chars`` characters of the
-    value: prefixes sort in the same order as the full strings, so a value's
-    position is the number of values in earlier prefix groups (a small table,
-    one row per prefix, broadcast back) plus its rank inside its own group.
+    Instead the rows are sorted by ranges and written once with their place
+    within their range; a value's position adds the sizes of the ranges before.
     ``value`` must hold distinct, non-null strings.
     """
-    bucket = F.substring(F.col(value), 1, prefix_chars)
-    tagged = df.withColumn("_bucket", bucket)
+    folder = run_folder(df.sparkSession, "positions")
     order = F.col(value).desc() if descending else F.col(value).asc()
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order)))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per distinct prefix: bounded by the alphabet to the power prefix_chars.
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy(bucket_order)
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_n")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-                 .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-                 .drop("_bucket", "_local", "_offset"))
+    # The id holds the number of the range above bit 33 and the place within it below.
+    df.orderBy(order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(folder)
+    placed = df.sparkSession.read.parquet(folder).withColumn("_range", F.shiftright("_at", 33))
+    # One row per range, of which there are at most as many as shuffle partitions.
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(
+            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    place = F.col("_at") - F.shiftleft("_range", 33)
+    return (placed.join(F.broadcast(offsets), "_range")
+                  .withColumn(name, (F.col("_offset") + place + 1).cast("int"))
+                  .drop("_at", "_range", "_offset"))
 
 
 def most_frequent(df: DataFrame, keys: list[str], value: str, name: str | None = None,

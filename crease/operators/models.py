@@ -81,7 +81,7 @@ def win_probability_model(d: DataFrame, m: DataFrame, features: DataFrame | None
     check_converged(model.stages[-1])
     scored = model.transform(feats.where(_held_out()))
     return scored.select("match_id", "bat_first_won",
-                         vector_to_array("probability")[1].alias("p_bat_first_win")).orderBy("match_id")
+                         vector_to_array("probability")[1].alias("p_bat_first_win"))
 
 
 def ten_over_features(d: DataFrame, overs: int = 10) -> DataFrame:
@@ -109,7 +109,7 @@ def innings_score_projection(d: DataFrame, features: DataFrame | None = None) ->
     check_converged(model.stages[-1])
     scored = model.transform(feats.where(_held_out()))
     return scored.select("match_id", "innings", "runs_at_10", "final_total",
-                         F.col("prediction").alias("projected_total")).orderBy("match_id", "innings")
+                         F.col("prediction").alias("projected_total"))
 
 
 def player_match_features(d: DataFrame, m: DataFrame) -> DataFrame:
@@ -158,5 +158,4 @@ def player_of_match_model(d: DataFrame, m: DataFrame, features: DataFrame | None
         "score", vector_to_array("probability")[1])
     w = Window.partitionBy("match_id").orderBy(F.desc("score"), F.asc("player"))
     return (scored.withColumn("predicted_rank", F.row_number().over(w).cast("int"))
-                  .select("match_id", "player", "score", "predicted_rank", "awarded")
-                  .orderBy("match_id", "predicted_rank"))
+                  .select("match_id", "player", "score", "predicted_rank", "awarded"))

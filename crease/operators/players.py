@@ -65,21 +65,20 @@ def batting_stats(d: DataFrame) -> DataFrame:
     """Batting record of every batter (exact names)."""
     per_match = _batting_parts(d, ["match_id"])
     out = _finish_batting(per_match, [], F.count(F.lit(1)))
-    return out.select("player", *BATTING_COLUMNS).orderBy("player")
+    return out.select("player", *BATTING_COLUMNS)
 
 
 def bowling_stats(d: DataFrame) -> DataFrame:
     """Bowling record of every bowler (exact names)."""
     out = _finish_bowling(_bowling_parts(d, []), [])
-    return out.select("player", *BOWLING_COLUMNS).orderBy("player")
+    return out.select("player", *BOWLING_COLUMNS)
 
 
 def bowler_dismissals_without_kind(d: DataFrame) -> DataFrame:
     """Wickets per bowler for feeds without a dismissal kind: every recorded dismissal."""
     return (d.where(F.col("bowler").isNotNull())
              .groupBy(F.col("bowler").alias("player"))
-             .agg(F.count("player_dismissed").alias("total_wickets"))
-             .orderBy("player"))
+             .agg(F.count("player_dismissed").alias("total_wickets")))
 
 
 def _combine(bat: DataFrame, bowl: DataFrame, keys: list[str]) -> DataFrame:
@@ -97,7 +96,7 @@ def player_stats(d: DataFrame) -> DataFrame:
     bowl = _finish_bowling(_bowling_parts(d, []), [])
     cols = ["player", *BATTING_COLUMNS, *BOWLING_COLUMNS]
     return _combine(bat.select("player", *BATTING_COLUMNS), bowl.select("player", *BOWLING_COLUMNS),
-                    []).select(*cols).orderBy("player")
+                    []).select(*cols)
 
 
 def player_season_stats(d: DataFrame, m: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def player_season_stats(d: DataFrame, m: DataFrame) -> DataFrame:
     bowl = _finish_bowling(bowl, ["season"]).select("season", "player", *BOWLING_COLUMNS)
     cols = ["season", "player", "total_runs", "balls_faced", "strike_rate", "fours", "sixes",
             "total_wickets", "runs_conceded", "economy_rate"]
-    return _combine(bat, bowl, ["season"]).select(*cols).orderBy("season", "player")
+    return _combine(bat, bowl, ["season"]).select(*cols)
 
 
 def _players(d: DataFrame) -> DataFrame:
@@ -120,14 +119,14 @@ def _players(d: DataFrame) -> DataFrame:
 
 def player_list(d: DataFrame) -> DataFrame:
     """Distinct batsman and bowler names, numbered in binary string order."""
-    return with_position(_players(d), "player").select("position", "player").orderBy("position")
+    return with_position(_players(d), "player").select("position", "player")
 
 
 def search_players(d: DataFrame, text: str = "var") -> DataFrame:
     """Players whose lower-cased name contains the lower-cased text."""
     needle = F.lower(F.lit(text))
     return (_players(d).where(F.lower("player").contains(needle))
-                       .select("player").orderBy("player"))
+                       .select("player"))
 
 
 def innings_scorecards(d: DataFrame) -> DataFrame:
@@ -174,7 +173,7 @@ def innings_totals(d: DataFrame) -> DataFrame:
                      F.col("wickets").cast("long").alias("wickets"),
                      F.col("legal_balls").cast("long").alias("legal_balls"),
                      F.col("extras").cast("long").alias("extras"))
-    return out.withColumn("overs", overs_text(F.col("legal_balls"))).orderBy("match_id", "innings")
+    return out.withColumn("overs", overs_text(F.col("legal_balls")))
 
 
 
@@ -203,8 +202,7 @@ def bowler_phase_economy(d: DataFrame, m: DataFrame, phases=PHASES) -> DataFrame
                        .groupBy("season", "player", "phase")
                        .agg(F.sum("legal_balls").alias("legal_balls"),
                             F.sum("runs_conceded").cast("long").alias("runs_conceded")))
-    return (season.withColumn("economy", rate(F.col("runs_conceded"), F.col("legal_balls") / F.lit(6.0)))
-                  .orderBy("season", "player", "phase"))
+    return season.withColumn("economy", rate(F.col("runs_conceded"), F.col("legal_balls") / F.lit(6.0)))
 
 
 def partnerships(d: DataFrame) -> DataFrame:

@@ -54,5 +54,4 @@ def match_result_check(d: DataFrame, m: DataFrame) -> DataFrame:
     return (cur.join(judged, "match_id")
                .where(F.col("top.team").isNull() | (F.col("top.team") != F.col("winner")))
                .select("match_id", "winner", F.col("top.team").alias("top_team"),
-                       "top_runs", "other_runs")
-               .orderBy("match_id"))
+                       "top_runs", "other_runs"))
