@@ -45,9 +45,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 def test_no_single_partition_window_over_players(spark, sf001):
     plan = plan_text(pr.player_list(spark, sf001))
-    # The only unpartitioned window is over the per-prefix size table.
+    # The only unpartitioned window is over the table of range sizes.
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and any("_bucket" in w for w in windows)
+    assert windows and all("windowspecdefinition(_range" in w for w in windows)
 
 
 def test_report_of_one_season_reads_only_its_folder(spark, sf001):
