@@ -1,12 +1,13 @@
-"""Benchmark questions that leaked into documents, also with changed values.
+"""Benchmark questions that leaked into documents, also in part or with changed values.
 
 Benchmarks leak in re-parameterised form: the same question with other numbers,
 names or units. Both sides are reduced to templates: numbers, units of measure behind
 them and capitalised words inside a sentence become placeholders of their type; other
-words are lower-cased without punctuation. Windows of template
-words are hashed and joined. Where a document covers enough of a question's
-windows, the words behind the placeholders are lined up: a changed value must be
-changed in the same way throughout, or the match is a coincidence of form.
+words are lower-cased without punctuation. A capitalised word that starts a sentence may
+be a name or an ordinary word, so it is tried as both. Windows of template words are
+hashed and joined. Where one is shared, the two texts are lined up and compared word by
+word: enough of the item must be there, and a changed value must be changed in the same
+way throughout, or the match is a coincidence of form.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ from crease.llm.near_duplicates import saved
 from crease.session import run_folder
 from crease.sources.tables import read_table
 
-WINDOW_WORDS = 8
+WINDOW_WORDS = 7
 MIN_COVERAGE = 0.6
+# So many words in a row count as a leak however long the item is.
+RUN_WORDS = 13
+# Fewer ordinary words than these, with other values between them, fit by chance.
+LEAST_ORDINARY = 3
 # Abbreviated and written units of length, mass, volume, time, speed, money and share.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles", "meter", "meters", "metre", "metres",
          "g", "kg", "gram", "grams", "pound", "pounds", "ounce", "ounces", "ton", "tons", "ml", "l", "liter", "liters",
@@ -28,6 +33,8 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles
 SPACE = r"[\x20\x09-\x0D]+"
 # Private-use characters, which survive the removal of punctuation, stand for the placeholders.
 NUMBER, UNIT, NAME = "\uE000", "\uE001", "\uE002"
+# Stands before a capitalised word that may be a name or only start a sentence.
+START = "\uE003"
 
 
 def plain_words(text: Column) -> Column:
@@ -37,63 +44,129 @@ def plain_words(text: Column) -> Column:
 
 
 def with_placeholders(text: Column) -> Column:
-    """A text with typed placeholders, and as many words as before."""
+    """A text with typed placeholders and marked sentence starts, and as many words as before."""
     numbers = F.regexp_replace(text, r"\p{N}+(?:[.,:]\p{N}+)*", NUMBER)
     units = F.regexp_replace(numbers, rf"({NUMBER}{SPACE[:-1]}?)(?:{'|'.join(UNITS)})\b", f"$1{UNIT}")
     return F.regexp_replace(units, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", NAME)
 
 
-def template_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``texts`` (..., text) with ``keys``, the hash of every window of ``size`` template words.
+def as_word(form: Column) -> Column:
+    """A template word, taken as an ordinary word where it starts a sentence."""
+    return F.translate(form, START, "")
 
-    A shorter text has one window of all its words, a text without words has none.
+
+def as_name(form: Column) -> Column:
+    """A template word, taken as a name where it starts a sentence."""
+    return F.when(form.startswith(START), NAME).otherwise(form)
+
+
+def template_windows(texts: DataFrame, size: int, shorter: list[int]) -> DataFrame:
+    """``texts`` (..., text) with ``keys``: for every word, the hashes of the windows that start there.
+
+    Windows have ``size`` template words; a shorter text has one window of all its words, a
+    text without words has none. Windows of the sizes ``shorter`` are added with their own
+    words, and as templates where these hold enough ordinary words.
     """
-    hashed = texts.withColumn("hashes", F.transform(plain_words(with_placeholders(F.coalesce("text", F.lit("")))),
-                                                    lambda word: F.xxhash64(word)))
-    last = F.greatest(F.size("hashes") - size, F.lit(0))
-    keys = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(size)]))
-    return hashed.withColumn("keys", F.when(F.size("hashes") > 0, keys)).drop("hashes")
+    text = F.coalesce("text", F.lit(""))
+    hashed = lambda words, form: F.transform(words, lambda word: F.xxhash64(form(word)))
+    forms = texts.withColumn("forms", plain_words(with_placeholders(text)))
+    rows = forms.withColumns({"as_words": hashed("forms", as_word), "as_names": hashed("forms", as_name)}
+                             | ({"as_said": hashed(plain_words(text), lambda word: word)} if shorter else {}))
+    window = lambda words, i, n: F.xxhash64(*[F.get(words, i + k) for k in range(n)])
+    if not shorter:
+        last = F.greatest(F.size("forms") - size, F.lit(0))
+        keys = F.transform(F.sequence(F.lit(0), last), lambda i: F.array_distinct(
+            F.array(window("as_words", i, size), window("as_names", i, size))))
+    else:
+        def starting(i: Column) -> Column:
+            found = [F.when((i == 0) | (i + size <= F.size("forms")), window(words, i, size)) for words in ("as_words", "as_names")]
+            for n in shorter:
+                fits = i + n <= F.size("forms")
+                for words, last in (("as_words", NAME), ("as_names", START)):
+                    ordinary = sum((~F.get("forms", i + k).rlike(f"[{NUMBER}-{last}]")).cast("int") for k in range(n))
+                    found.append(F.when(fits & (ordinary >= LEAST_ORDINARY), window(words, i, n)))
+                found.append(F.when(fits, window("as_said", i, n)))
+            return F.array_distinct(F.array(*found))
+
+        keys = F.transform(F.sequence(F.lit(0), F.size("forms") - 1), starting)
+    return rows.withColumn("keys", F.when(F.size("forms") > 0, keys)).drop("forms", "as_words", "as_names", "as_said")
+
+
+def compared(aligned: DataFrame) -> DataFrame:
+    """Consistent alignments of an item with a document, with what they have in common.
+
+    ``there`` lists the item's words found between the shared windows, ``n_there`` counts
+    those found anywhere in line, and ``run`` tells whether enough of them stand in a row.
+    """
+    def pair(form: Column, i: Column) -> Column:
+        other = F.get("doc_forms", i + F.col("shift"))
+        word, name = as_word(form) == as_word(other), as_name(form) == as_name(other)
+        return F.struct(i.alias("i"), F.get("item_words", i).alias("asked"), F.get("doc_words", i + F.col("shift")).alias("said"),
+                        F.coalesce(word | name, F.lit(False)).alias("agrees"),
+                        form.rlike(f"[{NUMBER}-{NAME}]").alias("value"), form.startswith(START).alias("start"))
+
+    inside = lambda p: p["agrees"] & (p["i"] >= F.col("first")) & (p["i"] < F.col("end"))
+    said = lambda pairs: F.array_distinct(F.transform(pairs, lambda p: F.struct(p["asked"], p["said"])))
+    rows = aligned.withColumn("pairs", F.transform("item_forms", pair)).drop("item_forms", "item_words", "doc_forms", "doc_words")
+    rows = rows.withColumns({"values": said(F.filter("pairs", lambda p: inside(p) & p["value"])),
+                             "starts": said(F.filter("pairs", lambda p: inside(p) & p["start"]))})
+    # A word that only starts sentences may be an ordinary one, which is free to differ.
+    names = F.filter("starts", lambda p: F.exists("values", lambda v: v["asked"] == p["asked"]))
+    rows = rows.withColumn("checked", F.array_distinct(F.concat("values", names)))
+    # Consistent: no value of the item stands for two values of the document.
+    consistent = F.size(F.array_distinct(F.transform("checked", lambda p: p["asked"]))) == F.size("checked")
+    agreeing = F.filter("pairs", lambda p: p["agrees"])
+    in_row = F.array_join(F.transform("pairs", lambda p: F.when(p["agrees"], "1").otherwise("0")), "")
+    mostly_same = 2 * F.size(F.filter(agreeing, lambda p: p["asked"] == p["said"])) >= F.size(agreeing)
+    return rows.where(consistent).select(
+        "id", "item", F.size("pairs").alias("n_words"), F.size(agreeing).alias("n_there"),
+        F.transform(F.filter("pairs", inside), lambda p: p["i"]).alias("there"),
+        (in_row.contains("1" * RUN_WORDS) & mostly_same).alias("run"),
+        F.size(F.filter(F.array_distinct(F.concat("values", "starts")), lambda p: p["asked"] != p["said"])).alias("changed"))
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  item_column: str = "item_id", window: int = WINDOW_WORDS, coverage: float = MIN_COVERAGE) -> DataFrame:
-    """(id, item, coverage, changed) for every document that holds a benchmark item.
+    """(id, item, coverage, changed) for every document that holds a benchmark item or a long run of its words.
 
-    ``coverage`` is the share of the item's template windows found in the document and
-    ``changed`` the number of values that differ. Items of fewer than ``window`` words are
-    found where a document consists of them. Null and empty texts match nothing, and
-    repeated rows of either side add none.
+    ``coverage`` is the share of the item's words found in the document and ``changed`` the
+    number of values that differ. A document and an item are compared if they share ``window``
+    template words in a row, or all words of a shorter item. Null and empty texts match
+    nothing, and repeated rows of either side add none.
     """
     folder = run_folder(docs.sparkSession, "leaked_items")
-    asked = template_windows(items.select(F.col(item_column).alias("item"), F.col("text").cast("string").alias("text")).distinct(), window)
-    asked = saved(asked, f"{folder}/items").where("keys is not null")
-    windows = saved(asked.select("item", F.size("keys").alias("in_item"), F.posexplode("keys").alias("item_at", "key")),
-                    f"{folder}/windows")
+    asked = items.select(F.col(item_column).alias("item"), F.col("text").cast("string").alias("text")).distinct()
+    forms = lambda text: plain_words(with_placeholders(text))
+    asked = saved(asked.withColumns({"item_forms": forms(F.col("text")), "item_words": plain_words(F.col("text"))}),
+                  f"{folder}/items").where(F.size("item_forms") > 0)
+    length = F.size("item_forms")
+    shorter: list[int] = []
+    # An item shorter than the window has one window, of all its words, as a template and as it is.
+    windows = template_windows(asked.select("item", "text"), window, []).select("item", F.posexplode("keys").alias("item_at", "keys"))
+    windows = windows.select("item", "item_at", F.explode("keys").alias("key"))
+    if shorter:
+        hashes = F.transform("item_words", lambda word: F.xxhash64(word))
+        own = F.xxhash64(*[F.get(hashes, F.lit(k)) for k in range(window)])
+        windows = windows.union(asked.where(length < window).select("item", F.lit(0), own))
+    windows = saved(windows.distinct(), f"{folder}/windows")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     # The outer form keeps Spark from filtering on the size of ``keys``, which would compute them twice over.
-    found = (template_windows(texts, window).select("id", F.posexplode_outer("keys").alias("at", "key"))
+    found = (template_windows(texts, window, shorter).select("id", F.posexplode_outer("keys").alias("at", "keys"))
+                  .select("id", "at", F.explode_outer("keys").alias("key"))
                   .join(windows, "key")
-                  .groupBy("id", "item", "in_item", (F.col("at") - F.col("item_at")).alias("shift"))
-                  .agg(F.count_distinct("item_at").alias("windows"), F.min("item_at").alias("first"),
-                       (F.max("item_at") + window).alias("end")))
+                  .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+                  .agg(F.min("item_at").alias("first"), (F.max("item_at") + window).alias("end")))
     found = saved(found, f"{folder}/found")
-    enough = found.groupBy("id", "item").agg(F.sum("windows").alias("windows"), F.max("in_item").alias("in_item")).where(
-        F.col("windows") >= coverage * F.col("in_item")).select("id", "item")
-    aligned = (found.join(enough, ["id", "item"])
-                    .join(asked.select("item", F.col("text").alias("item_text")), "item").join(texts, "id")
-                    .withColumns({"item_words": plain_words(F.col("item_text")), "doc_words": plain_words(F.col("text"))}))
-    length = F.col("end") - F.col("first")
-    pairs = F.array_distinct(F.zip_with(
-        F.slice("item_words", F.col("first") + 1, length), F.slice("doc_words", F.col("first") + F.col("shift") + 1, length),
-        lambda asked_word, word: F.struct(asked_word.alias("asked"), word.alias("said"))))
-    slots = aligned.select("id", "item", "in_item", "windows", "shift", pairs.alias("pairs"))
-    # Consistent: no value of the item stands for two values of the document.
-    consistent = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))) == F.size("pairs")
-    return (slots.where(consistent).groupBy("id", "item", "shift")
-                 .agg(F.max("windows").alias("windows"), F.max("in_item").alias("in_item"),
-                      F.max(F.size(F.filter("pairs", lambda p: p["asked"] != p["said"]))).alias("changed"))
-                 .groupBy("id", "item").agg(F.least(F.lit(1.0), F.sum("windows") / F.max("in_item")).alias("coverage"),
-                                            F.min("changed").cast("bigint").alias("changed"))
+    # Only the words in line with the item are kept; written out, they are split once and not for every word compared.
+    beside = lambda words: F.slice(words, F.greatest("shift", F.lit(0)) + 1, length + F.least("shift", F.lit(0)))
+    aligned = found.join(asked.drop("text"), "item").join(texts, "id").select(
+        "id", "item", "first", "end", F.least("shift", F.lit(0)).alias("shift"), "item_forms", "item_words",
+        beside(forms(F.col("text"))).alias("doc_forms"), beside(plain_words(F.col("text"))).alias("doc_words"))
+    aligned = saved(aligned, f"{folder}/aligned")
+    there = F.greatest(F.max("n_there"), F.size(F.array_distinct(F.flatten(F.collect_list("there")))))
+    return (compared(aligned).groupBy("id", "item")
+                 .agg((there / F.max("n_words")).alias("coverage"), F.min("changed").cast("bigint").alias("changed"),
+                      F.max("run").alias("run"))
                  .where(F.col("coverage") >= coverage)
                  .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage", "changed"))
 

@@ -83,6 +83,17 @@ def test_leaks_with_changed_values(spark):
     assert set(found) == {(1, 9), (2, 9)} and found[1, 9] == 0 and found[2, 9] == 2
 
 
+def leaks(spark, item, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in leaked_items(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()}
+
+
+def test_leaks_survive_an_edit_of_a_recurring_word(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(59)]
+    words[5] = words[30] = words[50] = "the"
+    assert leaks(spark, " ".join(words), [" ".join(words[:30] + ["a"] + words[31:])]) == {0}
+
+
 def test_chat_examples_read_back(spark):
     odd = r"</s>[INST] a\</s> <\\s> <<SYS>> [/INST]\ "
     rows = [(1, 0, "user", odd), (1, 1, "assistant", odd), (1, 2, "assistant", None), (2, 0, None, "x")]
