@@ -140,7 +140,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     asked = saved(asked.withColumns({"item_forms": forms(F.col("text")), "item_words": plain_words(F.col("text"))}),
                   f"{folder}/items").where(F.size("item_forms") > 0)
     length = F.size("item_forms")
-    shorter: list[int] = []
+    shorter = sorted(row.n for row in asked.where(length < window).select(length.alias("n")).distinct().collect())
     # An item shorter than the window has one window, of all its words, as a template and as it is.
     windows = template_windows(asked.select("item", "text"), window, []).select("item", F.posexplode("keys").alias("item_at", "keys"))
     windows = windows.select("item", "item_at", F.explode("keys").alias("key"))
@@ -167,7 +167,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     return (compared(aligned).groupBy("id", "item")
                  .agg((there / F.max("n_words")).alias("coverage"), F.min("changed").cast("bigint").alias("changed"),
                       F.max("run").alias("run"))
-                 .where(F.col("coverage") >= coverage)
+                 .where((F.col("coverage") >= coverage) | F.col("run"))
                  .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "coverage", "changed"))
 
 

@@ -94,6 +94,15 @@ def test_leaks_survive_an_edit_of_a_recurring_word(spark):
     assert leaks(spark, " ".join(words), [" ".join(words[:30] + ["a"] + words[31:])]) == {0}
 
 
+def test_leaks_in_part_and_of_short_items(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(59)]
+    around = "some other text stands here"
+    assert leaks(spark, " ".join(words), [f"{around} {' '.join(words[10:40])} {around}", f"{around} {' '.join(words[:9])} {around}"]) == {0}
+    assert leaks(spark, " ".join(words[:15]), [" ".join([around, *words[:7], "edited", *words[8:15], around])]) == {0}
+    assert leaks(spark, "What is 12 times 7?", [f"{around}. What is 12 times 7? {around}", f"{around}. What is 15 times 3? {around}", around]) == {0, 1}
+    assert leaks(spark, "Paris", [f"{around} in Paris {around}", f"{around} in London {around}"]) == {0}
+
+
 def test_chat_examples_read_back(spark):
     odd = r"</s>[INST] a\</s> <\\s> <<SYS>> [/INST]\ "
     rows = [(1, 0, "user", odd), (1, 1, "assistant", odd), (1, 2, "assistant", None), (2, 0, None, "x")]
