@@ -47,7 +47,8 @@ def with_placeholders(text: Column) -> Column:
     """A text with typed placeholders and marked sentence starts, and as many words as before."""
     numbers = F.regexp_replace(text, r"\p{N}+(?:[.,:]\p{N}+)*", NUMBER)
     units = F.regexp_replace(numbers, rf"({NUMBER}{SPACE[:-1]}?)(?:{'|'.join(UNITS)})\b", f"$1{UNIT}")
-    return F.regexp_replace(units, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", NAME)
+    names = F.regexp_replace(units, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", NAME)
+    return F.regexp_replace(names, r"(?<!\p{L})(?=\p{Lu}\p{Ll})", START)
 
 
 def as_word(form: Column) -> Column:

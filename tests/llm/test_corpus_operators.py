@@ -103,6 +103,11 @@ def test_leaks_in_part_and_of_short_items(spark):
     assert leaks(spark, "Paris", [f"{around} in Paris {around}", f"{around} in London {around}"]) == {0}
 
 
+def test_leaks_with_another_name_at_sentence_starts(spark):
+    item = "Tom has 5 apples. Tom buys 7 more apples. Tom gives 3 apples to Ann. How many apples are left?"
+    assert leaks(spark, item, [item.replace("Tom", "Eva"), item.lower(), "Tom has no apples. " * 9]) == {0, 1}
+
+
 def test_chat_examples_read_back(spark):
     odd = r"</s>[INST] a\</s> <\\s> <<SYS>> [/INST]\ "
     rows = [(1, 0, "user", odd), (1, 1, "assistant", odd), (1, 2, "assistant", None), (2, 0, None, "x")]
