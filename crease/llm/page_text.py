@@ -32,30 +32,56 @@ BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcru
           "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
           "notice", "pagination", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social",
           "sponsor", "sponsored", "subscribe", "toolbar", "complementary", "contentinfo"}
+# Words that only place or shape such a part: "sidebar-left" is one, "no-sidebar" and "comments-open" are not.
+SHAPE = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "global", "inner", "item", "items", "left",
+         "link", "links", "list", "main", "page", "primary", "right", "secondary", "section", "site", "slot", "top", "unit",
+         "widget", "wrap", "wrapper"}
 MOST = 0.8
 
 
+def marks(names: str, words: set[str]) -> bool:
+    """Whether one of the class names, ids or roles says that its element is one of ``words``."""
+    for name in names.split():
+        parts = {part for part in re.split(r"[^a-z]+", name) if part}
+        if parts & words and parts <= words | BESIDE | SHAPE:
+            return True
+    return False
+
+
 class Blocks(HTMLParser):
     """Text blocks of a page outside the parts beside the text, each with its containers.
 
     ``blocks`` holds (containers, text); a container is (path, number), numbered in page order.
+    A part whose name sets it beside the text stays if it holds most of the page's text.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[tuple, str]] = []
-        self.open: list[tuple[str, bool, tuple]] = []  # tag, skipped, containers
+        self.open: list[tuple[str, bool, tuple, tuple]] = []  # tag, skipped, containers, parts named as beside the text
+        self.beside: list[tuple] = []  # for every block
         self.parts: list[str] = []
         self.count = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.leave_out_beside()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
             self.blocks.append((self.open[-1][2] if self.open else (), text))
+            self.beside.append(self.open[-1][3] if self.open else ())
+
+    def leave_out_beside(self) -> None:
+        inside: dict[int, int] = {}
+        for (_, text), parts in zip(self.blocks, self.beside):
+            for part in parts:
+                inside[part] = inside.get(part, 0) + len(text)
+        total = sum(len(text) for _, text in self.blocks)
+        self.blocks = [block for block, parts in zip(self.blocks, self.beside)
+                       if all(inside[part] >= MOST * total for part in parts)]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE:
@@ -68,27 +94,34 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         attributes = dict(attrs)
-        skipped, containers = (self.open[-1][1], self.open[-1][2]) if self.open else (False, ())
+        skipped, containers, beside = self.open[-1][1:] if self.open else (False, (), ())
         named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-        marks = set(re.split(r"[^a-z]+", named))
         in_text = any(path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main") for path, _ in containers)
-        skipped = (skipped or tag in NEVER_TEXT or bool(marks & BESIDE and tag not in ("body", "html"))
-                   or (not in_text and (tag == "header" or "header" in marks and tag not in ("body", "html", "article", "main")))
+        skipped = (skipped or tag in NEVER_TEXT or (not in_text and tag == "header")
                    or "hidden" in attributes or attributes.get("aria-hidden") == "true"
                    or "display:none" in (attributes.get("style") or "").replace(" ", "").lower())
+        aside = named and tag not in ("body", "html") and not skipped and (
+            marks(named, BESIDE) or (not in_text and tag not in ("article", "main") and marks(named, {"header"})))
+        if aside:
+            if tag in INLINE:
+                self.end_block()
+            self.count += 1
+            beside = (*beside, self.count)
         if tag in CONTAINERS and not skipped:
             self.count += 1
             classes = ".".join(sorted(re.sub(r"\d+", "", name) for name in (attributes.get("class") or "").lower().split()))
             above = containers[-1][0] if containers else ""
             containers = (*containers, (f"{above}/{tag}{'.' + classes if classes else ''}", self.count))
-        if tag in CONTAINERS or skipped or tag in INLINE:
-            self.open.append((tag, skipped, containers))
+        if tag in CONTAINERS or skipped or aside or tag in INLINE:
+            self.open.append((tag, skipped, containers, beside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                if self.open[-1][3] != (self.open[i - 1][3] if i else ()):
+                    self.end_block()
                 del self.open[i:]
                 return
             if tag in INLINE and self.open[i][0] not in INLINE:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from crease.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, Codec, read_ranks
 from crease.llm.chat_examples import read_examples, reply_examples
 from crease.llm.decontamination import leaked_items
-from crease.llm.page_text import extracted_pages
+from crease.llm.page_text import Blocks, extracted_pages
 from crease.llm.quality_rules import accepted
 from crease.llm.sharding import mixed_shards
 from crease.llm.token_files import TOKENIZER_FILE, PartEncoder, stored_documents, write_token_files
@@ -127,6 +127,13 @@ def test_page_text_leaves_out_what_stands_beside(spark):
     assert got == {1: "T & U\n\nOne two three\n\nFour five six seven eight nine ten", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("opening", ["<article class='post comments-open'>", "<div class='content no-sidebar'>",
+                                     "<main class='has-banner'>", "<div class='banner'>"])
+def test_page_text_stays_whatever_its_class_says(opening):
+    page = f"<body><div class='sidebar-left'>Beside</div>{opening}<p>{'One two three. ' * 9}</p></body>"
+    assert [text for _, text in Blocks(page).blocks] == [("One two three. " * 9).strip()]
+
+
 def test_quality_rules_keep_columns_and_reject_junk(spark):
     good = " ".join(f"word{i}" for i in range(50))
     rows = [(i, good + str(i), "en", None, 1) for i in range(20)] + [(50, "again and " * 40, "en", None, 1), (51, None, None, "s", 1),
