@@ -1,10 +1,11 @@
 """Main text of web pages, by what the pages of a host agree on.
 
 The pages of a host come from few templates, so the main text stands in the same
-container on most of them. Each page names the innermost container that holds most
-of its text, as a path of tags and classes with numbers removed. The paths are
-counted per host, and every page is read again with its host's winning path. A
-page that lacks this container, or keeps little text in it, uses its own.
+container on most of them. Each page names the outermost article or main element that
+holds its headings and most of its text, as a path of tags and classes with numbers
+removed, or else the whole page without menus and the like. The paths are counted per
+host, and every page is read again with its host's winning path. A page whose headings
+or text stand outside this container uses its own.
 """
 
 from __future__ import annotations
@@ -60,6 +61,8 @@ class Blocks(HTMLParser):
         self.blocks: list[tuple[tuple, str]] = []
         self.open: list[tuple[str, bool, tuple, tuple]] = []  # tag, skipped, containers, parts named as beside the text
         self.beside: list[tuple] = []  # for every block
+        self.in_heading = False
+        self.headings: set[str] = set()
         self.parts: list[str] = []
         self.count = 0
         self.feed(html)
@@ -73,6 +76,8 @@ class Blocks(HTMLParser):
         if text:
             self.blocks.append((self.open[-1][2] if self.open else (), text))
             self.beside.append(self.open[-1][3] if self.open else ())
+            if self.in_heading:
+                self.headings.add(text)
 
     def leave_out_beside(self) -> None:
         inside: dict[int, int] = {}
@@ -91,6 +96,7 @@ class Blocks(HTMLParser):
                 return
         else:
             self.end_block()
+            self.in_heading = tag == "h1"
         if tag in VOID:
             return
         attributes = dict(attrs)
@@ -118,6 +124,7 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+            self.in_heading = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 if self.open[-1][3] != (self.open[i - 1][3] if i else ()):
@@ -132,15 +139,19 @@ class Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def main_container(blocks: list[tuple[tuple, str]]) -> tuple[str, int]:
-    """Path of the innermost container with most of the text, and the characters in it."""
-    inside: dict[tuple[str, int], int] = {}
-    for containers, text in blocks:
-        for container in containers:
-            inside[container] = inside.get(container, 0) + len(text)
-    total = sum(len(text) for _, text in blocks)
-    holding = [(path.count("/"), number, path, chars) for (path, number), chars in inside.items() if chars >= MOST * total]
-    return max(holding)[2:] if holding else ("", total)
+def holds_text(page: Blocks, path: str) -> bool:
+    """Whether containers of a path hold the headings and most of the text of a page."""
+    texts = text_in(page.blocks, path)
+    everything = [text for _, text in page.blocks]
+    return (sum(map(len, texts)) >= MOST * sum(map(len, everything))
+            and page.headings.intersection(everything) <= set(texts))
+
+
+def main_container(page: Blocks) -> str:
+    """Path of the outermost article or main element with the text of a page, empty for the whole page."""
+    paths = {path for containers, _ in page.blocks for path, _ in containers
+             if path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main")}
+    return next((path for path in sorted(paths, key=lambda path: (path.count("/"), path)) if holds_text(page, path)), "")
 
 
 def text_in(blocks: list[tuple[tuple, str]], path: str) -> list[str]:
@@ -156,19 +167,18 @@ def extracted_pages(pages: DataFrame, url_column: str = "url", html_column: str
     """
     @F.arrow_udf("struct<path: string, chars: bigint>")
     def vote(htmls: pa.Array) -> pa.Array:
-        found = [main_container(Blocks(html or "").blocks) for html in htmls.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([path for path, _ in found], pa.string()),
-                                           pa.array([chars for _, chars in found], pa.int64())], ["path", "chars"])
+        found = [Blocks(html or "") for html in htmls.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array([main_container(page) for page in found], pa.string()),
+                                           pa.array([sum(len(text) for _, text in page.blocks) for page in found], pa.int64())],
+                                          ["path", "chars"])
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, paths: pa.Array) -> pa.Array:
         texts = []
         for html, path in zip(htmls.to_pylist(), paths.to_pylist()):
-            blocks = Blocks(html or "").blocks
-            agreed = text_in(blocks, path or "")
-            if 2 * sum(map(len, agreed)) < sum(len(text) for _, text in blocks):
-                agreed = text_in(blocks, main_container(blocks)[0])
-            texts.append("\n\n".join(agreed))
+            page = Blocks(html or "")
+            path = path if path and holds_text(page, path) else main_container(page)
+            texts.append("\n\n".join(text_in(page.blocks, path)))
         return pa.array(texts, pa.string())
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column).cast("string"), F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))

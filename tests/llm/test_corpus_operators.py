@@ -134,6 +134,16 @@ def test_page_text_stays_whatever_its_class_says(opening):
     assert [text for _, text in Blocks(page).blocks] == [("One two three. " * 9).strip()]
 
 
+@pytest.mark.parametrize("page", ["<article><h1>Title</h1><div class='lead'>Lead</div><div class='body'>{}</div></article>",
+                                  "<h1>Title</h1><article><p>Lead<div class='body'>{}</div></article>",
+                                  "<div><h1>Title</h1><div class='lead'>Lead</div><div class='body'>{}</div></div>"])
+def test_page_text_keeps_title_and_lead(spark, page):
+    body = "word " * 99 + "end"
+    rows = [(i, f"https://h.example/{i}", f"<body><nav>Menu</nav>{page.format(body)}</body>") for i in range(3)]
+    got = extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Title\n\nLead\n\n{body}"}
+
+
 def test_quality_rules_keep_columns_and_reject_junk(spark):
     good = " ".join(f"word{i}" for i in range(50))
     rows = [(i, good + str(i), "en", None, 1) for i in range(20)] + [(50, "again and " * 40, "en", None, 1), (51, None, None, "s", 1),
