@@ -4,8 +4,9 @@ A fixed cutoff suits one kind of text: a share of symbols that marks junk in
 prose is normal in a forum on programming. Here the cutoffs come from the data.
 The distribution of every measure is summarised by a quantile sketch for each
 language and source. Sketches are built per task and merged, so a source of any
-size passes through no single task. A document fails where it lies far outside
-the usual range of its own group.
+size passes through no single task. Few documents do not tell what is normal, so the
+quantiles of a small group are blended with those of its language, and these with the
+whole corpus. A document fails where it lies far outside the usual range so found.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # A document fails above the group's third quartile plus so many times its distance to the median.
 SPREADS = 6
+# A group of so many documents counts as much as the wider group around it.
+EVEN_ROWS = 200
 # Margins that are harmless in any group, so that uniform groups do not reject slight differences.
 MARGINS = {"symbols": 0.03, "exclamations": 0.05, "dup_lines": 0.3, "word_length": 4.0}
 
@@ -33,14 +36,29 @@ def shares(m: str) -> dict[str, Column]:
             "dup_lines": per("n_dup_lines", "n_lines"), "word_length": per("word_chars", "n_words")}
 
 
-def group_limits(measured: DataFrame) -> DataFrame:
-    """(lang, source, limits): the highest accepted value of every share in each language and source."""
-    sketches = measured.groupBy("_lang", "_source").agg(
-        *[F.kll_sketch_agg_double(value).alias(name) for name, value in shares("_measures").items()])
-    middle = lambda name: F.kll_sketch_get_quantile_double(name, F.lit(0.5))
-    upper = lambda name: F.kll_sketch_get_quantile_double(name, F.lit(0.75))
-    return sketches.select("_lang", "_source", F.struct(*[
-        (upper(name) + SPREADS * (upper(name) - middle(name)) + margin).alias(name)
+def group_limits(measured: DataFrame, folder: str) -> DataFrame:
+    """(lang, source, limits): the highest accepted value of every share in each language and source.
+
+    ``folder`` takes the quantiles of all groups, languages and the corpus.
+    """
+    sketches = measured.rollup("_lang", "_source").agg(
+        F.count("*").alias("rows"), *[F.kll_sketch_agg_double(value).alias(name) for name, value in shares("_measures").items()])
+    quantiles = saved(sketches.select("_lang", "_source", "rows", *[
+        F.kll_sketch_get_quantile_double(name, F.lit(rank)).alias(f"{name}_{part}")
+        for name in MARGINS for part, rank in (("middle", 0.5), ("upper", 0.75))]), folder)
+    values = [f"{name}_{part}" for name in MARGINS for part in ("middle", "upper")]
+
+    def blended(groups: DataFrame, wider: DataFrame, on: list[str]) -> DataFrame:
+        wider = wider.select(*on, *[F.col(value).alias(f"wider_{value}") for value in values])
+        own = F.col("rows") / (F.col("rows") + EVEN_ROWS)
+        joined = groups.join(F.broadcast(wider), on) if on else groups.crossJoin(F.broadcast(wider))
+        return joined.select("_lang", "_source", "rows", *[
+            (own * F.col(value) + (1 - own) * F.col(f"wider_{value}")).alias(value) for value in values])
+
+    languages = blended(quantiles.where("_lang is not null and _source is null"), quantiles.where("_lang is null"), [])
+    groups = blended(quantiles.where("_source is not null"), languages, ["_lang"])
+    return groups.select("_lang", "_source", F.struct(*[
+        (F.col(f"{name}_upper") + SPREADS * (F.col(f"{name}_upper") - F.col(f"{name}_middle")) + margin).alias(name)
         for name, margin in MARGINS.items()]).alias("_limits"))
 
 
@@ -69,7 +87,8 @@ def accepted(docs: DataFrame, text_column: str = "text", lang_column: str = "lan
     Null and empty texts have no words and are rejected; repeated rows share their verdict.
     """
     rows = measured(docs, text_column, lang_column, source_column)
-    limits = saved(group_limits(rows), run_folder(docs.sparkSession, "quality_rules"))
+    folder = run_folder(docs.sparkSession, "quality_rules")
+    limits = saved(group_limits(rows, f"{folder}/quantiles"), f"{folder}/limits")
     return judged(rows, limits).where("_kept").select(*docs.columns)
 
 
@@ -78,7 +97,7 @@ def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "quality_rules")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
     rows = saved(measured(docs, "text", "lang", "source").drop("text"), f"{folder}/measured")
-    verdicts = judged(rows, saved(group_limits(rows), f"{folder}/limits"))
+    verdicts = judged(rows, saved(group_limits(rows, f"{folder}/quantiles"), f"{folder}/limits"))
     return verdicts.select("doc_id", "_measures.n_words", "_measures.word_chars", "_measures.n_symbols",
                            "_measures.n_dup_lines", "_measures.n_repeat_words",
                            F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"))

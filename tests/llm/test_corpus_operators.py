@@ -153,6 +153,16 @@ def test_quality_rules_keep_columns_and_reject_junk(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(20))
 
 
+def test_quality_rules_reject_junk_that_fills_a_small_source(spark):
+    good = " ".join(f"word{i}" for i in range(50))
+    # Junk made up for the test: one source of a single text, one where it is half of the texts.
+    junk = good.replace("word", "## $$")
+    rows = [(i, good + str(i), "en", "large") for i in range(60)] + [(100, junk, "en", "single"), (101, junk, "xx", "single")]
+    rows += [(200 + i, junk if i % 2 else good, "en", "half") for i in range(6)]
+    kept = accepted(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in kept} == {*range(60), 200, 202, 204}
+
+
 def test_toxicity_learns_words_and_orders_grades(spark):
     rng = random.Random(2)
     words = [f"plain{i}" for i in range(50)]
