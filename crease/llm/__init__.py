@@ -13,8 +13,11 @@ corpus tables of a data folder.
 | ``decontamination`` | Benchmark questions that leaked into documents, also with changed values |
 | ``sharding`` | Shards that each hold the corpus mixture |
 | ``byte_bpe`` | Byte-level BPE encoding and decoding |
+| ``word_bpe`` | Encoding and decoding by BPE with word ends |
 | ``token_files`` | Token sequences in Arrow files for training loaders |
 | ``chat_examples`` | One training example for every assistant reply |
+| ``conversation_repair`` | Least-cost repair of the turns of conversations |
+| ``hard_negatives`` | Hard negatives of labelled embeddings |
 | ``page_text`` | Main text of web pages |
 """
 
