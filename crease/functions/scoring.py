@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 # Dismissal kinds credited to the bowler.
 BOWLER_WICKET_KINDS = ("caught", "bowled", "lbw", "stumped", "caught and bowled", "hit wicket")
 
+# Stands for the kind of every dismissal in a feed that records none; all of these count for the bowler.
+UNRECORDED_KIND = "unrecorded"
+
 
 def legal_ball() -> Column:
     return F.coalesce((F.col("wide_runs") == 0) & (F.col("noball_runs") == 0), F.lit(False))
 
 
 def bowler_wicket(kinds: tuple[str, ...] = BOWLER_WICKET_KINDS) -> Column:
-    return F.coalesce(F.col("dismissal_kind").isin(*kinds), F.lit(False))
+    return F.coalesce(F.col("dismissal_kind").isin(*kinds, UNRECORDED_KIND), F.lit(False))
 
 
 def charged_ball() -> Column:

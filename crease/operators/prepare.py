@@ -72,19 +72,6 @@ def with_season(df: DataFrame, matches: DataFrame) -> DataFrame:
     return df.join(match_seasons(matches), "match_id", "inner")
 
 
-def resolve_date_column(matches: DataFrame) -> DataFrame:
-    """Name the match-day column ``date``: keep ``date``, else rename ``Date``, else fail.
-
-    Names are compared exactly, as the files write them.
-    """
-    cols = matches.columns
-    if "date" in cols:
-        return matches
-    if "Date" in cols:
-        return matches.toDF(*["date" if c == "Date" else c for c in cols])
-    raise ValueError("the match table has no 'date' or 'Date' column")
-
-
 def derive_season(matches: DataFrame, date_col: str = "date") -> DataFrame:
     """Add ``match_date`` and ``season``, trusting a ``Season`` column when the table has one.
 
@@ -98,16 +85,3 @@ def derive_season(matches: DataFrame, date_col: str = "date") -> DataFrame:
     if "season" in cols:
         matches = matches.toDF(*["season_raw" if c == "season" else c for c in cols])
     return with_match_date(matches, date_col)
-
-
-def conform_columns(df: DataFrame, schema) -> DataFrame:
-    """Add every column of ``schema`` that ``df`` lacks as a typed null; cast the others.
-
-    Reports over a table missing an optional column then give empty or zero
-    results instead of failing.
-    """
-    present = set(df.columns)
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
-            else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
-    extra = [F.col(c) for c in df.columns if c not in {f.name for f in schema.fields}]
-    return df.select(*cols, *extra)

@@ -19,9 +19,10 @@ from crease.operators import prepare
 from crease.operators import quality
 from crease.operators import leaderboards as lb
 from crease.plans.duckdb_sql import LATEST_MATCHES, dated
-from crease.plans.tables import upsert_latest, write_parquet
+from crease.plans.tables import CSV_READ_OPTIONS, upsert_latest, write_csv, write_parquet
 from crease.session import run_folder
 from crease.sources import json_docs, leaderboard_files as lbf, match_files as mf
+from crease.sources.delivery_files import read_delivery_files
 from crease.sources.tables import deliveries, match_info, read_table
 
 log = logging.getLogger("crease")
@@ -155,25 +156,29 @@ CLEAN_STATUS = "clean"
 EXPORT_COLUMNS = ["match_id", "date", "match_date", "season", "city", "venue", "team1", "team2",
                   "winner", "player_of_match"]
 
-CSV_OPTIONS = {
-    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-}
-
 
 def export_match_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared match table as headered UTF-8 CSV, one folder per season; returns it read back."""
     out = run_folder(spark, "export_match_table_csv") + "/matches_csv"
-    prepared = prepare.with_match_date(match_info(spark, data_dir))
-    (prepared.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("season").csv(out))
+    write_csv(prepare.with_match_date(match_info(spark, data_dir)), out, "season")
     # Nulls are written as empty fields and empty strings as "". Reading with a
     # null token that never occurs keeps the two apart, so the round trip is exact.
-    back = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-                 .option("inferSchema", "false").option("nullValue", "\u0000").csv(out))
+    back = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "\u0000").csv(out)
     return back.select(*[F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
 
 
+def load_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ball-by-ball CSV files under ``folder`` -> typed deliveries; bad records set aside."""
+    out = run_folder(spark, "load_delivery_files")
+    loaded = read_delivery_files(spark, folder)
+    write_parquet(loaded.deliveries, f"{out}/deliveries")
+    write_parquet(loaded.bad_records, f"{out}/quarantine")
+    bad = spark.read.parquet(f"{out}/quarantine").count()
+    if bad:
+        log.warning("%s delivery records set aside in %s/quarantine", bad, out)
+    return spark.read.parquet(f"{out}/deliveries")
+
+
 def all_season_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven computed leaderboards, written partitioned by statistic and season."""
     out = run_folder(spark, "all_season_leaderboards") + "/leaderboards"

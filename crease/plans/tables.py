@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from crease.operators.common import latest_by
 
@@ -36,9 +37,14 @@ def current_folders(spark: SparkSession, table: str) -> list[str]:
     return compacted + [name for name in finished if name.startswith(BATCH) and name.removeprefix(BATCH) > covered]
 
 
-def read_current(spark: SparkSession, table: str, keys: list[str], version: str | Column) -> DataFrame | None:
-    """The newest row per key, or None before the first finished batch."""
-    folders = current_folders(spark, table)
+def read_current(spark: SparkSession, table: str, keys: list[str], version: str | Column,
+                 before_batch: int | None = None) -> DataFrame | None:
+    """The newest row per key, or None before the first finished batch.
+
+    With ``before_batch``, the table as it stood before that batch.
+    """
+    folders = [name for name in current_folders(spark, table)
+               if before_batch is None or int(name.rpartition("-")[2]) < before_batch]
     if not folders:
         return None
     return latest_by(spark.read.parquet(*[f"{table}/{name}" for name in folders]), keys, version)
@@ -79,19 +85,37 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-CSV_WRITE_OPTIONS = {
-    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-}
+CSV_READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+ROWS_PER_CSV_FILE = 1_000_000
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
-    """Persist a cleaned table as Parquet or as headered, quoted UTF-8 CSV."""
-    w = df.write.mode("overwrite")
-    if fmt == "csv":
-        w = w.options(**CSV_WRITE_OPTIONS)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.format(fmt).save(path)
+def csv_record(columns: list[Column]) -> Column:
+    """One CSV record of text columns: nulls are empty, empty texts are quoted.
+
+    So are texts with a comma, quote, line break or outer white space; their quotes are doubled.
+    """
+    def field(value: Column) -> Column:
+        quoted = value.rlike(r'(?U)[,"\r\n]|^\s|\s\z|\A\z')
+        return F.when(quoted, F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+    return F.concat_ws(",", *(F.coalesce(field(column), F.lit("")) for column in columns))
+
+
+def write_csv(df: DataFrame, path: str, partition_by: str) -> None:
+    """``df`` as UTF-8 CSV files with a header line, one folder per value of ``partition_by``.
+
+    Dates are written as yyyy-mm-dd, timestamps in ISO form. A folder has one subfolder for about
+    every million rows, so that large ones are written side by side. Earlier output is replaced.
+    """
+    def text(name: str, kind: str) -> Column:
+        return F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") if kind == "timestamp" else F.col(name).cast("string")
+    fields = [(name, kind) for name, kind in df.dtypes if name != partition_by]
+    header = csv_record([F.lit(name) for name, _ in fields])
+    parts = max(1, -(-df.count() // ROWS_PER_CSV_FILE))
+    rows = df.select(partition_by, csv_record([text(*field) for field in fields]).alias("record"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("record"), F.lit(parts)).cast("int"))
+    # Each folder is written by one task, in the order of this window: the first record brings the header.
+    place = F.row_number().over(Window.partitionBy(partition_by, "part").orderBy("record"))
+    lines = rows.withColumn("place", place).select(
+        partition_by, "part", F.when(F.col("place") == 1, F.concat_ws("\n", header, "record")).otherwise(F.col("record")))
+    lines.write.mode("overwrite").partitionBy(partition_by, "part").text(path)

@@ -3,14 +3,16 @@
 Match documents nest the record under ``meta`` and ``info``; team documents
 hold an array of team entries. A body is valid if it is one JSON object, whatever
 types its fields have; a field of an unexpected type is read as null. Bodies that
-are not valid are quarantined, also those that repeat a key in one object.
+are not valid are quarantined. If an object repeats a key, its last value counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,17 +22,35 @@ class ParsedDocs:
     quarantine: DataFrame
 
 
-def _parse(docs: DataFrame) -> DataFrame:
-    """``docs`` with the parsed body as ``_doc``, null if it is not a single JSON object.
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession):
+    """Expressions built inside read JSON objects that repeat a key, the last value counting."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
-    The parser by itself stops after a first value; inside brackets, anything behind
-    it shows as an error or as a second element.
+def _is_object(body: Column) -> Column:
+    """Whether ``body`` is one JSON object and nothing else.
+
+    Parsers stop behind a first value. What follows it can close a bracket or a brace put
+    around the body, but not both.
     """
-    boxed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    parsed = docs.withColumn("_boxed", boxed)
-    single = (F.schema_of_variant("_boxed").startswith("ARRAY<OBJECT")
-              & (F.size(F.try_variant_get("_boxed", "$", "array<variant>")) == 1))
-    return parsed.withColumn("_doc", F.when(single, F.try_variant_get("_boxed", "$[0]", "variant"))).drop("_boxed")
+    in_list = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))) == F.array(F.lit("body"))
+    return F.coalesce(in_list & in_object & body.rlike(r"^\s*\{"), F.lit(False))
+
+
+def _parse(docs: DataFrame) -> DataFrame:
+    """``docs`` with the parsed body as ``_doc``, null if it is not a single JSON object."""
+    with _repeated_keys_allowed(docs.sparkSession):
+        parsed = docs.withColumn("_doc", F.when(_is_object(F.col("body")), F.try_parse_json("body")))
+        parsed.schema  # resolves the expression while the setting holds
+    return parsed
 
 
 def _quarantined(parsed: DataFrame) -> DataFrame:
@@ -41,8 +61,11 @@ def _field(path: str, kind: str = "string", doc: str = "_doc") -> Column:
     return F.try_variant_get(doc, f"$.{path}", kind)
 
 
-def ingest_match_json(docs: DataFrame) -> ParsedDocs:
-    """One match row per valid document; invalid bodies go to the quarantine with their path."""
+def ingest_match_json(docs: DataFrame, keep: Sequence[str] = ()) -> ParsedDocs:
+    """One match row per valid document; invalid bodies go to the quarantine with their path.
+
+    ``keep`` names further columns of ``docs`` to carry along.
+    """
     parsed = _parse(docs)
     awards = F.coalesce(F.size(_field("info.player_of_match", "array<string>")), F.lit(0))
     rows = parsed.where(F.col("_doc").isNotNull()).select(
@@ -64,7 +87,7 @@ def ingest_match_json(docs: DataFrame) -> ParsedDocs:
         _field("info.player_of_match[0]").alias("player_of_match"),
         F.greatest(awards, F.lit(0)).cast("int").alias("award_count"),
         _field("info.officials.umpires[0]").alias("umpire1"),
-        _field("info.officials.umpires[1]").alias("umpire2"))
+        _field("info.officials.umpires[1]").alias("umpire2"), *keep)
     return ParsedDocs(rows, _quarantined(parsed))
 
 

@@ -6,8 +6,7 @@ writes each micro-batch with ``foreachBatch`` so that a replayed batch after a
 failure gives the same table:
 
 * upserts keep, per key, the row with the greatest version, so merging a
-  batch twice changes nothing; a batch rewrites only the hash buckets of
-  the current table that hold its keys;
+  batch twice changes nothing; a batch writes only its own rows;
 * appends go to a folder named by the batch id and overwrite it on replay.
 
 A stopped job restarted on the same checkpoint resumes after the last
@@ -58,7 +57,8 @@ def read_feed(spark: SparkSession, feed: FeedLocation, max_files: int | None = N
     return r.parquet(feed.folder)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_available(stream_writer, checkpoint: str) -> None:
+    """Process what has arrived since the last run on ``checkpoint``, then stop."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -71,7 +71,7 @@ def run_dedupe_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at", batch_id)
 
-    _run(read_feed(spark, feed, max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    run_available(read_feed(spark, feed, max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
     return read_current(spark, table, DELIVERY_KEY, "recorded_at")
 
 
@@ -104,7 +104,7 @@ def run_live_innings_scores(spark: SparkSession, feed: FeedLocation, out: str,
     needed = [*DELIVERY_KEY, "total_runs", "player_dismissed", "wide_runs", "noball_runs",
               "bowled_at", "recorded_at"]
     stream = read_feed(spark, feed, max_files).select(*needed)
-    _run(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
+    run_available(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
     return innings_scores(read_current(spark, table, DELIVERY_KEY, "recorded_at"))
 
 
@@ -122,7 +122,7 @@ def _run_keyed_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(spark, table, batch.withColumn("_batch", F.lit(batch_id)), keys, "_batch", batch_id)
 
-    _run(aggregated.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
+    run_available(aggregated.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
     return read_current(spark, table, keys, "_batch").drop("_batch")
 
 
@@ -206,7 +206,7 @@ def run_match_files_load(spark: SparkSession, feed: FeedLocation, out: str,
         write_parquet(files.select("file_path", "modified_at"), f"{seen_path}/batch={batch_id}")
         files.unpersist()
 
-    _run(read_feed(spark, feed, max_files).writeStream.foreachBatch(load), f"{out}/_checkpoint")
+    run_available(read_feed(spark, feed, max_files).writeStream.foreachBatch(load), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/matches").select(*INCREMENTAL_COLUMNS)
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from crease.plans import analytics as an
+from crease.plans import completeness_reports as cr
 from crease.plans import leaderboard_reports as lr
 from crease.plans import loading as ld
 from crease.plans import match_reports as mr
 from crease.plans import player_reports as pr
 from crease.plans import team_reports as tr
 from crease.streaming import feeds as fd
+from crease.streaming import season_pages as sp
 from tests.compare import assert_same_rows, rows_of_duck
 
 CASES = [
@@ -89,6 +91,9 @@ CASES = [
     (fd.match_files_incremental_load, ld.MATCH_FILES_INCREMENTAL_LOAD_SQL),
     (pr.bowler_phase_economy, pr.BOWLER_PHASE_ECONOMY_SQL),
     (pr.partnership_records, pr.PARTNERSHIP_RECORDS_SQL),
+    (cr.missing_deliveries_report, cr.MISSING_DELIVERIES_SQL),
+    (cr.reconcile_match_sources, cr.RECONCILE_MATCH_SOURCES_SQL),
+    (sp.season_pages_stream, sp.SEASON_PAGES_SQL),
 ]
 
 

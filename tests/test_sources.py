@@ -144,17 +144,37 @@ def test_json_validity_is_apart_from_types(spark):
     assert [(r.team_name, r.home_city) for r in ingest_team_json(teams).rows.collect()] == [("N", None)]
 
 
-def test_player_figures_from_raw_delivery_files(spark, tmp_path):
+def test_delivery_files_of_mixed_layouts(spark, tmp_path):
+    """All deliveries and comments are made up for the test."""
     header = "innings,match_id,over_no,ball_no,batsman,bowler,runs_off_bat,wide_runs,noball_runs,bye_runs," \
-             "legbye_runs,total_runs,player_dismissed,dismissal_kind\n"
+             "legbye_runs,total_runs,player_dismissed,dismissal_kind"
     (tmp_path / "balls.csv").write_text(
-        header + '1,7,0,1,"Ash, A",Bo,4,0,0,0,0,4,,\n1,7,0,2,"Ash, A",Bo,0,1,0,0,0,1,,\n'
+        header + '\n1,7,0,1,"Ash, A",Bo,4,0,0,0,0,4,,\n1,7,0,2,"Ash, A",Bo,0,1,0,0,0,1,,\n'
         '1,7,0,3,"Ash, A",Bo,0,0,0,0,0,0,"Ash, A",caught\n1,7,0,4,short\n')
-    loaded = delivery_files.read_delivery_files_from(spark, str(tmp_path))
-    assert [(r.line_no, r.fields) for r in loaded.bad_lines.collect()] == [(5, 5)]
-    got = {r.player: r for r in player_stats(loaded.deliveries).collect()}
+    (tmp_path / "late").mkdir()
+    (tmp_path / "late" / "latin.csv").write_bytes(
+        "commentary,match_id,batsman,recorded_at\r\n"
+        '"Four!\r\n""Señor"" says, so.",8, Peña ,2024-05-01T10:00:00.123456Z\r\nNA,8,nan,\r\n'.encode("latin-1"))
+    (tmp_path / "marked.csv").write_bytes(b"\xef\xbb\xbf" + "match_id,batsman\n9,Žan\n".encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    loaded = delivery_files.read_delivery_files(spark, str(tmp_path))
+    assert [(r.file_path.rpartition("/")[2], r.record, r.expected) for r in loaded.bad_records.collect()] == [
+        ("balls.csv", "1,7,0,4,short", 14)]
+    got = {r.player: r for r in player_stats(loaded.deliveries.where("match_id = 7")).collect()}
     assert (got["Ash, A"].total_runs, got["Ash, A"].balls_faced, got["Ash, A"].strike_rate) == (4, 2, 200.0)
     assert (got["Bo"].total_wickets, got["Bo"].runs_conceded) == (1, 5)
+    rest = loaded.deliveries.where("match_id > 7").orderBy("match_id", F.desc("batsman"))
+    assert [tuple(r) for r in rest.select("match_id", "batsman", "commentary", F.unix_micros("recorded_at")).collect()] == [
+        (8, " Peña ", 'Four!\r\n"Señor" says, so.', 1714557600123456), (8, None, None, None), (9, "Žan", None, None)]
+
+
+def test_json_bodies_are_judged_alone(spark):
+    bodies = ['{"meta": {"match_id": 1}}', '{"meta": {"match_id": 2}}] junk', '{"meta": {"match_id": 3}}],[1',
+              '{"meta": {"match_id": 4}}, "x": 1', '{"meta": {"match_id": 4, "match_id": 5}}', '[{"meta": 1}]', "", None]
+    docs = spark.createDataFrame([(str(i), body) for i, body in enumerate(bodies)], "file_path string, body string")
+    parsed = ingest_match_json(docs)
+    assert sorted(row.match_id for row in parsed.rows.collect()) == [1, 5]
+    assert sorted(row.file_path for row in parsed.quarantine.collect()) == ["1", "2", "3", "5", "6", "7"]
 
 
 def test_one_published_leaderboard(spark, tmp_path):
