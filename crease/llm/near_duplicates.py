@@ -34,7 +34,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.words import mix, shingles, text_bytes
@@ -46,10 +46,8 @@ BANDS = 48
 ROWS_PER_BAND = 8
 SIMILARITY_PERCENT = 85
 # Buckets of sketches, and buckets of a hub's members, are checked pair by pair up to these sizes.
-# The latter grows from pass to pass, which bounds the number of passes.
 SMALL_BUCKET = 4
-SMALL_REMAINDER = 8
-GROWTH = 4
+SMALL_REMAINDER = 32
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -195,15 +193,25 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Members that share a lacking part with another need few added shingles beside what they keep.
     spare = F.col("hub") & (percent * (F.size("of_b") - F.col("shared")) <= (100 - percent) * F.col("shared"))
     return both.select(
-        "a", "b", "hub", linked.alias("linked"), F.size("of_a").alias("hub_size"),
+        "a", "b", "hub", linked.alias("linked"), F.size("of_a").alias("hub_size"), F.size("of_b").alias("own_size"),
         F.when(F.col("hub"), F.array_except("of_b", "of_a")).alias("added"),
         F.when(spare, F.array_except("of_a", "of_b")).alias("lacking"))
 
 
-def by_added_shingle(checked: DataFrame) -> DataFrame:
-    """Buckets (key, id) of the members of a hub that add the same shingle to it."""
-    return checked.where("hub").select("a", F.col("b").alias("id"), F.explode("added").alias("e")).select(
-        F.xxhash64("a", "e").alias("key"), "id").distinct()
+def by_added_shingle(checked: DataFrame, percent: int) -> DataFrame:
+    """Buckets (key, id) of the members of a hub that add the same shingle to it.
+
+    Of ``n`` shingles, a linked member can miss ``(1 - s) n`` at most. With the added ones
+    in one order for all members, the first that two linked members share is among the first
+    ``(1 - s) n + 1`` of both. The order is by rarity, which keeps the buckets small.
+    """
+    added = checked.where("hub").select(
+        F.col("b").alias("id"), F.xxhash64("a").alias("hub"), F.floor((100 - percent) * F.col("own_size") / 100).alias("spare"),
+        F.explode("added").alias("e")).select("hub", "id", "spare", F.xxhash64("hub", "e").alias("key"))
+    sizes = added.groupBy("key").agg(F.count("*").alias("size"))
+    order = Window.partitionBy("hub", "id").orderBy("size", "key")
+    return (added.join(sizes, "key").withColumn("place", F.row_number().over(order))
+                 .where("place <= spare + 1 and size > 1").select("key", "id").distinct())
 
 
 def common_omissions(checked: DataFrame, percent: int) -> DataFrame:
@@ -266,7 +274,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         checked = saved(compared(pairs, sets, percent), f"{folder}/checked-{step}")
         roots = joined_groups(roots, checked.where("linked").select("a", "b"), f"{folder}/roots-{step}")
         if step:
-            waiting, small = by_added_shingle(checked), SMALL_REMAINDER * GROWTH ** step
+            waiting, small = by_added_shingle(checked, percent), SMALL_REMAINDER
         step += 1
         pairs = unconnected_pairs(waiting, roots, small, f"{folder}/open-{step}").union(common_omissions(checked, percent))
         pairs = saved(pairs.groupBy("a", "b").agg(F.max("hub").alias("hub")), f"{folder}/pairs-{step}")
