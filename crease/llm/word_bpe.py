@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -30,7 +31,7 @@ from crease.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 TEXTS_PER_BLOCK = 200
 # Characters of words whose ids a worker keeps for later texts; the memory is emptied beyond that.
-KEPT_CHARACTERS = 4_000_000
+KEPT_CHARACTERS = 8_000_000
 # Text without white space as Unicode has it (str.split also cuts at the four separators from 1C to 1F).
 RUNS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -127,8 +128,10 @@ class WordEndCodec:
         merges = [tuple(merge) if isinstance(merge, list) else tuple(merge.split(" ")) for merge in model["merges"]]
         # "ab" + "c</w>" makes "abc</w>": plain concatenation of the vocabulary's own strings.
         self.merges = MergeTable(vocabulary, merges)
+        # Lengths, and for every token the next shorter one that it begins with.
         self.length: dict[int, int] = {}
-        self.automaton = ahocorasick.Automaton()
+        self.shorter: dict[int, int | None] = {}
+        self.automaton, texts_of = ahocorasick.Automaton(), {}
         for text, token in vocabulary.items():
             units = self._units(text.removesuffix(end), text.endswith(end))
             left, right = self.merges.parts[token]
@@ -136,6 +139,10 @@ class WordEndCodec:
             if len(units) == 1 or (left in self.length and right in self.length and self.merges.meet(left, right)):
                 self.length[token] = len(units)
                 self.automaton.add_word(units, token)
+                texts_of[token] = units
+        for token, units in texts_of.items():
+            begins = (units[:size] for size in range(len(units) - 1, 0, -1))
+            self.shorter[token] = next((self.automaton.get(start) for start in begins if start in self.automaton), None)
         self.automaton.make_automaton()
         special = {added["content"]: added["id"] for added in described["added_tokens"]}
         self.special = {text: np.array([token], "<i4").tobytes() for text, token in special.items()}
@@ -145,8 +152,7 @@ class WordEndCodec:
         self.texts, self.numbers = OffsetTable(texts), OffsetTable(list(map(str, range(len(texts)))))
         tokenizer = Tokenizer.from_str(self.model)
         self.normalised, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.known: dict[str, bytes] = {}
-        self.kept_characters = 0
+        self.known, self.pieces, self.kept_characters = dict(self.special), {}, 0
 
     @staticmethod
     def _units(text: str, ends: bool) -> str:
@@ -155,41 +161,53 @@ class WordEndCodec:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Token ids of one piece, by the longest tokens whose neighbours fit."""
-        units = self._units(piece, True)
-        starting: list[list[int]] = [[] for _ in units]
-        for last, token in self.automaton.iter(units):
-            starting[last + 1 - self.length[token]].append(token)  # longer tokens end later
-        passable, path, at = bytearray(b"\1") * (len(units) + 1), [], 0
-        while at < len(units):
-            options = starting[at]
-            while options:
-                token = options.pop()
-                if passable[at + self.length[token]] and (not path or self.merges.fits(path[-1], token)):
-                    path.append(token)
-                    at += self.length[token]
-                    break
-            else:
-                passable[at] = 0
-                at -= self.length[path.pop()]
-        return path
-
-    def _ids(self, run: str) -> bytes:
-        """Token ids of text without white space, as little-endian 32-bit integers."""
-        ids = self.known.get(run)
-        if ids is None:
-            if self.kept_characters > KEPT_CHARACTERS:
-                self.known.clear()
-                self.kept_characters = 0
-            pieces = [self.encode_piece(piece) for piece, _ in self.split(self.normalised(run))]
-            ids = self.known[run] = np.array([token for piece in pieces for token in piece], "<i4").tobytes()
+        units, length, shorter = self._units(piece, True), self.length, self.shorter
+        known, fits = self.merges.known.get, self.merges.fits
+        # Of tokens that start at one place, longer ones end later and replace the shorter.
+        longest = {last - length[token]: token for last, token in self.automaton.iter(units)}
+        path, left, at, end, given_up = [], None, -1, len(units) - 1, set()
+        token = longest[at]
+        while True:
+            after = at + length[token]
+            fitting = left is None or known((left, token))
+            if after not in given_up and (fits(left, token) if fitting is None else fitting):
+                path.append(token)
+                if after == end:
+                    return path
+                left, at = token, after
+                token = longest[at]
+                continue
+            token = shorter[token]
+            while token is None:
+                given_up.add(at)
+                at -= length[left]
+                token = shorter[path.pop()]
+                left = path[-1] if path else None
+
+    def _learn(self, runs: list[str]) -> None:
+        """Find the ids of ``runs``, as little-endian 32-bit integers."""
+        for run, text in zip(runs, self.normalised(" ".join(runs)).split(" ")):
+            ids = []
+            # Splitting leaves plain letters whole.
+            for piece in [text] if text.isascii() and text.isalpha() else [piece for piece, _ in self.split(text)]:
+                found = self.pieces.get(piece)
+                if found is None:
+                    found = self.pieces[piece] = array("i", self.encode_piece(piece)).tobytes()
+                    self.kept_characters += len(piece)
+                ids.append(found)
+            self.known[run] = b"".join(ids)
             self.kept_characters += len(run)
-        return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of ``text``; the strings of special tokens give their ids."""
-        parts = self.between.split(text) if self.between else [text]
-        return np.frombuffer(b"".join(self.special[part] if i % 2 else b"".join(map(self._ids, RUNS.findall(part)))
-                                      for i, part in enumerate(parts)), "<i4")
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of every text; the strings of special tokens give their ids."""
+        if self.kept_characters > KEPT_CHARACTERS:
+            self.known, self.pieces, self.kept_characters = dict(self.special), {}, 0
+        split = []
+        for text in texts:
+            parts = self.between.split(text) if self.between else [text]
+            split.append([run for i, part in enumerate(parts) for run in ([part] if i % 2 else RUNS.findall(part))])
+        self._learn(list({run for runs in split for run in runs}.difference(self.known)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, runs)), "<i4") for runs in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' own texts in UTF-8, a space between them, special tokens included."""
@@ -214,8 +232,7 @@ def encode_and_decode(docs: DataFrame, model: str, text_column: str = "text", di
     def tokens(texts: pa.Array) -> pa.Array:
         codec, rows = shared.value, []
         for start in range(0, len(texts), TEXTS_PER_BLOCK):
-            for text in texts.slice(start, TEXTS_PER_BLOCK).to_pylist():
-                ids = codec.encode(text or "")
+            for ids in codec.encode([text or "" for text in texts.slice(start, TEXTS_PER_BLOCK).to_pylist()]):
                 decoded = codec.decode(ids)
                 rows.append((len(ids), hashlib.sha256(codec.numbers.joined(ids)).hexdigest(),
                              hashlib.sha256(decoded).hexdigest()) if digests else (ids, decoded.decode()))

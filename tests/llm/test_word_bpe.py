@@ -27,7 +27,7 @@ def made_up_texts() -> list[str | None]:
 def test_ids_and_decoded_text_equal_the_library(model):
     codec, library = WordEndCodec(model), Tokenizer.from_str(model)
     for text in made_up_texts():
-        ids, want = codec.encode(text or ""), library.encode(text or "", add_special_tokens=False).ids
+        ids, want = codec.encode([text or ""])[0], library.encode(text or "", add_special_tokens=False).ids
         assert ids.tolist() == want
         assert codec.decode(ids).decode() == library.decode(want, skip_special_tokens=False)
 
