@@ -28,7 +28,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS_PER_BLOCK = 500
 # Encoded pieces that a task keeps for its next block; the memory is emptied beyond that.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -131,38 +131,53 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
-                      digests: bool = False) -> DataFrame:
+def _ids(ids: bytes) -> np.ndarray:
+    return np.frombuffer(ids, "<i4")
+
+
+# What can be returned of each text: the type in Spark, the Arrow types, and the values from its bytes, ids and decoded bytes.
+RESULTS = {
+    "texts": ("struct<ids: array<int>, decoded: binary>", {"ids": pa.list_(pa.int32()), "decoded": pa.binary()},
+              lambda text, ids, decoded: (_ids(ids), decoded)),
+    "checks": ("struct<ids: array<int>, round_trip: boolean>", {"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()},
+               lambda text, ids, decoded: (_ids(ids), decoded == text)),
+    "digests": ("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>",
+                {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()},
+                lambda text, ids, decoded: (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())),
+}
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text", result: str = "texts") -> DataFrame:
     """``docs`` with a column ``tokens`` of (ids, decoded): token ids and the bytes they stand for.
 
-    With ``digests``, ``tokens`` holds n_tokens, ids_sha256 and decoded_sha256 instead, which
-    spares sending every id and byte back. Null texts count as empty and give no ids. All
-    other columns stay as they are; one of the name ``tokens`` is replaced.
+    Two other results spare sending every byte back: ``checks`` gives (ids, round_trip), whether
+    decoding gives the text again, and ``digests`` gives (n_tokens, ids_sha256, decoded_sha256).
+    Null texts count as empty and give no ids. All other columns stay as they are; one of the
+    name ``tokens`` is replaced.
     """
     # A worker keeps a broadcast value from task to task, and with it the pieces encoded so far.
     shared = docs.sparkSession.sparkContext.broadcast(Codec(ranks))
-    kind = ("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>" if digests
-            else "struct<ids: array<int>, decoded: binary>")
+    kind, types, values = RESULTS[result]
 
     @F.arrow_udf(kind)
     def tokens(texts: pa.Array) -> pa.Array:
-        codec, rows = shared.value, []
-        for start in range(0, len(texts), TEXTS_PER_BLOCK):
+        codec, blocks = shared.value, []
+        for start in range(0, max(len(texts), 1), TEXTS_PER_BLOCK):
             block = [text or "" for text in texts.slice(start, TEXTS_PER_BLOCK).to_pylist()]
-            for ids in codec.encode(block):
-                decoded = codec.decode(ids)
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())
-                            if digests else (np.frombuffer(ids, "<i4"), decoded))
-        columns = list(zip(*rows)) or [(), (), ()][:3 if digests else 2]
-        types = [pa.int64(), pa.string(), pa.string()] if digests else [pa.list_(pa.int32()), pa.binary()]
-        names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["ids", "decoded"]
-        return pa.StructArray.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names)
+            rows = [values(text.encode(), ids, codec.decode(ids)) for text, ids in zip(block, codec.encode(block))]
+            columns = list(zip(*rows)) or [()] * len(types)
+            blocks.append(pa.StructArray.from_arrays(
+                [pa.array(list(column), kind) for column, kind in zip(columns, types.values())], list(types)))
+        return pa.concat_arrays(blocks)
 
     return docs.withColumn("tokens", tokens(F.col(text_column).cast("string")))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Number and digests of the token ids and decoded bytes of every document."""
+    """Number and digests of the token ids and decoded bytes of every document.
+
+    Documents without text have no tokens and the digests of empty strings.
+    """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode_and_decode(docs, ranks, digests=True).select("doc_id", "tokens.*")
+    return encode_and_decode(docs, ranks, result="digests").select("doc_id", "tokens.*")

@@ -86,8 +86,9 @@ def accepted(docs: DataFrame, text_column: str = "text", lang_column: str = "lan
 
     Null and empty texts have no words and are rejected; repeated rows share their verdict.
     """
-    rows = measured(docs, text_column, lang_column, source_column)
     folder = run_folder(docs.sparkSession, "quality_rules")
+    # Written with its measures, so that no text is measured for the limits and again for its verdict.
+    rows = saved(measured(docs, text_column, lang_column, source_column), f"{folder}/measured")
     limits = saved(group_limits(rows, f"{folder}/quantiles"), f"{folder}/limits")
     return judged(rows, limits).where("_kept").select(*docs.columns)
 

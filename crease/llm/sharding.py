@@ -57,9 +57,11 @@ def mixed_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id_column
     rows = docs.select(F.col(id_column).alias("id"), (F.octet_length(text) + OVERHEAD_BYTES).cast("bigint").alias("size"),
                        F.crc32(text).alias("text_crc32"),
                        F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("source"))
-    rows = saved(rows, f"{run_folder(docs.sparkSession, 'mixed_shards')}/rows")
+    folder = run_folder(docs.sparkSession, "mixed_shards")
+    rows = saved(rows, f"{folder}/rows")
     shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "text_crc32"), 11) / F.lit(float(1 << 53))
-    counts = rows.groupBy("source").agg(F.count("*").alias("in_source"))
+    # Written out, so that Spark knows how small they are and does not deal the rows by source to join them.
+    counts = saved(rows.groupBy("source").agg(F.count("*").alias("in_source")), f"{folder}/counts")
     ranked = with_rank(rows.join(counts, "source").withColumn("shuffled", shuffled), "source", F.col("shuffled"),
                        ["id", "text_crc32"], F.col("in_source"), "rank")
     total = rows.agg(F.count("*").alias("total"))
@@ -73,7 +75,10 @@ def mixed_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, id_column
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document."""
+    """Shard and slot of every document, shards having equal row counts.
+
+    Null texts have a size of eight bytes; repeated rows are placed one by one.
+    """
     placed = mixed_shards(read_table(spark, data_dir, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-                         F.col("slot").cast("int").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))

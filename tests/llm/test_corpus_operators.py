@@ -1,5 +1,6 @@
 """The corpus operators on small tables made up for the test, odd rows included."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -10,12 +11,12 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, Codec, read_ranks
+from crease.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, Codec, document_tokens, encode_and_decode, read_ranks
 from crease.llm.chat_examples import read_examples, reply_examples
 from crease.llm.decontamination import leaked_items
 from crease.llm.page_text import Blocks, extracted_pages
 from crease.llm.quality_rules import accepted
-from crease.llm.sharding import mixed_shards
+from crease.llm.sharding import document_shards, mixed_shards
 from crease.llm.token_files import TOKENIZER_FILE, PartEncoder, stored_documents, write_token_files
 from crease.llm.toxicity import fit_cumulative_link, fit_toxicity, without_toxic
 
@@ -174,3 +175,38 @@ def test_toxicity_learns_words_and_orders_grades(spark):
     rows = [np.arange(k) for k in (0, 0, 0, 1, 1, 2, 2)]
     weights, thresholds = fit_cumulative_link(rows, np.array([0, 0, 0, 1, 1, 2, 2]), 2)
     assert (weights > 0).all() and thresholds[0] < thresholds[1]
+
+
+def test_columns_of_encoded_documents(spark, tokenizer_dir, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    ranks = read_ranks(os.path.join(tokenizer_dir, RANKS_FILE))
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ids = {i: library.encode_ordinary(text or "") for i, text in enumerate(TEXTS)}
+    checks = encode_and_decode(docs, ranks, result="checks").select("doc_id", "tokens.*").collect()
+    assert {row.doc_id: row.ids for row in checks} == ids and all(row.round_trip for row in checks)
+    digests = document_tokens(spark, str(tmp_path)).collect()
+    assert {(row.doc_id, row.n_tokens, row.ids_sha256, row.decoded_sha256) for row in digests} == {
+        (i, len(found), hashlib.sha256(np.array(found, "<u4").tobytes()).hexdigest(),
+         hashlib.sha256((TEXTS[i] or "").encode()).hexdigest()) for i, found in ids.items()}
+
+
+def test_registered_columns_of_shards(spark, tmp_path):
+    """Every column against plain Python, on texts made up for the test."""
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["é", "word ", "", None]), rng.choice(["web", "web", "web", "books", None])) for i in range(1003)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = document_shards(spark, str(tmp_path))
+    assert placed.dtypes == [("doc_id", "bigint"), ("size", "bigint"), ("text_crc32", "bigint"), ("law", "string"),
+                             ("shard", "int"), ("slot", "bigint"), ("grown_shard", "int")]
+    got = placed.collect()
+    data = {i: (text or "").encode() for i, text, _ in rows}
+    assert {(row.doc_id, row.size, row.text_crc32) for row in got} == {(i, len(d) + 8, zlib.crc32(d)) for i, d in data.items()}
+    slots, mixture = {}, {}
+    for row in got:
+        slots.setdefault(row.shard, []).append(row.slot)
+        mixture.setdefault(row.shard, []).append(rows[row.doc_id][2])
+    assert sorted(slots) == list(range(24)) and {len(found) for found in slots.values()} <= {41, 42}
+    assert all(sorted(found) == list(range(len(found))) for found in slots.values())
+    web = sum(source == "web" for _, _, source in rows) / 1003
+    assert all(abs(found.count("web") - web * len(found)) < 3 for found in mixture.values())
