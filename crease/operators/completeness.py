@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.common import latest_by
+from crease.operators.players import player_season_stats
 from crease.operators.prepare import latest_match_records, with_match_date
 
 COMPARED_FIELDS = ["match_date", "city", "venue", "team1", "team2", "toss_winner", "toss_decision", "winner",
                    "win_by_runs", "win_by_wickets", "player_of_match", "umpire1", "umpire2"]
 MARGINS = ("win_by_runs", "win_by_wickets")
+# Published lists of season totals and their column with the total.
+PUBLISHED_TOTALS = {"Most Runs": "Runs", "Most Wickets": "Wkts"}
 
 
 def missing_deliveries(d: DataFrame, m: DataFrame) -> DataFrame:
@@ -60,3 +63,26 @@ def source_differences(m: DataFrame, documents: DataFrame) -> DataFrame:
     rows = F.when(F.col("record").isNull(), unknown).otherwise(
         F.filter(compared, lambda pair: ~pair["table_value"].eqNullSafe(pair["document_value"])))
     return pairs.select("match_id", F.explode(rows).alias("row"), "file_path").select("match_id", "row.*", "file_path")
+
+
+def published_total_differences(entries: DataFrame, d: DataFrame, m: DataFrame) -> DataFrame:
+    """(stat, year, row_no, player, published, computed) where published totals and deliveries disagree.
+
+    ``entries`` are cells of published leaderboards. An entry is listed if its total is no number
+    or not the computed one, and a player without an entry if they have more than the lowest total
+    published for that year. Entries without a player are passed over.
+    """
+    def cell(column: Column) -> Column:
+        return F.max(F.when(F.col("column") == column, F.col("value")))
+    total_column = F.element_at(F.create_map(*(F.lit(x) for stat in PUBLISHED_TOTALS.items() for x in stat)), F.col("stat"))
+    lists = (entries.where(F.col("stat").isin(*PUBLISHED_TOTALS)).groupBy("stat", "year", "row_no")
+                    .agg(cell(F.lit("Player")).alias("player"), cell(total_column).alias("given")).where("player <> ''")
+                    .withColumn("published", F.when(F.col("given").rlike(r"\A[0-9]+\z"), F.col("given").try_cast("bigint"))))
+    lowest = lists.groupBy("stat", "year").agg(F.min("published").alias("lowest"))
+    totals = F.explode(F.create_map(F.lit("Most Runs"), F.col("total_runs"), F.lit("Most Wickets"), F.col("total_wickets")))
+    computed = player_season_stats(d, m).select("season", "player", totals.alias("stat", "computed"))
+    computed = computed.join(lowest.withColumn("season", F.concat(F.lit("IPL-"), F.col("year").cast("string"))), ["season", "stat"])
+    both = lists.drop("given").join(computed.select("stat", "year", "player", "computed", "lowest"), ["stat", "year", "player"], "full_outer")
+    total = F.coalesce("computed", F.lit(0))
+    differs = F.when(F.col("row_no").isNull(), F.col("computed") > F.col("lowest")).otherwise(~F.col("published").eqNullSafe(total))
+    return both.where(differs).select("stat", "year", "row_no", "player", "published", total.cast("bigint").alias("computed"))

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +29,9 @@ MAX_ITERATIONS = 10_000
 
 
 def check_converged(model) -> None:
-    """Fail if a logistic fit ended without converging."""
-    if isinstance(model, LogisticRegressionModel) and model.summary.totalIterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"the logistic fit did not converge in {MAX_ITERATIONS} iterations")
+    """Fail if an iterative fit ended without converging."""
+    if isinstance(model, (LogisticRegressionModel, LinearRegressionModel)) and model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
 
 
 def _held_out() -> F.Column:

@@ -265,3 +265,17 @@ def player_record(d: DataFrame, player: str) -> DataFrame:
         rate(F.col("total_runs"), F.col("balls_faced"), 100.0).alias("strike_rate"),
         "fours", "sixes", "matches", "total_wickets", "runs_conceded",
         rate(F.col("runs_conceded"), F.col("_legal_bowled") / F.lit(6.0)).alias("economy_rate"))
+
+
+def name_register(d: DataFrame, m: DataFrame) -> DataFrame:
+    """(spelling, player, occurrences): every spelling of a player name and the name it stands for.
+
+    Spellings that differ in case or outer white space only are one player, called by the most
+    frequent of them. Names are counted before they are compared, so only distinct spellings meet.
+    """
+    columns = ["batsman", "non_striker", "bowler", "player_dismissed"]
+    named = d.select(F.explode(F.array(*columns)).alias("spelling")).union(m.select("player_of_match"))
+    counted = named.where("spelling is not null").groupBy("spelling").agg(F.count("*").alias("occurrences"))
+    same_player = F.lower(F.regexp_replace("spelling", r"(?U)\A\s+|\s+\z", ""))
+    usual = Window.partitionBy(same_player).orderBy(F.desc("occurrences"), "spelling")
+    return counted.select("spelling", F.first("spelling").over(usual).alias("player"), "occurrences")

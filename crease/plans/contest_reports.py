@@ -1,10 +1,10 @@
-"""Venue, run-rate and matchup reports, with DuckDB statements of their results."""
+"""Venue, run-rate, matchup, form and chase reports, with DuckDB statements of their results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import contests
+from crease.operators import contests, form
 from crease.plans.duckdb_sql import LATEST_MATCHES, LEGAL, WICKET, canon, dated, rate
 from crease.sources.tables import deliveries, match_info
 
@@ -21,6 +21,21 @@ def season_net_run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return contests.season_net_run_rate(deliveries(spark, data_dir), match_info(spark, data_dir))
 
 
+def batting_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and strike rate of every batter over their latest ten innings, after each innings."""
+    return form.batting_form(deliveries(spark, data_dir))
+
+
+def chase_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, runs needed and required rate of every chase after each over."""
+    return form.chase_progress(deliveries(spark, data_dir))
+
+
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per ball of batters and bowlers, allowing for the opponents they faced."""
+    return form.opponent_adjusted_ratings(deliveries(spark, data_dir))
+
+
 _LEGAL_BALLS = f"count(*) FILTER (WHERE {LEGAL})"
 _LATEST_DELIVERIES = """(SELECT * FROM deliveries
   QUALIFY row_number() OVER (PARTITION BY match_id, innings, over_no, ball_no ORDER BY recorded_at DESC) = 1)"""
@@ -52,3 +67,23 @@ SEASON_NET_RUN_RATE_SQL = f"""WITH i AS (
     CAST(sum(ra) AS BIGINT) AS runs_against, CAST(sum(ba) AS BIGINT) AS balls_against FROM s GROUP BY 1, 2)
   SELECT *, round_even(coalesce(runs_for / nullif(balls_for / 6, 0), 0) - coalesce(runs_against / nullif(balls_against / 6, 0), 0), 3)
     AS net_run_rate FROM t"""
+
+BATTING_FORM_SQL = f"""WITH i AS (SELECT match_id, innings, batsman AS batter, sum(runs_off_bat) AS runs, {_LEGAL_BALLS} AS balls
+    FROM {_LATEST_DELIVERIES} GROUP BY ALL),
+  o AS (SELECT i.*, row_number() OVER (PARTITION BY batter ORDER BY start, match_id, innings) AS at
+    FROM i JOIN (SELECT match_id, min(bowled_at) AS start FROM {_LATEST_DELIVERIES} GROUP BY 1) USING (match_id))
+  SELECT a.match_id, a.innings, a.batter, CAST(a.runs AS BIGINT) AS runs, a.balls, count(*) AS form_innings,
+    CAST(sum(b.runs) AS BIGINT) AS form_runs, {rate('sum(b.runs)', 'sum(b.balls)', ' * 100')} AS form_strike_rate
+  FROM o a JOIN o b ON a.batter = b.batter AND b.at BETWEEN a.at - 9 AND a.at GROUP BY ALL"""
+
+CHASE_PROGRESS_SQL = f"""WITH d AS (SELECT * FROM {_LATEST_DELIVERIES}),
+  t AS (SELECT match_id, sum(total_runs) + 1 AS target FROM d WHERE innings = 1 GROUP BY 1),
+  o AS (SELECT DISTINCT match_id, over_no FROM d WHERE innings = 2),
+  s AS (SELECT o.match_id, o.over_no, any_value(target) AS target, sum(total_runs) AS runs, count(player_dismissed) AS wickets,
+      {_LEGAL_BALLS} AS balls
+    FROM o JOIN t USING (match_id) JOIN d ON d.match_id = o.match_id AND d.innings = 2 AND d.over_no <= o.over_no GROUP BY 1, 2)
+  SELECT match_id, over_no, CAST(target AS BIGINT) AS target, CAST(runs AS BIGINT) AS runs, wickets, balls,
+    CAST(greatest(target - runs, 0) AS BIGINT) AS runs_needed, greatest(120 - balls, 0) AS balls_left,
+    CASE WHEN target <= runs THEN 0.0 WHEN balls < 120 THEN round_even((target - runs) * 6 / (120 - balls), 2) END
+      AS required_rate
+  FROM s"""

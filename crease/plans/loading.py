@@ -3,8 +3,7 @@
 Each job reads raw tables from a data folder, runs the loading operators and
 writes its outputs (clean tables, quarantines) into a fresh folder under the
 session's shared checkpoint folder; it returns the main output as read back
-from storage. Counts that a load reports (unparsed dates, problems per rule)
-are read from the written tables, a scan of one column.
+from storage. Unreadable dates are counted while the rows are written.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from crease.operators import prepare
 from crease.operators import quality
 from crease.operators import leaderboards as lb
 from crease.plans.duckdb_sql import LATEST_MATCHES, dated
-from crease.plans.tables import CSV_READ_OPTIONS, upsert_latest, write_csv, write_parquet
+from crease.plans.tables import CSV_READ_OPTIONS, upsert_latest, write_counted, write_csv, write_parquet
 from crease.session import run_folder
 from crease.sources import json_docs, leaderboard_files as lbf, match_files as mf
 from crease.sources.delivery_files import read_delivery_files
@@ -35,14 +34,12 @@ def load_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     # Decode and split every file once for the clean rows and the quarantined lines.
     lines = mf.file_lines(files).persist(StorageLevel.MEMORY_AND_DISK)
     loaded = mf.load_match_files(files, lines=lines)
-    write_parquet(loaded.matches.select(*mf.LOADED_COLUMNS, "date"), f"{out}/matches")
+    stats = write_counted(loaded.matches.select(*mf.LOADED_COLUMNS, "date"), f"{out}/matches",
+                          {"rows": F.count("*"), "unread": F.count_if(F.col("match_date").isNull())})
     write_parquet(loaded.bad_lines, f"{out}/quarantine_lines")
     lines.unpersist()
     write_parquet(loaded.rejected_files, f"{out}/rejected_files")
-    stats = (spark.read.parquet(f"{out}/matches").select("match_date")
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.count_if(F.col("match_date").isNull()).alias("unparsed")).first())
-    log.warning("match files loaded: %s rows, %s with unreadable dates", stats.rows, stats.unparsed)
+    log.warning("match files loaded: %s rows, %s with unreadable dates", stats["rows"], stats["unread"])
     rejected = spark.read.parquet(f"{out}/rejected_files").count()
     if rejected:
         log.warning("%s match files without a date column rejected; listed in %s/rejected_files",
@@ -59,11 +56,10 @@ def prepare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match table with parsed dates and seasons, written partitioned by season."""
     out = run_folder(spark, "prepare_matches")
     prepared = prepare.with_match_date(match_info(spark, data_dir))
-    write_parquet(prepared, f"{out}/matches", ["season"])
-    written = spark.read.parquet(f"{out}/matches")
-    unparsed = written.where(F.col("season") == "IPL-UnknownDate").where(F.col("match_date").isNull()).count()
-    log.warning("prepared matches: %s rows with unreadable dates", unparsed)
-    return written
+    unread = {"unread": F.count_if(F.col("match_date").isNull())}
+    counts = write_counted(prepared, f"{out}/matches", unread, ["season"])
+    log.warning("prepared matches: %s rows with unreadable dates", counts["unread"])
+    return spark.read.parquet(f"{out}/matches")
 
 
 def current_match_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +72,15 @@ MERGED_COLUMNS = ["match_id", "source", "version_time", "date", "city", "team1",
                   "toss_winner", "toss_decision", "winner", "player_of_match"]
 
 
-def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match versions from the match table and from raw files, with their precedence."""
+def match_candidates(spark: SparkSession, data_dir: str, loaded: mf.LoadedMatchFiles | None = None) -> DataFrame:
+    """Match versions from the match table and from raw files, which may be passed as ``loaded`` already."""
     table_rows = match_info(spark, data_dir).select(
         "match_id", F.lit("table").alias("source"), F.col("updated_at").alias("version_time"),
         "date", "city", "team1", "team2", "toss_winner", "toss_decision", "winner",
         "player_of_match", F.lit(None).cast("string").alias("file_path"),
         F.lit(None).cast("int").alias("line_no"))
-    files = read_table(spark, data_dir, "match_files")
-    loaded = mf.load_match_files(files).matches
-    file_rows = loaded.select(
+    loaded = loaded or mf.load_match_files(read_table(spark, data_dir, "match_files"))
+    file_rows = loaded.matches.select(
         "match_id", F.lit("file").alias("source"), F.col("modified_at").alias("version_time"),
         "date", "city", "team1", "team2", "toss_winner", "toss_decision", "winner",
         "player_of_match", "file_path", "line_no")
@@ -309,7 +304,7 @@ _DECODED_FILES = f"""(SELECT file_path, modified_at, content,
                             WHEN starts_with(hex(content), 'EFBBBF') THEN substr(try(decode(content)), 2)
                             ELSE try(decode(content)) END, '\\r?\\n') AS lines
   FROM match_files)"""
-_FILE_LINES = f"""(SELECT *, list_contains(header, 'date') OR list_contains(header, 'Date') AS date_column
+FILE_HEADERS = f"""(SELECT *, list_contains(header, 'date') OR list_contains(header, 'Date') AS date_column
   FROM (SELECT file_path, modified_at, CASE WHEN utf8 THEN 'utf-8' ELSE 'latin-1' END AS encoding, bom, crlf,
           list_transform(regexp_extract_all(',' || lines[1], '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS header,
           lines FROM {_DECODED_FILES}))"""
@@ -327,16 +322,17 @@ FILE_ENCODING_REPORT_SQL = f"""SELECT file_path, encoding, bom, crlf, date_colum
     CAST(len(list_filter(lines[2:], lambda l: length(l) > 0)) AS BIGINT) AS data_lines,
     CAST(len(list_filter(lines[2:], lambda l: length(l) > 0
          AND len(regexp_extract_all(',' || l, '{_FIELDS_RE}', 1)) < len(header))) AS BIGINT) AS short_lines
-  FROM {_FILE_LINES}"""
+  FROM {FILE_HEADERS}"""
 
-_BOUND_FILE_ROWS = f"""(WITH l AS (
+BOUND_FILE_ROWS = f"""(WITH l AS (
     SELECT file_path, modified_at, encoding, header, unnest(lines) AS line,
       generate_subscripts(lines, 1) AS line_no
-    FROM {_FILE_LINES} WHERE date_column),
+    FROM {FILE_HEADERS} WHERE date_column),
   f AS (SELECT file_path, modified_at, encoding, header, CAST(line_no AS INTEGER) AS line_no,
       list_transform(regexp_extract_all(',' || line, '{_FIELDS_RE}', 1), lambda x: {_UNQUOTE}) AS fields
     FROM l WHERE line_no > 1 AND length(line) > 0)
   SELECT file_path, line_no, modified_at, encoding,
+      list_contains(header, 'Season') AS has_season, {_field('Season')} AS own_season,
       TRY_CAST({_field('match_id')} AS BIGINT) AS match_id,
       (CASE WHEN {_DATE_FIELD} IN ('', 'NA', 'N/A', 'null', 'NaN', 'nan') THEN NULL ELSE {_DATE_FIELD} END) AS date,
       {_field('city')} AS city, {_field('venue')} AS venue, {_field('team1')} AS team1,
@@ -351,10 +347,10 @@ _BOUND_FILE_ROWS = f"""(WITH l AS (
 LOAD_MATCH_FILES_SQL = f"""SELECT file_path, line_no, encoding, match_id, match_date, season, city, venue, team1,
     team2, toss_winner, toss_decision, result, winner, win_by_runs, win_by_wickets, player_of_match,
     umpire1, umpire2
-  FROM {dated(_BOUND_FILE_ROWS)}"""
+  FROM {dated(BOUND_FILE_ROWS)}"""
 
 MATCH_FILES_INCREMENTAL_LOAD_SQL = f"""SELECT file_path, line_no, match_id, match_date, season, team1, team2, winner
-  FROM {dated(_BOUND_FILE_ROWS)}"""
+  FROM {dated(BOUND_FILE_ROWS)}"""
 
 MERGE_MATCH_FILES_INTO_MATCHES_SQL = f"""WITH c AS (
     SELECT match_id, 'table' AS source, updated_at AS version_time, date, city, team1, team2, toss_winner,
@@ -364,7 +360,7 @@ MERGE_MATCH_FILES_INTO_MATCHES_SQL = f"""WITH c AS (
     UNION ALL
     SELECT match_id, 'file', modified_at, date, city, team1, team2, toss_winner, toss_decision, winner,
       player_of_match, 1, file_path, line_no
-    FROM {_BOUND_FILE_ROWS})
+    FROM {BOUND_FILE_ROWS})
   SELECT match_id, source, version_time, date, city, team1, team2, toss_winner, toss_decision, winner,
     player_of_match
   FROM c WHERE match_id IS NOT NULL

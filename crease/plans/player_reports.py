@@ -50,6 +50,11 @@ def match_result_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check(deliveries(spark, data_dir), match_info(spark, data_dir))
 
 
+def player_name_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a player name and the one name that it stands for."""
+    return po.name_register(deliveries(spark, data_dir), match_info(spark, data_dir))
+
+
 # Check SQL (DuckDB) stating each report's result over the raw tables.
 def _batting_sql(keys: str, source: str) -> str:
     legal_n = f"count(*) FILTER (WHERE {LEGAL})"
@@ -164,3 +169,10 @@ PARTNERSHIP_RECORDS_SQL = f"""WITH cur AS (SELECT * FROM deliveries
   SELECT season, wicket_no, match_id, innings, batter_a, batter_b, runs, balls
   FROM p JOIN {MATCH_SEASONS} s USING (match_id)
   QUALIFY row_number() OVER (PARTITION BY season, wicket_no ORDER BY runs DESC, match_id, innings) = 1"""
+
+PLAYER_NAME_REGISTER_SQL = r"""WITH n AS (SELECT unnest([batsman, non_striker, bowler, player_dismissed]) AS spelling FROM deliveries
+    UNION ALL SELECT player_of_match FROM match_info),
+  c AS (SELECT spelling, count(*) AS occurrences, lower(regexp_replace(spelling, '^\s+|\s+$', '', 'g')) AS same
+    FROM n WHERE spelling IS NOT NULL GROUP BY 1)
+  SELECT a.spelling, b.spelling AS player, a.occurrences
+  FROM c a JOIN (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY same ORDER BY occurrences DESC, spelling) = 1) b USING (same)"""

@@ -5,14 +5,15 @@ per batch, and reading it takes the newest row per key over all finished batches
 A batch never changes what others wrote: a driver lost while writing leaves an
 unfinished subfolder that readers pass over and a replay overwrites. Since the
 newest version of a key is a maximum, batches may repeat or come in any order.
-``compact`` folds all finished batches into one.
+``compact`` folds all finished batches into one. ``TableWriter`` does so while it
+writes and deletes the batches that it wrote itself once they are folded.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.operators.common import latest_by
@@ -47,7 +48,9 @@ def read_current(spark: SparkSession, table: str, keys: list[str], version: str
                if before_batch is None or int(name.rpartition("-")[2]) < before_batch]
     if not folders:
         return None
-    return latest_by(spark.read.parquet(*[f"{table}/{name}" for name in folders]), keys, version)
+    rows = spark.read.parquet(*[f"{table}/{name}" for name in folders])
+    # A single folder has one row per key already.
+    return rows if len(folders) == 1 else latest_by(rows, keys, version)
 
 
 def next_batch(spark: SparkSession, table: str) -> int:
@@ -70,12 +73,59 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[
 def compact(spark: SparkSession, table: str, keys: list[str], version: str | Column) -> None:
     """Fold all finished batches into one folder, which counts once it is complete.
 
-    Run it while no batch is being written. Folders that it replaces stay in place.
+    Run it while no batch is being written. Folders that it replaces stay in place, so
+    readers that have opened them can go on. A table of one folder stays as it is.
     """
-    current = read_current(spark, table, keys, version)
-    if current is not None:
-        last = current_folders(spark, table)[-1].rpartition("-")[2]
-        current.write.mode("overwrite").parquet(f"{table}/{COMPACTED}{last}")
+    folders = current_folders(spark, table)
+    if len(folders) > 1:
+        last = folders[-1].rpartition("-")[2]
+        read_current(spark, table, keys, version).write.mode("overwrite").parquet(f"{table}/{COMPACTED}{last}")
+
+
+class TableWriter:
+    """Adds batches to a current-state table and keeps the number of its folders small.
+
+    After every ``fold_every`` batches all are folded into one folder. Those it replaces are
+    deleted one fold later, so whoever opened the table before a fold has until the next one
+    to read it. Only folders that this writer made are deleted; what an earlier, stopped run
+    left behind stays, and readers pass over it.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, keys: list[str], version: str | Column, fold_every: int = 50):
+        self.spark, self.table, self.keys, self.version, self.fold_every = spark, table, keys, version, fold_every
+        self.made: set[str] = set()
+        self.replaced: set[str] = set()
+        self.since_fold = 0
+
+    def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Add ``batch``; a replayed batch gives its ``batch_id`` again."""
+        number = next_batch(self.spark, self.table) if batch_id is None else batch_id
+        upsert_latest(self.spark, self.table, batch, self.keys, self.version, number)
+        self.made.add(f"{BATCH}{number:012d}")
+        self.since_fold += 1
+        if self.since_fold >= self.fold_every:
+            self.fold()
+
+    def read(self) -> DataFrame | None:
+        return read_current(self.spark, self.table, self.keys, self.version)
+
+    def fold(self) -> None:
+        """Fold all batches into one and delete what the fold before this one replaced."""
+        self.delete_replaced()
+        before = set(current_folders(self.spark, self.table))
+        compact(self.spark, self.table, self.keys, self.version)
+        current = set(current_folders(self.spark, self.table))
+        self.made |= current - before
+        self.replaced = self.made - current
+        self.since_fold = 0
+
+    def delete_replaced(self) -> None:
+        """Delete this writer's folders that the last fold replaced. No reader may still use them."""
+        for name in self.replaced:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.table}/{name}")
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.made -= self.replaced
+        self.replaced = set()
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -85,6 +135,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, counts: dict[str, Column],
+                  partition_by: list[str] | None = None) -> dict[str, int]:
+    """Write ``df`` and return the aggregates ``counts`` of its rows, taken in the same pass."""
+    seen = Observation()
+    write_parquet(df.observe(seen, *(count.alias(name) for name, count in counts.items())), path, partition_by)
+    return seen.get
+
+
 CSV_READ_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 ROWS_PER_CSV_FILE = 1_000_000

@@ -6,7 +6,8 @@ writes each micro-batch with ``foreachBatch`` so that a replayed batch after a
 failure gives the same table:
 
 * upserts keep, per key, the row with the greatest version, so merging a
-  batch twice changes nothing; a batch writes only its own rows;
+  batch twice changes nothing; a batch writes only its own rows, and many
+  batches are folded into one as the table grows;
 * appends go to a folder named by the batch id and overwrite it on replay.
 
 A stopped job restarted on the same checkpoint resumes after the last
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.scoring import legal_ball
 from crease.operators.prepare import DELIVERY_KEY
-from crease.plans.tables import finished_folders, read_current, upsert_latest, write_parquet
+from crease.plans.tables import TableWriter, finished_folders, write_parquet
 from crease.session import run_folder
 from crease.sources import match_files as mf
 from crease.sources.tables import table_path
@@ -66,13 +67,9 @@ def run_available(stream_writer, checkpoint: str) -> None:
 def run_dedupe_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
                           max_files: int | None = None) -> DataFrame:
     """Keep one current row per delivery position, the one recorded last."""
-    table = f"{out}/deliveries"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at", batch_id)
-
-    run_available(read_feed(spark, feed, max_files).writeStream.foreachBatch(merge), f"{out}/_checkpoint")
-    return read_current(spark, table, DELIVERY_KEY, "recorded_at")
+    table = TableWriter(spark, f"{out}/deliveries", DELIVERY_KEY, "recorded_at")
+    run_available(read_feed(spark, feed, max_files).writeStream.foreachBatch(table.upsert), f"{out}/_checkpoint")
+    return table.read()
 
 
 def dedupe_delivery_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,16 +93,12 @@ def run_live_innings_scores(spark: SparkSession, feed: FeedLocation, out: str,
     The stream keeps the current deliveries, with only the columns a score needs; scores are
     summed from them when read, so a correction never has to be taken out of a stored sum.
     """
-    table = f"{out}/deliveries"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, table, batch, DELIVERY_KEY, "recorded_at", batch_id)
-
+    table = TableWriter(spark, f"{out}/deliveries", DELIVERY_KEY, "recorded_at")
     needed = [*DELIVERY_KEY, "total_runs", "player_dismissed", "wide_runs", "noball_runs",
               "bowled_at", "recorded_at"]
     stream = read_feed(spark, feed, max_files).select(*needed)
-    run_available(stream.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
-    return innings_scores(read_current(spark, table, DELIVERY_KEY, "recorded_at"))
+    run_available(stream.writeStream.foreachBatch(table.upsert), f"{out}/_checkpoint")
+    return innings_scores(table.read())
 
 
 def live_innings_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +110,13 @@ def live_innings_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_keyed_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str],
                          out: str) -> DataFrame:
     """Run a streaming aggregation in update mode, upserting changed keys per batch."""
-    table = f"{out}/result"
+    table = TableWriter(spark, f"{out}/result", keys, "_batch")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, table, batch.withColumn("_batch", F.lit(batch_id)), keys, "_batch", batch_id)
+        table.upsert(batch.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     run_available(aggregated.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoint")
-    return read_current(spark, table, keys, "_batch").drop("_batch")
+    return table.read().drop("_batch")
 
 
 def run_batting_totals(spark: SparkSession, feed: FeedLocation, out: str,
@@ -216,6 +209,12 @@ def match_files_incremental_load(spark: SparkSession, data_dir: str) -> DataFram
     return run_match_files_load(spark, table_feed(data_dir, "match_files"), out)
 
 
+def table_content(current: DataFrame) -> DataFrame:
+    """(match_id, deliveries, total_runs, last_recorded_at): what a stored delivery table holds of each match."""
+    return current.groupBy("match_id").agg(F.count("*").alias("deliveries"), F.sum("total_runs").cast("long").alias("total_runs"),
+                                           F.max("recorded_at").alias("last_recorded_at"))
+
+
 # Check SQL (DuckDB) stating each feed job's final result once every row has arrived.
 _LATEST_DELIVERIES = """(SELECT * FROM deliveries
   QUALIFY row_number() OVER (PARTITION BY match_id, innings, over_no, ball_no ORDER BY recorded_at DESC) = 1)"""
@@ -241,3 +240,6 @@ LATE_DELIVERY_MONITOR_SQL = """SELECT match_id, count(*) AS late_rows,
   CAST(max(delay_us) // 1000000 AS BIGINT) AS max_delay_seconds FROM (
   SELECT match_id, epoch_us(recorded_at) - epoch_us(bowled_at) AS delay_us FROM deliveries)
   WHERE delay_us > CAST(3600 AS BIGINT) * 1000000 GROUP BY 1"""
+
+DELIVERY_TABLE_CONTENT_SQL = f"""SELECT match_id, count(*) AS deliveries, CAST(sum(total_runs) AS BIGINT) AS total_runs,
+  max(recorded_at) AS last_recorded_at FROM {_LATEST_DELIVERIES} GROUP BY 1"""

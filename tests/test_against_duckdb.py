@@ -6,6 +6,7 @@ import pytest
 
 from crease.plans import analytics as an
 from crease.plans import completeness_reports as cr
+from crease.plans import dashboard_reports as dr
 from crease.plans import leaderboard_reports as lr
 from crease.plans import loading as ld
 from crease.plans import match_reports as mr
@@ -94,6 +95,11 @@ CASES = [
     (cr.missing_deliveries_report, cr.MISSING_DELIVERIES_SQL),
     (cr.reconcile_match_sources, cr.RECONCILE_MATCH_SOURCES_SQL),
     (sp.season_pages_stream, sp.SEASON_PAGES_SQL),
+    (cr.published_totals_check, cr.PUBLISHED_TOTALS_CHECK_SQL),
+    (pr.player_name_register, pr.PLAYER_NAME_REGISTER_SQL),
+    (dr.refresh_dashboard_tables, dr.REFRESH_DASHBOARD_TABLES_SQL),
+    (dr.match_file_reports, dr.MATCH_FILE_REPORTS_SQL),
+    (dr.match_change_log, dr.MATCH_CHANGE_LOG_SQL),
 ]
 
 

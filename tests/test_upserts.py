@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from crease.operators.prepare import latest_match_records
-from crease.plans.tables import compact, read_current, upsert_latest
+from crease.plans.tables import TableWriter, compact, finished_folders, read_current, upsert_latest
 from crease.sources.tables import match_info
 
 
@@ -45,3 +45,23 @@ def test_unfinished_batch_is_passed_over_and_replayed(spark):
     assert rows(upsert_latest(spark, table, new, ["k"], "v", batch_id=1)) == [(1, 2, "c"), (2, 1, "b")]
     compact(spark, table, ["k"], "v")
     assert rows(upsert_latest(spark, table, old, ["k"], "v")) == [(1, 2, "c"), (2, 1, "b")]
+
+
+def test_writer_folds_batches_and_deletes_only_its_own(spark):
+    table = tempfile.mkdtemp(prefix="crease-upsert-") + "/t"
+    version = lambda v: spark.createDataFrame([(k, v, f"{k}-{v}") for k in range(v % 4 + 1)], "k int, v int, x string")
+    upsert_latest(spark, table, version(3), ["k"], "v")  # of an earlier run
+    writer = TableWriter(spark, table, ["k"], "v", fold_every=3)
+    for v in (4, 5, 6, 7, 8):
+        writer.upsert(version(v))
+    opened = writer.read()
+    expected = rows(opened)
+    assert expected == [(k, v, f"{k}-{v}") for k, v in enumerate((8, 7, 7, 7))]
+    writer.fold()
+    assert rows(opened) == rows(writer.read()) == expected
+    writer.fold()
+    writer.delete_replaced()
+    assert rows(writer.read()) == expected
+    assert finished_folders(spark, table) == ["batch-000000000000", "compacted-000000000005"]
+    writer.upsert(version(9))
+    assert rows(writer.read())[:2] == [(0, 9, "0-9"), (1, 9, "1-9")]
