@@ -3,15 +3,18 @@
 The pages of a host come from few templates, so the main text stands in the same
 container on most of them. Each page names the outermost article or main element that
 holds its headings and most of its text, as a path of tags and classes with numbers
-removed, or else the whole page without menus and the like. The paths are counted per
-host, and every page is read again with its host's winning path. A page whose headings
-or text stand outside this container uses its own.
+removed. Where it has none, its containers are scored by the text outside lists of links:
+the innermost one that holds most of it wins, widened as long as that adds no such list,
+so that titles and leads stay. The paths are counted per host, and every page is read
+again with its host's winning path. A page whose headings or text stand outside this
+container uses its own.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +31,11 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 NEVER_TEXT = {"script", "style", "nav", "footer", "aside", "form", "noscript", "template", "button", "select", "svg",
               "iframe", "object", "dialog", "head", "title", "menu", "textarea", "canvas", "video", "audio"}
+# Of these, parts of the page's layout, which may be left unclosed and then seem to hold what follows.
+LAYOUT = {"nav", "footer", "aside", "form", "dialog", "menu"}
 # Words in a class, id or role that mark parts beside the main text.
 BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-          "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
+          "colophon", "consent", "cookie", "cookies", "copyright", "disqus", "footer", "imprint", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
           "notice", "pagination", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social",
           "sponsor", "sponsored", "subscribe", "toolbar", "complementary", "contentinfo"}
 # Words that only place or shape such a part: "sidebar-left" is one, "no-sidebar" and "comments-open" are not.
@@ -38,6 +43,8 @@ SHAPE = {"area", "bar", "block", "bottom", "box", "button", "buttons", "containe
          "link", "links", "list", "main", "page", "primary", "right", "secondary", "section", "site", "slot", "top", "unit",
          "widget", "wrap", "wrapper"}
 MOST = 0.8
+# So many links without other text are a menu.
+LIST_OF_LINKS = 2
 
 
 def marks(names: str, words: set[str]) -> bool:
@@ -54,22 +61,38 @@ class Blocks(HTMLParser):
 
     ``blocks`` holds (containers, text); a container is (path, number), numbered in page order.
     A part whose name sets it beside the text stays if it holds most of the page's text.
+    ``links`` holds for each block how many links it consists of, 0 for headings and other text.
+    Start tags at the positions ``ignored`` are read as if they were absent.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, ignored: frozenset[tuple] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.ignored = ignored
+        self.hidden: dict[tuple, int] = {}  # characters in every skipped part, by its position
+        self.unclosed: dict[str, set[tuple]] = {}  # positions of layout parts without end tag
+        self.links: list[int] = []
+        self.in_link = False
+        self.link_count = self.link_chars = 0
         self.blocks: list[tuple[tuple, str]] = []
-        self.open: list[tuple[str, bool, tuple, tuple]] = []  # tag, skipped, containers, parts named as beside the text
+        # Tag, position of the skipped part if any, containers, parts named as beside the text, own position.
+        self.open: list[tuple[str, tuple | None, tuple, tuple, tuple]] = []
         self.beside: list[tuple] = []  # for every block
-        self.in_heading = False
+        self.in_heading = self.in_title = False
         self.headings: set[str] = set()
+        self.titles: set[str] = set()  # second-level headings included
         self.parts: list[str] = []
         self.count = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.note_unclosed(self.open)
         self.leave_out_beside()
 
+    def note_unclosed(self, left: list) -> None:
+        for tag, *_, position in left:
+            if tag in LAYOUT:
+                self.unclosed.setdefault(tag, set()).add(position)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
@@ -78,6 +101,11 @@ class Blocks(HTMLParser):
             self.beside.append(self.open[-1][3] if self.open else ())
             if self.in_heading:
                 self.headings.add(text)
+            if self.in_title:
+                self.titles.add(text)
+            only_links = self.link_chars >= len(text.replace(" ", "")) and not self.in_title
+            self.links.append(self.link_count if only_links else 0)
+        self.link_count, self.link_chars = int(self.in_link), 0
 
     def leave_out_beside(self) -> None:
         inside: dict[int, int] = {}
@@ -85,10 +113,14 @@ class Blocks(HTMLParser):
             for part in parts:
                 inside[part] = inside.get(part, 0) + len(text)
         total = sum(len(text) for _, text in self.blocks)
-        self.blocks = [block for block, parts in zip(self.blocks, self.beside)
-                       if all(inside[part] >= MOST * total for part in parts)]
+        stays = [all(inside[part] >= MOST * total for part in parts) for parts in self.beside]
+        self.blocks = list(compress(self.blocks, stays))
+        self.links = list(compress(self.links, stays))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "a":
+            self.in_link = True
+            self.link_count += 1
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -96,16 +128,19 @@ class Blocks(HTMLParser):
                 return
         else:
             self.end_block()
-            self.in_heading = tag == "h1"
+            self.in_heading, self.in_title = tag == "h1", tag in ("h1", "h2")
         if tag in VOID:
             return
         attributes = dict(attrs)
-        skipped, containers, beside = self.open[-1][1:] if self.open else (False, (), ())
+        skipped, containers, beside = self.open[-1][1:4] if self.open else (None, (), ())
         named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
         in_text = any(path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main") for path, _ in containers)
-        skipped = (skipped or tag in NEVER_TEXT or (not in_text and tag == "header")
-                   or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-                   or "display:none" in (attributes.get("style") or "").replace(" ", "").lower())
+        if not skipped and (tag in NEVER_TEXT or (not in_text and tag == "header")
+                            or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+                            or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()):
+            if self.getpos() in self.ignored:
+                return
+            skipped = self.getpos()
         aside = named and tag not in ("body", "html") and not skipped and (
             marks(named, BESIDE) or (not in_text and tag not in ("article", "main") and marks(named, {"header"})))
         if aside:
@@ -115,43 +150,88 @@ class Blocks(HTMLParser):
             beside = (*beside, self.count)
         if tag in CONTAINERS and not skipped:
             self.count += 1
-            classes = ".".join(sorted(re.sub(r"\d+", "", name) for name in (attributes.get("class") or "").lower().split()))
+            names = (attributes.get("class") or attributes.get("id") or "").lower().replace("/", "")
+            classes = ".".join(sorted(re.sub(r"\d+", "", name) for name in names.split()))
             above = containers[-1][0] if containers else ""
             containers = (*containers, (f"{above}/{tag}{'.' + classes if classes else ''}", self.count))
         if tag in CONTAINERS or skipped or aside or tag in INLINE:
-            self.open.append((tag, skipped, containers, beside))
+            self.open.append((tag, skipped, containers, beside, self.getpos()))
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
         if tag not in INLINE:
             self.end_block()
-            self.in_heading = False
+            self.in_heading = self.in_title = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 if self.open[-1][3] != (self.open[i - 1][3] if i else ()):
                     self.end_block()
+                self.note_unclosed(self.open[i + 1:])
                 del self.open[i:]
                 return
             if tag in INLINE and self.open[i][0] not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
+        skipped = self.open[-1][1] if self.open else None
+        if skipped:
+            self.hidden[skipped] = self.hidden.get(skipped, 0) + len(data.strip())
+            return
+        self.parts.append(data)
+        if self.in_link:
+            self.link_chars += len("".join(data.split()))
+
+
+def read_page(html: str | None) -> Blocks:
+    """The blocks of a page. A menu or the like without end tag that seems to hold most of the text holds none."""
+    page = Blocks(html or "")
+    ignored: frozenset[tuple] = frozenset()
+    while True:
+        shown = sum(len(text) for _, text in page.blocks)
+        # All parts of a kind are ignored together, so a page is read again once for each kind at most.
+        found = [parts for parts in page.unclosed.values() if any(page.hidden.get(part, 0) > shown for part in parts)]
+        if not found:
+            return page
+        ignored = ignored.union(*found)
+        page = Blocks(html or "", ignored)
 
 
 def holds_text(page: Blocks, path: str) -> bool:
-    """Whether containers of a path hold the headings and most of the text of a page."""
-    texts = text_in(page.blocks, path)
-    everything = [text for _, text in page.blocks]
-    return (sum(map(len, texts)) >= MOST * sum(map(len, everything))
-            and page.headings.intersection(everything) <= set(texts))
+    """Whether containers of a path hold the headings and most of the text of a page.
+
+    Lists of links don't count as text, and of headings one is enough where the containers are
+    not marked as the article, since the name of the site may be a heading too.
+    """
+    inside = [not path or any(p == path for p, _ in containers) for containers, _ in page.blocks]
+    text = [0 if links else len(text) for (_, text), links in zip(page.blocks, page.links)]
+    texts = set(text_in(page.blocks, path))
+    everything = {text for _, text in page.blocks}
+    titled = (page.headings & everything <= texts if is_article(path)
+              else bool(page.titles & texts) or not page.titles & everything)
+    return titled and sum(compress(text, inside)) >= MOST * sum(text)
+
+
+def is_article(path: str) -> bool:
+    return path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main")
 
 
 def main_container(page: Blocks) -> str:
-    """Path of the outermost article or main element with the text of a page, empty for the whole page."""
-    paths = {path for containers, _ in page.blocks for path, _ in containers
-             if path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main")}
-    return next((path for path in sorted(paths, key=lambda path: (path.count("/"), path)) if holds_text(page, path)), "")
+    """Path of the container with the text of a page, empty for the whole page."""
+    paths = {path for containers, _ in page.blocks for path, _ in containers}
+    outermost_first = sorted(paths, key=lambda path: (path.count("/"), path))
+    for path in filter(is_article, outermost_first):
+        if holds_text(page, path):
+            return path
+    inner = next((path for path in reversed(outermost_first) if holds_text(page, path)), "")
+    while inner:
+        outer = inner.rpartition("/")[0]
+        added = sum(links for (containers, _), links in zip(page.blocks, page.links)
+                    if (not outer or any(path == outer for path, _ in containers)) and all(path != inner for path, _ in containers))
+        if added >= LIST_OF_LINKS:
+            break
+        inner = outer
+    return inner
 
 
 def text_in(blocks: list[tuple[tuple, str]], path: str) -> list[str]:
@@ -167,7 +247,7 @@ def extracted_pages(pages: DataFrame, url_column: str = "url", html_column: str
     """
     @F.arrow_udf("struct<path: string, chars: bigint>")
     def vote(htmls: pa.Array) -> pa.Array:
-        found = [Blocks(html or "") for html in htmls.to_pylist()]
+        found = [read_page(html) for html in htmls.to_pylist()]
         return pa.StructArray.from_arrays([pa.array([main_container(page) for page in found], pa.string()),
                                            pa.array([sum(len(text) for _, text in page.blocks) for page in found], pa.int64())],
                                           ["path", "chars"])
@@ -176,7 +256,7 @@ def extracted_pages(pages: DataFrame, url_column: str = "url", html_column: str
     def main_text(htmls: pa.Array, paths: pa.Array) -> pa.Array:
         texts = []
         for html, path in zip(htmls.to_pylist(), paths.to_pylist()):
-            page = Blocks(html or "")
+            page = read_page(html)
             path = path if path and holds_text(page, path) else main_container(page)
             texts.append("\n\n".join(text_in(page.blocks, path)))
         return pa.array(texts, pa.string())

@@ -145,6 +145,25 @@ def test_page_text_keeps_title_and_lead(spark, page):
     assert {r.text for r in got} == {f"Title\n\nLead\n\n{body}"}
 
 
+ARTICLE = "<h2>The title</h2><div class=lead>A lead of some words.</div><div class=text><p>" + "Much text. " * 30 + "<p>More.</div>"
+MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    # Hosts without article elements, whose menus have names of their own.
+    f"<body><div class=top-strip><h1>Site</h1>{MENU}</div><div id=content>{ARTICLE}</div><div class=bottom-links><a href=/i>Us</a> <a href=/j>Jobs</a></div>",
+    f"<body><div id=all><div class=masthead>{MENU}</div><div class=c1>{ARTICLE}</div><div class=x>{MENU}Street 1</div></div></body>",
+    # Menus without end tag.
+    f"<body><nav>{MENU}<article>{ARTICLE}</article></body>",
+    f"<body><nav>{MENU}<div id=content>{ARTICLE}</div><footer>Owner</footer></body>",
+    # A form around the whole page.
+    f"<body><form><nav>{MENU}</nav><div id=content>{ARTICLE}</div></body>"])
+def test_page_text_without_article_elements_or_end_tags(spark, page):
+    pages = spark.createDataFrame([(1, "http://a.b/1", page), (2, "http://a.b/2", page)], "page_id long, url string, html string")
+    text = "\n\n".join(["The title", "A lead of some words.", ("Much text. " * 30).strip(), "More."])
+    assert {row.text for row in extracted_pages(pages).collect()} == {text}
+
+
 def test_quality_rules_keep_columns_and_reject_junk(spark):
     good = " ".join(f"word{i}" for i in range(50))
     rows = [(i, good + str(i), "en", None, 1) for i in range(20)] + [(50, "again and " * 40, "en", None, 1), (51, None, None, "s", 1),
