@@ -84,6 +84,7 @@ CHASE_PROGRESS_SQL = f"""WITH d AS (SELECT * FROM {_LATEST_DELIVERIES}),
     FROM o JOIN t USING (match_id) JOIN d ON d.match_id = o.match_id AND d.innings = 2 AND d.over_no <= o.over_no GROUP BY 1, 2)
   SELECT match_id, over_no, CAST(target AS BIGINT) AS target, CAST(runs AS BIGINT) AS runs, wickets, balls,
     CAST(greatest(target - runs, 0) AS BIGINT) AS runs_needed, greatest(120 - balls, 0) AS balls_left,
-    CASE WHEN target <= runs THEN 0.0 WHEN balls < 120 THEN round_even((target - runs) * 6 / (120 - balls), 2) END
+    CASE WHEN target <= runs THEN 0.0 WHEN balls < 120 THEN (q + CAST(2 * r > left_ OR (2 * r = left_ AND q % 2 = 1) AS INTEGER)) / 100 END
       AS required_rate
-  FROM s"""
+  FROM (SELECT *, 120 - balls AS left_, (target - runs) * 600 // nullif(120 - balls, 0) AS q,
+      (target - runs) * 600 % nullif(120 - balls, 0) AS r FROM s)"""
