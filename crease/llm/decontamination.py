@@ -25,6 +25,8 @@ MIN_COVERAGE = 0.6
 RUN_WORDS = 13
 # Fewer ordinary words than these, with other values between them, fit by chance.
 LEAST_ORDINARY = 3
+# Shorter items, such as the answer "Yes", stand in many texts; they match only a text that is nothing else.
+LEAST_WORDS = 5
 # Abbreviated and written units of length, mass, volume, time, speed, money and share.
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles", "meter", "meters", "metre", "metres",
          "g", "kg", "gram", "grams", "pound", "pounds", "ounce", "ounces", "ton", "tons", "ml", "l", "liter", "liters",
@@ -61,32 +63,38 @@ def as_name(form: Column) -> Column:
     return F.when(form.startswith(START), NAME).otherwise(form)
 
 
-def template_windows(texts: DataFrame, size: int, shorter: list[int]) -> DataFrame:
+def template_windows(texts: DataFrame, size: int, shorter: list[int], as_said: bool = False) -> DataFrame:
     """``texts`` (..., text) with ``keys``: for every word, the hashes of the windows that start there.
 
     Windows have ``size`` template words; a shorter text has one window of all its words, a
-    text without words has none. Windows of the sizes ``shorter`` are added with their own
-    words, and as templates where these hold enough ordinary words.
+    text without words has none. Windows of the sizes ``shorter`` are added where they hold
+    enough ordinary words or are the whole text, with their own words and as templates, and
+    with ``as_said`` those of ``size`` with their own words.
     """
     text = F.coalesce("text", F.lit(""))
     hashed = lambda words, form: F.transform(words, lambda word: F.xxhash64(form(word)))
     forms = texts.withColumn("forms", plain_words(with_placeholders(text)))
     rows = forms.withColumns({"as_words": hashed("forms", as_word), "as_names": hashed("forms", as_name)}
-                             | ({"as_said": hashed(plain_words(text), lambda word: word)} if shorter else {}))
+                             | ({"as_said": hashed(plain_words(text), lambda word: word)} if shorter or as_said else {}))
     window = lambda words, i, n: F.xxhash64(*[F.get(words, i + k) for k in range(n)])
-    if not shorter:
+    if not shorter and not as_said:
         last = F.greatest(F.size("forms") - size, F.lit(0))
         keys = F.transform(F.sequence(F.lit(0), last), lambda i: F.array_distinct(
             F.array(window("as_words", i, size), window("as_names", i, size))))
     else:
         def starting(i: Column) -> Column:
-            found = [F.when((i == 0) | (i + size <= F.size("forms")), window(words, i, size)) for words in ("as_words", "as_names")]
+            found = [F.when((i == 0) | (i + size <= F.size("forms")), window(words, i, size))
+                     for words in ("as_words", "as_names", *(["as_said"] if as_said else []))]
             for n in shorter:
-                fits = i + n <= F.size("forms")
+                fits, whole = i + n <= F.size("forms"), (i == 0) & (F.size("forms") == n)
+                if n < LEAST_WORDS:
+                    found.append(F.when(whole, window("as_said", i, n)))
+                    continue
                 for words, last in (("as_words", NAME), ("as_names", START)):
                     ordinary = sum((~F.get("forms", i + k).rlike(f"[{NUMBER}-{last}]")).cast("int") for k in range(n))
-                    found.append(F.when(fits & (ordinary >= LEAST_ORDINARY), window(words, i, n)))
-                found.append(F.when(fits, window("as_said", i, n)))
+                    enough = fits & (ordinary >= LEAST_ORDINARY)
+                    found.append(F.when(enough, window(words, i, n)))
+                found.append(F.when(enough | whole, window("as_said", i, n)))
             return F.array_distinct(F.array(*found))
 
         keys = F.transform(F.sequence(F.lit(0), F.size("forms") - 1), starting)
@@ -132,8 +140,10 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
     ``coverage`` is the share of the item's words found in the document and ``changed`` the
     number of values that differ. A document and an item are compared if they share ``window``
-    template words in a row, or all words of a shorter item. Null and empty texts match
-    nothing, and repeated rows of either side add none.
+    template words in a row, at least one of them an ordinary word, or all words of a shorter
+    item. Items of values alone are found with the same values only, and items of fewer than
+    five words only as whole texts. Null and empty texts match nothing, and repeated rows of
+    either side add none.
     """
     folder = run_folder(docs.sparkSession, "leaked_items")
     asked = items.select(F.col(item_column).alias("item"), F.col("text").cast("string").alias("text")).distinct()
@@ -143,26 +153,36 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     length = F.size("item_forms")
     shorter = sorted(row.n for row in asked.where(length < window).select(length.alias("n")).distinct().collect())
     # An item shorter than the window has one window, of all its words, as a template and as it is.
-    windows = template_windows(asked.select("item", "text"), window, []).select("item", F.posexplode("keys").alias("item_at", "keys"))
-    windows = windows.select("item", "item_at", F.explode("keys").alias("key"))
+    windows = template_windows(asked, window, []).select("item", "item_forms", "item_words", F.posexplode("keys").alias("item_at", "keys"))
+    # Any list of values fits a window without ordinary words, at every place, so such windows don't count.
+    ordinary = F.exists(F.slice("item_forms", F.col("item_at") + 1, window), lambda form: ~form.rlike(f"[{NUMBER}-{NAME}]"))
+    windows = windows.withColumn("ordinary", ordinary)
+    hashes = F.transform("item_words", lambda word: F.xxhash64(word))
+    only_values = asked.where((length >= window) & ~F.exists("item_forms", lambda form: ~form.rlike(f"[{NUMBER}-{NAME}]")))
+    as_said = not only_values.isEmpty()
+    own_windows = F.transform(F.sequence(F.lit(0), length - window), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(window)]))
+    windows = windows.where("ordinary").select("item", "item_at", F.explode("keys").alias("key"))
+    if as_said:
+        windows = windows.union(only_values.select("item", F.posexplode(own_windows)))
     if shorter:
-        hashes = F.transform("item_words", lambda word: F.xxhash64(word))
         own = F.xxhash64(*[F.get(hashes, F.lit(k)) for k in range(window)])
         windows = windows.union(asked.where(length < window).select("item", F.lit(0), own))
     windows = saved(windows.distinct(), f"{folder}/windows")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     # The outer form keeps Spark from filtering on the size of ``keys``, which would compute them twice over.
-    found = (template_windows(texts, window, shorter).select("id", F.posexplode_outer("keys").alias("at", "keys"))
+    found = (template_windows(texts, window, shorter, as_said).select("id", F.posexplode_outer("keys").alias("at", "keys"))
                   .select("id", "at", F.explode_outer("keys").alias("key"))
                   .join(windows, "key")
                   .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
                   .agg(F.min("item_at").alias("first"), (F.max("item_at") + window).alias("end")))
     found = saved(found, f"{folder}/found")
-    # Only the words in line with the item are kept; written out, they are split once and not for every word compared.
+    # Written out, texts are split once and not for every place where an item may stand, nor for every word compared.
+    split = saved(texts.join(found.select("id").distinct(), "id", "left_semi").select(
+        "id", forms(F.col("text")).alias("forms"), plain_words(F.col("text")).alias("words")), f"{folder}/texts")
     beside = lambda words: F.slice(words, F.greatest("shift", F.lit(0)) + 1, length + F.least("shift", F.lit(0)))
-    aligned = found.join(asked.drop("text"), "item").join(texts, "id").select(
+    aligned = found.join(asked.drop("text"), "item").join(split, "id").select(
         "id", "item", "first", "end", F.least("shift", F.lit(0)).alias("shift"), "item_forms", "item_words",
-        beside(forms(F.col("text"))).alias("doc_forms"), beside(plain_words(F.col("text"))).alias("doc_words"))
+        beside("forms").alias("doc_forms"), beside("words").alias("doc_words"))
     aligned = saved(aligned, f"{folder}/aligned")
     there = F.greatest(F.max("n_there"), F.size(F.array_distinct(F.flatten(F.collect_list("there")))))
     return (compared(aligned).groupBy("id", "item")

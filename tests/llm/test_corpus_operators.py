@@ -101,7 +101,16 @@ def test_leaks_in_part_and_of_short_items(spark):
     assert leaks(spark, " ".join(words), [f"{around} {' '.join(words[10:40])} {around}", f"{around} {' '.join(words[:9])} {around}"]) == {0}
     assert leaks(spark, " ".join(words[:15]), [" ".join([around, *words[:7], "edited", *words[8:15], around])]) == {0}
     assert leaks(spark, "What is 12 times 7?", [f"{around}. What is 12 times 7? {around}", f"{around}. What is 15 times 3? {around}", around]) == {0, 1}
-    assert leaks(spark, "Paris", [f"{around} in Paris {around}", f"{around} in London {around}"]) == {0}
+    # Answers of a few words stand in ordinary texts.
+    assert leaks(spark, "Yes", [f"{around}, yes, {around}", "yes", "no"]) == {1}
+    assert leaks(spark, "In the summer", [f"{around} in the summer {around}"]) == set()
+
+
+def test_leaks_of_number_lists(spark):
+    listed = " ".join(str(i * i) for i in range(20))
+    others = " ".join(str(7 * i) for i in range(3000))
+    assert leaks(spark, listed, [f"The squares: {listed} and so on", others]) == {0}
+    assert leaks(spark, f"Continue this list of numbers as far as you can: {listed}", [others]) == set()
 
 
 def test_leaks_with_another_name_at_sentence_starts(spark):
