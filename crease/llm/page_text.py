@@ -263,7 +263,8 @@ def extracted_pages(pages: DataFrame, url_column: str = "url", html_column: str
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column).cast("string"), F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     html = F.col(html_column).cast("string")
-    votes = pages.select(host.alias("_host"), vote(html).alias("v")).where("v.chars > 0")
+    # Called nondeterministic, it isn't run once more for the filter.
+    votes = pages.select(host.alias("_host"), vote.asNondeterministic()(html).alias("v")).where("v.chars > 0")
     winners = (votes.groupBy("_host", "v.path").agg(F.count("*").alias("pages"))
                     .groupBy("_host").agg(F.max_by("path", F.struct("pages", "path")).alias("_path")))
     winners = saved(winners, run_folder(pages.sparkSession, "page_text"))
