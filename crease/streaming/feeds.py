@@ -44,9 +44,12 @@ class FeedLocation:
     pattern: str = "*.parquet"
 
 
-def table_feed(data_dir: str, table: str) -> FeedLocation:
-    """The feed of one table of a data folder (its Parquet file or files)."""
-    return FeedLocation(data_dir, table_path("", table).lstrip("/"))
+def table_feed(spark: SparkSession, data_dir: str, table: str) -> FeedLocation:
+    """The feed of one table of a data folder, which is a Parquet file or a folder of them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return FeedLocation(table_path(data_dir, table), "*")
+    return FeedLocation(data_dir, path.getName())
 
 
 def read_feed(spark: SparkSession, feed: FeedLocation, max_files: int | None = None) -> DataFrame:
@@ -75,7 +78,7 @@ def run_dedupe_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
 def dedupe_delivery_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming upsert of the ball-by-ball feed: one current row per delivery."""
     out = run_folder(spark, "dedupe_delivery_feed_stream")
-    return run_dedupe_deliveries(spark, table_feed(data_dir, "deliveries"), out).select(*DEDUPED_COLUMNS)
+    return run_dedupe_deliveries(spark, table_feed(spark, data_dir, "deliveries"), out).select(*DEDUPED_COLUMNS)
 
 
 def innings_scores(current: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def run_live_innings_scores(spark: SparkSession, feed: FeedLocation, out: str,
 def live_innings_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running score of every innings from the live feed, after de-duplicating deliveries."""
     out = run_folder(spark, "live_innings_scores_stream")
-    return run_live_innings_scores(spark, table_feed(data_dir, "deliveries"), out)
+    return run_live_innings_scores(spark, table_feed(spark, data_dir, "deliveries"), out)
 
 
 def _run_keyed_aggregate(spark: SparkSession, aggregated: DataFrame, keys: list[str],
@@ -133,7 +136,7 @@ def run_batting_totals(spark: SparkSession, feed: FeedLocation, out: str,
 def streaming_batting_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career batting totals per batter, maintained as the feed arrives."""
     out = run_folder(spark, "streaming_batting_totals")
-    return run_batting_totals(spark, table_feed(data_dir, "deliveries"), out)
+    return run_batting_totals(spark, table_feed(spark, data_dir, "deliveries"), out)
 
 
 def run_delivery_windows(spark: SparkSession, feed: FeedLocation, out: str,
@@ -150,7 +153,7 @@ def run_delivery_windows(spark: SparkSession, feed: FeedLocation, out: str,
 def delivery_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and runs per ten-minute tumbling window of bowling time."""
     out = run_folder(spark, "delivery_windows_stream")
-    return run_delivery_windows(spark, table_feed(data_dir, "deliveries"), out)
+    return run_delivery_windows(spark, table_feed(spark, data_dir, "deliveries"), out)
 
 
 def run_late_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
@@ -167,7 +170,7 @@ def run_late_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
 def late_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match, rows recorded more than an hour after they were bowled."""
     out = run_folder(spark, "late_delivery_monitor")
-    return run_late_deliveries(spark, table_feed(data_dir, "deliveries"), out)
+    return run_late_deliveries(spark, table_feed(spark, data_dir, "deliveries"), out)
 
 
 INCREMENTAL_COLUMNS = ["file_path", "line_no", "match_id", "match_date", "season", "team1",
@@ -206,7 +209,7 @@ def run_match_files_load(spark: SparkSession, feed: FeedLocation, out: str,
 def match_files_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental, restartable load of arriving raw match files, each exactly once."""
     out = run_folder(spark, "match_files_incremental_load")
-    return run_match_files_load(spark, table_feed(data_dir, "match_files"), out)
+    return run_match_files_load(spark, table_feed(spark, data_dir, "match_files"), out)
 
 
 def table_content(current: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def run_season_pages(spark: SparkSession, feed: FeedLocation, out: str, season:
 
 def season_pages_stream(spark: SparkSession, data_dir: str, season: str | None = None) -> DataFrame:
     """Matches played, won, tossed for and hosted per season, kept current as records arrive."""
-    return run_season_pages(spark, table_feed(data_dir, "match_info"), run_folder(spark, "season_pages_stream"), season)
+    return run_season_pages(spark, table_feed(spark, data_dir, "match_info"), run_folder(spark, "season_pages_stream"), season)
 
 
 # DuckDB statement of the pages once every record has arrived.

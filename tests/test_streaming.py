@@ -77,3 +77,15 @@ def test_match_files_load_each_file_once(spark):
     got = feeds.run_match_files_load(spark, feed, out, max_files=1)
     expected = mf.load_match_files(files).matches.select(*feeds.INCREMENTAL_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+@pytest.mark.parametrize("job,table,statement", [
+    (feeds.dedupe_delivery_feed_stream, "deliveries", feeds.DEDUPE_DELIVERY_FEED_STREAM_SQL),
+], ids=lambda value: getattr(value, "__name__", ""))
+def test_tables_stored_as_folders_are_read(spark, tmp_path, job, table, statement):
+    """A large table is a folder of files, not one file."""
+    stored = tmp_path / f"{table}.parquet"
+    read_table(spark, scale_dir("sf0.001"), table).repartition(3).write.parquet(str(stored))
+    con = duck_for(str(tmp_path / "none"))
+    con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{stored}/*.parquet')")
+    assert_same_rows(job(spark, str(tmp_path)), *rows_of_duck(con, statement))
