@@ -83,6 +83,7 @@ def test_match_files_load_each_file_once(spark):
     (feeds.dedupe_delivery_feed_stream, "deliveries", feeds.DEDUPE_DELIVERY_FEED_STREAM_SQL),
     (feeds.delivery_windows_stream, "deliveries", feeds.DELIVERY_WINDOWS_STREAM_SQL),
     (feeds.late_delivery_monitor, "deliveries", feeds.LATE_DELIVERY_MONITOR_SQL),
+    (feeds.live_innings_scores_stream, "deliveries", feeds.LIVE_INNINGS_SCORES_STREAM_SQL),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_tables_stored_as_folders_are_read(spark, tmp_path, job, table, statement):
     """A large table is a folder of files, not one file."""
