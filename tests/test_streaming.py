@@ -13,7 +13,7 @@ import pytest
 from crease.sources import match_files as mf
 from crease.sources.tables import read_table
 from crease.plans.loading import MATCH_FILES_INCREMENTAL_LOAD_SQL
-from crease.streaming import feeds
+from crease.streaming import feeds, season_pages
 from tests.compare import assert_same_rows, rows_of_duck
 from tests.conftest import duck_for, scale_dir
 
@@ -86,6 +86,7 @@ def test_match_files_load_each_file_once(spark):
     (feeds.late_delivery_monitor, "deliveries", feeds.LATE_DELIVERY_MONITOR_SQL),
     (feeds.live_innings_scores_stream, "deliveries", feeds.LIVE_INNINGS_SCORES_STREAM_SQL),
     (feeds.match_files_incremental_load, "match_files", MATCH_FILES_INCREMENTAL_LOAD_SQL),
+    (season_pages.season_pages_stream, "match_info", season_pages.SEASON_PAGES_SQL),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_tables_stored_as_folders_are_read(spark, tmp_path, job, table, statement):
     """A large table is a folder of files, not one file."""
