@@ -87,6 +87,7 @@ def test_match_files_load_each_file_once(spark):
     (feeds.live_innings_scores_stream, "deliveries", feeds.LIVE_INNINGS_SCORES_STREAM_SQL),
     (feeds.match_files_incremental_load, "match_files", MATCH_FILES_INCREMENTAL_LOAD_SQL),
     (season_pages.season_pages_stream, "match_info", season_pages.SEASON_PAGES_SQL),
+    (feeds.streaming_batting_totals, "deliveries", feeds.STREAMING_BATTING_TOTALS_SQL),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_tables_stored_as_folders_are_read(spark, tmp_path, job, table, statement):
     """A large table is a folder of files, not one file."""
