@@ -9,7 +9,7 @@ the rest train the model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crease.functions.scoring import bowler_wicket, charged_ball, legal_ball
 from crease.operators.common import most_frequent
 from crease.operators.prepare import latest_match_records
+from crease.session import run_folder
 
 HOLDOUT_MODULUS = 5
 
@@ -34,6 +35,17 @@ def check_converged(model) -> None:
         raise RuntimeError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
 
 
+def stored(model: PipelineModel, df: DataFrame) -> PipelineModel:
+    """``model`` written to the run folder and read back, which leaves out its training summary.
+
+    The summary of a classifier refers to the session. Once a query of the session was observed,
+    that can't be sent to tasks, so a model that holds its summary can't score rows.
+    """
+    path = f"{run_folder(df.sparkSession, 'models')}/fitted"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def _held_out() -> F.Column:
     return (F.col("match_id") % HOLDOUT_MODULUS) == 0
 
@@ -79,7 +91,7 @@ def win_probability_model(d: DataFrame, m: DataFrame, features: DataFrame | None
         LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.01, standardization=True)])
     model = pipe.fit(feats.where(~_held_out()))
     check_converged(model.stages[-1])
-    scored = model.transform(feats.where(_held_out()))
+    scored = stored(model, feats).transform(feats.where(_held_out()))
     return scored.select("match_id", "bat_first_won",
                          vector_to_array("probability")[1].alias("p_bat_first_win"))
 
@@ -154,7 +166,7 @@ def player_of_match_model(d: DataFrame, m: DataFrame, features: DataFrame | None
         LogisticRegression(maxIter=MAX_ITERATIONS, regParam=0.01)])
     model = pipe.fit(feats.where(~_held_out()))
     check_converged(model.stages[-1])
-    scored = model.transform(feats.where(_held_out())).withColumn(
+    scored = stored(model, feats).transform(feats.where(_held_out())).withColumn(
         "score", vector_to_array("probability")[1])
     w = Window.partitionBy("match_id").orderBy(F.desc("score"), F.asc("player"))
     return (scored.withColumn("predicted_rank", F.row_number().over(w).cast("int"))

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crease.operators import ratings
@@ -124,3 +125,10 @@ def test_player_of_match_model_ranks_every_player(spark, sf001):
         per_match[r.match_id] = per_match.get(r.match_id, 0) + 1
     hits = sum(1 for r in firsts if r.awarded)
     assert hits / len(firsts) > np.mean([1 / n for n in per_match.values()])
+
+
+@pytest.mark.parametrize("job", [analytics.player_of_match_model, analytics.win_probability_model],
+                         ids=lambda job: job.__name__)
+def test_models_score_after_an_observed_query(spark, sf001, job):
+    spark.range(3).observe(Observation("rows"), F.count("*").alias("n")).collect()
+    assert job(spark, sf001).collect()
