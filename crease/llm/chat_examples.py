@@ -1,11 +1,9 @@
 r"""One training example for every assistant reply.
 
-Each assistant turn becomes an example: all turns before it are the context, and
-only its reply is trained on. Contexts of one conversation are prefixes of each
-other, so they are stored once. The output has a row per turn with its formatted
-text; a row with a ``loss_start`` is the target of an example whose context is the
-``context_chars`` characters formatted before it. The size of the output grows with
-the conversations, not with the square of their lengths.
+Each assistant turn becomes an example of its own: all turns before it, written out as
+context, and the reply, which alone is trained on. Contexts of one conversation repeat each
+other, so the output grows with the number of its replies times its length. Turns after the
+last reply come in one more example without a trained part, so that none is lost.
 
 A turn is written as ``<s>role``, a line feed, the text, and ``</s>`` with a line
 feed. Control strings of chat templates inside a text (``<s>``, ``</s>``, ``[INST]``,
@@ -32,47 +30,47 @@ def unescaped(text: Column) -> Column:
 
 
 def reply_examples(conversations: DataFrame) -> DataFrame:
-    """Formatted turns of ``conversations`` (conv_id, turn, role, text) with their place and loss span.
+    """The examples of ``conversations`` (conv_id, turn, role, text), each with its whole context.
 
-    Columns: conv_id, position (from 0), formatted, context_chars (formatted characters
-    before the turn), and for assistant turns loss_start and loss_chars, the span inside
-    ``formatted`` that is trained on. Turns are ordered by turn, role and text, nulls first,
+    Columns: conv_id, position (of the example's last turn, from 0), formatted (all turns up to
+    that one), and loss_start and loss_chars, the span of ``formatted`` that is trained on (null
+    for turns after the last reply). Turns are ordered by turn, role and text, nulls first,
     so repeated turns stand side by side. Null texts and roles count as empty; line breaks
     in a role become spaces. Other columns are left out.
     """
     role = F.regexp_replace(F.coalesce(F.col("role").cast("string"), F.lit("")), r"[\r\n]", " ")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    header = F.concat(F.lit(OPEN), escaped(role), F.lit("\n"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    trained = role == ASSISTANT
-    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    return (turns.withColumn("body", escaped(F.col("text")))
-                 .withColumn("formatted", F.concat(header, "body", F.lit(CLOSE)))
-                 .select("conv_id", (F.row_number().over(order) - 1).alias("position"), "formatted",
-                         F.coalesce(F.sum(F.length("formatted").cast("bigint")).over(before), F.lit(0)).alias("context_chars"),
-                         F.when(trained, F.length(header)).alias("loss_start"),
-                         F.when(trained, F.length("body")).alias("loss_chars")))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = (conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+                          .withColumn("body", escaped(F.col("text")))
+                          .withColumn("said", F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit("\n"), "body", F.lit(CLOSE))))
+    placed = turns.select("conv_id", (F.row_number().over(order) - 1).alias("position"), F.collect_list("said").over(so_far).alias("turns"),
+                          (F.col("role") == ASSISTANT).alias("trained"), F.lead(F.lit(True)).over(order).isNull().alias("last"),
+                          F.length("body").alias("body_chars"))
+    return (placed.where("trained or last").withColumn("formatted", F.array_join("turns", ""))
+                  .select("conv_id", "position", "formatted",
+                          F.when(F.col("trained"), F.length("formatted") - len(CLOSE) - F.col("body_chars")).alias("loss_start"),
+                          F.when(F.col("trained"), F.col("body_chars")).alias("loss_chars")))
 
 
 def read_examples(examples: DataFrame) -> DataFrame:
     """Conversations read back from stored examples: digests of their turns and of the trained text.
 
     Columns: conv_id, n_turns, turns_sha256 (role, line feed, text, line feed of every turn),
-    loss_chars and loss_sha256 (all trained text in order), formatted_chars.
+    loss_chars and loss_sha256 (all trained text in order), formatted_chars (of the longest
+    example, which holds every turn), n_examples (those with a trained part) and example_chars
+    (of all examples).
     """
-    turn = F.col("formatted")
-    cut = F.instr(turn, "\n")
-    role = unescaped(F.substring(turn, F.lit(len(OPEN) + 1), cut - len(OPEN) - 1))
-    text = unescaped(F.substring(turn, cut + 1, F.length(turn) - cut - len(CLOSE)))
-    target = F.when(F.col("loss_start").isNotNull(), unescaped(F.substring(turn, F.col("loss_start") + 1, F.col("loss_chars"))))
-    rows = examples.select("conv_id", "position", F.concat(role, F.lit("\n"), text, F.lit("\n")).alias("said"),
-                           F.coalesce(target, F.lit("")).alias("target"), F.length(turn).alias("chars"))
-    turns = F.array_sort(F.collect_list(F.struct("position", "said", "target")))
-    joined = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns"), turns.alias("turns"),
-                                         F.sum("chars").alias("formatted_chars"))
-    all_of = lambda name: F.array_join(F.transform("turns", lambda t: t[name]), "")
-    return (joined.withColumns({"said": all_of("said"), "target": all_of("target")})
-                  .select("conv_id", "n_turns", F.sha2("said", 256).alias("turns_sha256"),
+    target = F.when(F.col("loss_start").isNotNull(), unescaped(F.substring("formatted", F.col("loss_start") + 1, F.col("loss_chars"))))
+    rows = examples.select("conv_id", "position", "formatted", F.coalesce(target, F.lit("")).alias("target"), "loss_start")
+    joined = rows.groupBy("conv_id").agg(
+        F.max_by("formatted", "position").alias("whole"), F.array_sort(F.collect_list(F.struct("position", "target"))).alias("targets"),
+        F.count("loss_start").alias("n_examples"), F.sum(F.length("formatted").cast("bigint")).alias("example_chars"))
+    # Each piece is a turn without its end mark; nothing follows the last mark.
+    turns = F.filter(F.split("whole", CLOSE), lambda piece: piece != "")
+    said = F.transform(turns, lambda piece: F.concat(unescaped(F.substring(piece, F.lit(len(OPEN) + 1), F.length(piece))), F.lit("\n")))
+    return (joined.withColumns({"said": said, "target": F.array_join("targets.target", "")})
+                  .select("conv_id", F.size("said").cast("bigint").alias("n_turns"), F.sha2(F.array_join("said", ""), 256).alias("turns_sha256"),
                           F.length("target").cast("bigint").alias("loss_chars"), F.sha2("target", 256).alias("loss_sha256"),
-                          "formatted_chars"))
+                          F.length("whole").cast("bigint").alias("formatted_chars"), "n_examples", "example_chars"))

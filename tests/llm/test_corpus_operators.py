@@ -129,6 +129,17 @@ def test_chat_examples_read_back(spark):
     assert (got[2].n_turns, got[2].loss_chars) == (1, 0)
 
 
+def test_chat_examples_hold_their_whole_context(spark):
+    # Turns made up for the test.
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e")]
+    examples = reply_examples(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    got = {r.position: r for r in examples.collect()}
+    turns = [f"<s>{role}\n{text}</s>\n" for _, _, role, text in rows]
+    assert {position: r.formatted for position, r in got.items()} == {n: "".join(turns[:n + 1]) for n in (1, 3, 4)}
+    assert [got[n].formatted[got[n].loss_start:][:got[n].loss_chars] for n in (1, 3)] == ["b", "d"]
+    assert got[4].loss_start is None
+
+
 def test_page_text_leaves_out_what_stands_beside(spark):
     page = ("<html><body><header>Site</header><nav><a>Menu</a></nav><div class='post-1'><h1>T &amp; U</h1><p>One <b>two<br>three"
             "<p>Four  five six seven eight nine ten<script>x('</p>')</script></div><div class='comments'>Nice</div><footer>F</footer>")
