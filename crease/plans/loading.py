@@ -123,14 +123,16 @@ def ingest_team_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the ball-by-ball feed into a clean typed table and a quarantine with reasons.
 
-    One scan and one write: every row is written under ``status=clean`` or
-    ``status=<problem>``, so the clean table is the ``status=clean`` folder and the
-    quarantine is every other folder. The returned quarantine is read back.
+    Every row is written under ``status=clean`` or ``status=<problem>``, so the clean table
+    is the ``status=clean`` folder and the quarantine is every other folder. Clean rows have
+    a write of their own: a write by status sorts the rows of each task, which for the bulk
+    of the feed takes much memory. The returned quarantine is read back.
     """
     out = run_folder(spark, "validate_deliveries") + "/deliveries"
     checked = quality.with_delivery_problem(deliveries(spark, data_dir))
-    status = F.coalesce(F.col("problem"), F.lit(CLEAN_STATUS))
-    write_parquet(checked.withColumn("status", status).drop("problem"), out, ["status"])
+    write_parquet(checked.where("problem is null").drop("problem"), f"{out}/status={CLEAN_STATUS}")
+    (checked.where("problem is not null").withColumnRenamed("problem", "status")
+            .write.mode("append").partitionBy("status").parquet(out))
     written = spark.read.parquet(out)
     quarantine = (written.where(F.col("status") != CLEAN_STATUS)
                          .withColumn("problem", F.col("status"))

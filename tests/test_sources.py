@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from crease.operators.players import player_stats
+from crease.plans.loading import clean_deliveries, validate_deliveries
 from crease.sources import delivery_files, json_docs, leaderboard_files, match_files
 from crease.sources.csv_text import csv_fields
 from crease.sources.json_docs import ingest_match_json, ingest_team_json
+from crease.sources.tables import read_table
 
 HEADER = "match_id,date,city,venue,team1,team2,toss_winner,toss_decision,result,winner," \
          "win_by_runs,win_by_wickets,player_of_match,umpire1,umpire2"
@@ -186,3 +188,11 @@ def test_one_published_leaderboard(spark, tmp_path):
     assert [tuple(r) for r in read(2011).orderBy("column").collect()] == [
         ("Most Runs", 2011, 1, "POS", "1"), ("Most Runs", 2011, 1, "Player", "P2011")]
     assert read(2012).count() == 0
+
+
+def test_feed_without_a_clean_row_has_an_empty_clean_table(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "deliveries").limit(5).withColumn("innings", F.lit(3))
+    rows.write.parquet(str(tmp_path / "deliveries.parquet"))
+    quarantine = validate_deliveries(spark, str(tmp_path))
+    folder = quarantine.inputFiles()[0].rsplit("/", 2)[0]
+    assert (quarantine.count(), clean_deliveries(spark, folder).count()) == (5, 0)
