@@ -24,9 +24,12 @@ def missing_deliveries(d: DataFrame, m: DataFrame) -> DataFrame:
     of matches without a match record are listed as well, and so are innings 1 and 2 without
     any position of matches that have a winner; their missing counts are null.
     """
-    positions = d.where("innings in (1, 2) and over_no >= 0 and ball_no >= 1").select(
-        "match_id", "innings", "over_no", "ball_no").distinct()
-    overs = positions.groupBy("match_id", "innings", "over_no").agg(F.count("*").alias("balls"), F.max("ball_no").alias("last"))
+    # The balls of an over are marked as bits of a number, so there is a group per over, not per position.
+    # Ball numbers from 64 on go to further numbers.
+    played = d.where("innings in (1, 2) and over_no >= 0 and ball_no >= 1").groupBy(
+        "match_id", "innings", "over_no", F.shiftright("ball_no", 6).alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, ball_no & 63)")).alias("bits"), F.max("ball_no").alias("last"))
+    overs = played.groupBy("match_id", "innings", "over_no").agg(F.sum(F.bit_count("bits")).alias("balls"), F.max("last").alias("last"))
     innings = overs.groupBy("match_id", "innings").agg(
         F.sum("balls").alias("positions"), (F.max("over_no") + 1 - F.count("*")).cast("bigint").alias("missing_overs"),
         F.sum(F.col("last") - F.col("balls")).cast("bigint").alias("missing_balls"))

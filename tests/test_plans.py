@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crease.operators.completeness import missing_deliveries
 from crease.operators.filters import filter_season
 from crease.operators.matches import season_report
 from crease.plans import leaderboard_reports as lr
@@ -56,3 +57,15 @@ def test_report_of_one_season_reads_only_its_folder(spark, sf001):
     assert "PartitionFilters: [isnotnull(season" in plan_text(one)
     whole = mr.season_report(spark, sf001).where("season = 'IPL-2017'")
     assert sorted(one.collect()) == sorted(whole.collect()) != []
+
+
+def test_missing_balls_are_counted_by_over(spark):
+    """Groups per position would take many times the memory; high ball numbers count like others."""
+    d = spark.createDataFrame([(1, 1, 0, ball) for ball in (1, 2, 2, 63, 64, 65, 130)],
+                              "match_id long, innings int, over_no int, ball_no int")
+    m = spark.createDataFrame([(1, None, 1)], "match_id long, winner string, updated_at long")
+    report = missing_deliveries(d, m)
+    keys = [line for line in plan_text(report).splitlines() if "HashAggregate(keys=[" in line]
+    assert keys and not any("ball_no#" in line.partition("keys=[")[2].partition("functions=")[0].replace("shiftright(ball_no#", "")
+                            for line in keys)
+    assert [tuple(row) for row in report.collect()] == [(1, 1, 6, 0, 124, True)]
