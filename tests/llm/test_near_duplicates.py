@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from crease.llm.near_duplicates import near_duplicates, similarity_sketch, without_near_duplicates
+from crease.llm.words import shingle_sets, shingles
 
 
 def shingle_set(text):
@@ -53,3 +54,11 @@ def test_sketch_estimates_similarity():
     a, b = similarity_sketch(x[:200], 384), similarity_sketch(x[50:], 384)
     assert abs((a == b).mean() - 0.5) < 0.12
     assert (similarity_sketch(x[:1], 384) != np.uint64(0xFFFFFFFFFFFFFFFF)).all()
+
+
+def test_texts_taken_together_have_the_sets_of_each():
+    texts = [np.frombuffer(text.encode(), np.uint8) for text in
+             ["a b c d e f g", "", "One two", "  ", "x x x x x x x x", "a b c d e f g"]]
+    found, ends = shingle_sets(texts, 5)
+    for text, together in zip(texts, np.split(found, ends[:-1])):
+        assert together.tolist() == shingles(text, 5).tolist()
