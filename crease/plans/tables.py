@@ -2,6 +2,7 @@
 
 A current-state table holds the newest row per key. Its folder has one subfolder
 per batch, and reading it takes the newest row per key over all finished batches.
+A batch is stored as it comes, without a shuffle.
 A batch never changes what others wrote: a driver lost while writing leaves an
 unfinished subfolder that readers pass over and a replay overwrites. Since the
 newest version of a key is a maximum, batches may repeat or come in any order.
@@ -21,6 +22,8 @@ from crease.operators.common import latest_by
 log = logging.getLogger("crease")
 
 BATCH, COMPACTED = "batch-", "compacted-"
+# Bits that mark repeated keys while batches are folded: 4 MB, whatever the size of the table.
+KEY_MARKS = 1 << 25
 
 
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -49,8 +52,8 @@ def read_current(spark: SparkSession, table: str, keys: list[str], version: str
     if not folders:
         return None
     rows = spark.read.parquet(*[f"{table}/{name}" for name in folders])
-    # A single folder has one row per key already.
-    return rows if len(folders) == 1 else latest_by(rows, keys, version)
+    # A compaction has one row per key already.
+    return rows if len(folders) == 1 and folders[0].startswith(COMPACTED) else latest_by(rows, keys, version)
 
 
 def next_batch(spark: SparkSession, table: str) -> int:
@@ -66,20 +69,44 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[
     output; without a number it gets the next one. Returns the current table.
     """
     number = next_batch(spark, table) if batch_id is None else batch_id
-    latest_by(batch, keys, version).write.mode("overwrite").parquet(f"{table}/{BATCH}{number:012d}")
+    batch.write.mode("overwrite").parquet(f"{table}/{BATCH}{number:012d}")
     return read_current(spark, table, keys, version)
 
 
+def repeated_key_marks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(word, bits): a bit for the hash of every key with several rows, in words of 64.
+
+    Only key hashes are shuffled. Other keys may share a bit, so a bit means "perhaps repeated".
+    """
+    repeated = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("n")).where("n > 1")
+    mark = repeated.select(F.pmod("key", F.lit(KEY_MARKS)).alias("mark"))
+    return mark.groupBy(F.shiftright("mark", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits"))
+
+
 def compact(spark: SparkSession, table: str, keys: list[str], version: str | Column) -> None:
     """Fold all finished batches into one folder, which counts once it is complete.
 
     Run it while no batch is being written. Folders that it replaces stay in place, so
-    readers that have opened them can go on. A table of one folder stays as it is.
+    readers that have opened them can go on. A table that is one compaction stays as it is.
+    Most keys have one row, which is copied where it is read; the rows of the others are
+    shuffled to find the newest.
     """
     folders = current_folders(spark, table)
-    if len(folders) > 1:
-        last = folders[-1].rpartition("-")[2]
-        read_current(spark, table, keys, version).write.mode("overwrite").parquet(f"{table}/{COMPACTED}{last}")
+    if not folders or folders[-1].startswith(COMPACTED):
+        return
+    rows = spark.read.parquet(*[f"{table}/{name}" for name in folders])
+    marks = repeated_key_marks(rows, keys).persist()
+    mark = F.pmod(F.xxhash64(*keys), F.lit(KEY_MARKS))
+    marked = rows.withColumn("_mark", mark).join(
+        F.broadcast(marks.toDF("_word", "_bits")), F.shiftright("_mark", 6) == F.col("_word"), "left")
+    order = F.col(version) if isinstance(version, str) else version
+    several = F.coalesce(F.getbit("_bits", F.col("_mark").bitwiseAND(63).cast("int")) == 1, F.lit(False)) | order.isNull()
+    newest = latest_by(marked.where(several).select(*rows.columns), keys, version)
+    last = folders[-1].rpartition("-")[2]
+    (marked.where(~several).select(*rows.columns).unionByName(newest)
+           .write.mode("overwrite").parquet(f"{table}/{COMPACTED}{last}"))
+    marks.unpersist()
 
 
 class TableWriter:

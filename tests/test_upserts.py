@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from crease.operators.prepare import latest_match_records
-from crease.plans.tables import TableWriter, compact, finished_folders, read_current, upsert_latest
+from crease.plans.tables import TableWriter, compact, finished_folders, read_current, repeated_key_marks, upsert_latest
 from crease.sources.tables import match_info
 
 
@@ -65,3 +65,17 @@ def test_writer_folds_batches_and_deletes_only_its_own(spark):
     assert finished_folders(spark, table) == ["batch-000000000000", "compacted-000000000005"]
     writer.upsert(version(9))
     assert rows(writer.read())[:2] == [(0, 9, "0-9"), (1, 9, "1-9")]
+
+
+def test_folding_marks_repeated_keys_only(spark):
+    """Rows of other keys are copied without a shuffle."""
+    table = tempfile.mkdtemp(prefix="crease-upsert-") + "/t"
+    batch = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 1, "c"), (3, 1, "d"), (None, 1, "e")], "k int, v int, x string")
+    assert repeated_key_marks(batch, ["k"]).agg(F.sum(F.bit_count("bits"))).first()[0] == 2
+    writer = TableWriter(spark, table, ["k"], "v")
+    writer.upsert(batch)
+    expected = [(1, 2, "b"), (2, 1, "c"), (3, 1, "d"), (None, 1, "e")]
+    assert rows(writer.read()) == expected
+    writer.fold()
+    assert finished_folders(spark, table) == ["batch-000000000000", "compacted-000000000000"]
+    assert rows(writer.read()) == expected
