@@ -6,6 +6,8 @@ else Latin-1; the verdicts of its pieces are merged, and the header is its first
 of the same encoding and header then form one CSV read each, which streams through records
 and knows quotes, so a field may hold commas and line breaks.
 
+Files may be compressed with gzip, which takes about a fifth of the space; such a file is read by one task.
+
 Fields bind by the header's names, in any order. Records whose field count differs from the
 header's are set aside with their file.
 """
@@ -24,6 +26,7 @@ from crease.sources.tables import DELIVERY_COLUMNS, DELIVERY_TYPES
 
 log = logging.getLogger("crease")
 
+CSV_FILES = "*.{csv,csv.gz}"
 BOM = "﻿"
 READ_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                 "lineSep": "\n", "columnNameOfCorruptRecord": "_record", "maxCharsPerColumn": "-1", "nullValue": "", "emptyValue": ""}
@@ -36,7 +39,7 @@ class LoadedDeliveryFiles:
     bad_records: DataFrame
 
 
-def file_layouts(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+def file_layouts(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> DataFrame:
     """(encoding, crlf, names, files): the files under ``path`` by encoding, line ends and header."""
     lines = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
                   .text(path).select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("block"),
@@ -60,7 +63,7 @@ def _typed(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.select(*columns)
 
 
-def read_delivery_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> LoadedDeliveryFiles:
+def read_delivery_files(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> LoadedDeliveryFiles:
     """Deliveries of every CSV file under ``path``, one row per record, repeats included.
 
     Absent columns and unreadable values are null, with a warning for each header that lacks

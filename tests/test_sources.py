@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 
 from pyspark.sql import functions as F
 
@@ -170,6 +171,16 @@ def test_delivery_files_of_mixed_layouts(spark, tmp_path):
         (8, " Peña ", 'Four!\r\n"Señor" says, so.', 1714557600123456), (8, None, None, None), (9, "Žan", None, None)]
 
 
+def test_compressed_delivery_files_are_read(spark, tmp_path):
+    """All deliveries and comments are made up for the test."""
+    content = 'match_id,batsman,commentary\r\n1,Peña,"Out,\r\nat last"\r\n2,short\r\n'.encode("latin-1")
+    (tmp_path / "balls.csv.gz").write_bytes(gzip.compress(content))
+    loaded = delivery_files.read_delivery_files(spark, str(tmp_path))
+    assert [tuple(r) for r in loaded.deliveries.select("match_id", "batsman", "commentary").collect()] == [
+        (1, "Peña", "Out,\r\nat last")]
+    assert [r.record for r in loaded.bad_records.collect()] == ["2,short"]
+
+
 def test_json_bodies_are_judged_alone(spark):
     bodies = ['{"meta": {"match_id": 1}}', '{"meta": {"match_id": 2}}] junk', '{"meta": {"match_id": 3}}],[1',
               '{"meta": {"match_id": 4}}, "x": 1', '{"meta": {"match_id": 4, "match_id": 5}}', '[{"meta": 1}]', "", None]
