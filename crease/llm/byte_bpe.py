@@ -15,9 +15,11 @@ import hashlib
 import heapq
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,10 @@ from crease.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXTS_PER_BLOCK = 500
-# Encoded pieces that a task keeps for its next block; the memory is emptied beyond that.
-KEPT_PIECES = 300_000
+# Texts are encoded in blocks of about this size, so the pieces held at once don't grow with the texts.
+BLOCK_BYTES = 1 << 18
+# After so many newly kept pieces, those that have not turned up since the last time are forgotten.
+KEPT_PIECES = 60_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -116,13 +119,17 @@ class Codec:
         for token, rank in ranks.items():
             self.bytes_of[rank] = token
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of every text as little-endian unsigned 32-bit integers."""
         if len(self.known) > KEPT_PIECES:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         split = [self.split(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
+        unknown = {piece for pieces in split for piece in pieces if piece not in self.known}
+        again = unknown & self.older.keys()
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new = list(unknown - again)
         for piece, ids in zip(new, replay_merges([piece.encode() for piece in new], self.ranks)):
             self.known[piece] = np.array(ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
@@ -131,22 +138,68 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _ids(ids: bytes) -> np.ndarray:
-    return np.frombuffer(ids, "<i4")
+class JoinedValues:
+    """Byte strings of a column one after another in one growing buffer, which becomes the column itself."""
+
+    def __init__(self, kind: pa.DataType):
+        self.kind, self.data, self.ends = kind, bytearray(), [0]
+
+    def append(self, value: bytes) -> None:
+        self.data += value
+        self.ends.append(len(self.data))
+
+    def array(self) -> pa.Array:
+        """The strings as binary values, or as lists of the 32-bit integers in them."""
+        ends, data = np.array(self.ends), pa.py_buffer(self.data)
+        if pa.types.is_binary(self.kind):
+            return pa.Array.from_buffers(self.kind, len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), data])
+        numbers = pa.Array.from_buffers(pa.int32(), len(self.data) // 4, [None, data])
+        return pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), numbers)
+
+
+class SingleValues(list):
+    """Numbers or short strings of a column."""
+
+    def __init__(self, kind: pa.DataType):
+        super().__init__()
+        self.kind = kind
+
+    def array(self) -> pa.Array:
+        return pa.array(self, self.kind)
 
 
 # What can be returned of each text: the type in Spark, the Arrow types, and the values from its bytes, ids and decoded bytes.
 RESULTS = {
     "texts": ("struct<ids: array<int>, decoded: binary>", {"ids": pa.list_(pa.int32()), "decoded": pa.binary()},
-              lambda text, ids, decoded: (_ids(ids), decoded)),
+              lambda text, ids, decoded: (ids, decoded)),
     "checks": ("struct<ids: array<int>, round_trip: boolean>", {"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()},
-               lambda text, ids, decoded: (_ids(ids), decoded == text)),
+               lambda text, ids, decoded: (ids, decoded == text)),
     "digests": ("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>",
                 {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()},
                 lambda text, ids, decoded: (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())),
 }
 
 
+def text_blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow column in blocks of about ``BLOCK_BYTES``; null gives an empty text."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield [text or "" for text in texts.slice(start, end - start).to_pylist()]
+
+
+def encoded_column(codec: Codec, texts: pa.Array, result: str) -> pa.StructArray:
+    """What ``RESULTS`` names for every text of an Arrow column."""
+    _, types, values = RESULTS[result]
+    columns = [(JoinedValues if pa.types.is_list(kind) or pa.types.is_binary(kind) else SingleValues)(kind)
+               for kind in types.values()]
+    for block in text_blocks(texts):
+        for text, ids in zip(block, codec.encode(block)):
+            for column, value in zip(columns, values(text.encode(), ids, codec.decode(ids))):
+                column.append(value)
+    return pa.StructArray.from_arrays([column.array() for column in columns], list(types))
+
+
 def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text", result: str = "texts") -> DataFrame:
     """``docs`` with a column ``tokens`` of (ids, decoded): token ids and the bytes they stand for.
 
@@ -157,18 +210,10 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_column: str
     """
     # A worker keeps a broadcast value from task to task, and with it the pieces encoded so far.
     shared = docs.sparkSession.sparkContext.broadcast(Codec(ranks))
-    kind, types, values = RESULTS[result]
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf(RESULTS[result][0])
     def tokens(texts: pa.Array) -> pa.Array:
-        codec, blocks = shared.value, []
-        for start in range(0, max(len(texts), 1), TEXTS_PER_BLOCK):
-            block = [text or "" for text in texts.slice(start, TEXTS_PER_BLOCK).to_pylist()]
-            rows = [values(text.encode(), ids, codec.decode(ids)) for text, ids in zip(block, codec.encode(block))]
-            columns = list(zip(*rows)) or [()] * len(types)
-            blocks.append(pa.StructArray.from_arrays(
-                [pa.array(list(column), kind) for column, kind in zip(columns, types.values())], list(types)))
-        return pa.concat_arrays(blocks)
+        return encoded_column(shared.value, texts, result)
 
     return docs.withColumn("tokens", tokens(F.col(text_column).cast("string")))
 

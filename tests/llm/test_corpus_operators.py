@@ -3,15 +3,20 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, Codec, document_tokens, encode_and_decode, read_ranks
+from crease.llm import byte_bpe
+from crease.llm.byte_bpe import (RANKS_FILE, SPLIT_PATTERN, Codec, document_tokens, encode_and_decode, encoded_column,
+                                 read_ranks)
 from crease.llm.chat_examples import read_examples, reply_examples
 from crease.llm.decontamination import leaked_items
 from crease.llm.page_text import Blocks, extracted_pages
@@ -49,6 +54,30 @@ def test_texts_in_parts_encode_like_whole_texts(tokenizer_dir):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_encoding_holds_little_more_than_its_result(tokenizer_dir):
+    codec = Codec(read_ranks(os.path.join(tokenizer_dir, RANKS_FILE)))
+    texts = pa.array(["a b " * 2500] * 400)
+    tracemalloc.start()
+    try:
+        column = encoded_column(codec, texts, "checks")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pc.all(column.field("round_trip")).as_py()
+    assert peak < 4 * column.nbytes
+
+
+def test_pieces_forgotten_between_blocks_are_encoded_again(tokenizer_dir, monkeypatch):
+    ranks = read_ranks(os.path.join(tokenizer_dir, RANKS_FILE))
+    texts = pa.array([f"piece{i % 7} other{i}" if i % 5 else None for i in range(60)])
+    want = encoded_column(Codec(ranks), texts, "texts")
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECES", 3)
+    monkeypatch.setattr(byte_bpe, "BLOCK_BYTES", 20)
+    got = encoded_column(Codec(ranks), texts, "texts")
+    assert got.equals(want)
+    assert got.field("decoded").to_pylist() == [(text or "").encode() for text in texts.to_pylist()]
+
+
 def test_parts_are_cut_only_where_tokens_end(tokenizer_dir):
     with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as file:
         model = file.read()
