@@ -45,7 +45,8 @@ def file_layouts(spark: SparkSession, path: str, pattern: str = CSV_FILES) -> Da
                   .text(path).select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("block"),
                                      # Within a task, ids follow the order of lines.
                                      F.monotonically_increasing_id().alias("line")))
-    files = lines.groupBy("file_path").agg(F.every(F.is_valid_utf8("value")).alias("utf8"),
+    # Beside a set, Spark keeps the first line of each file in a hash table; by itself, min_by of text sorts all lines.
+    files = lines.groupBy("file_path").agg((~F.array_contains(F.collect_set(F.is_valid_utf8("value")), False)).alias("utf8"),
                                            F.min_by(F.col("value").cast("binary"), F.struct("block", "line")).alias("first"))
     header = F.when(F.col("utf8"), F.decode("first", "UTF-8")).otherwise(F.decode("first", "ISO-8859-1"))
     return (files.select(F.when(F.col("utf8"), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),

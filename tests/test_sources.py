@@ -181,6 +181,19 @@ def test_compressed_delivery_files_are_read(spark, tmp_path):
     assert [r.record for r in loaded.bad_records.collect()] == ["2,short"]
 
 
+def test_file_layouts_are_found_without_sorting_lines(spark, tmp_path):
+    """All deliveries are made up for the test."""
+    (tmp_path / "utf8.csv").write_text("match_id,batsman\n1,Peña\n\n2,A\n", encoding="utf-8")
+    (tmp_path / "latin.csv").write_bytes("match_id,batsman\r\n1,A\r\n2,Peña\r\n".encode("latin-1"))
+    (tmp_path / "header.csv").write_text("batsman,match_id")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    layouts = delivery_files.file_layouts(spark, str(tmp_path))
+    assert "Sort" not in layouts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.encoding, r.crlf, r.names, [path.rpartition("/")[2] for path in r.files]) for r in layouts.collect()) == [
+        ("ISO-8859-1", True, ["match_id", "batsman"], ["latin.csv"]), ("UTF-8", False, ["batsman", "match_id"], ["header.csv"]),
+        ("UTF-8", False, ["match_id", "batsman"], ["utf8.csv"])]
+
+
 def test_json_bodies_are_judged_alone(spark):
     bodies = ['{"meta": {"match_id": 1}}', '{"meta": {"match_id": 2}}] junk', '{"meta": {"match_id": 3}}],[1',
               '{"meta": {"match_id": 4}}, "x": 1', '{"meta": {"match_id": 4, "match_id": 5}}', '[{"meta": 1}]', "", None]
