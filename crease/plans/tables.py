dedupe_delivery_feed_stream: sort only deliveries recorded more than once

Symptom: Reading the de-duplicated feed sorted every whole row before and after a shuffle, and spilled to disk, though few deliveries are recorded twice.
Evidence: On 19.2 million rows (0.42 GB of Parquet, 4 cores, 3.6 GB heap) the sort before the shuffle spilled 3490 MB from memory, 733 MB on disk, with up to 503 MB held by a task.
Fix: The reader now passes on rows whose key comes once, as folding a table did already, and shuffles only the others. Key hashes are dealt to small tasks before they are counted; counting them where they are read spilled too.
Effect: at 1 GB of input CPU 1036 -> 774 s, shuffle 6.95 -> 0.82 GB, spill 2.26 -> 0.00 GB, read 2.75 -> 4.02 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1040 -> 168 MB; at 6 GB of input CPU 4598 -> 3442 s, shuffle 41.79 -> 7.65 GB, spill 12.83 -> 0.00 GB, read 16.51 -> 24.13 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 1208 -> 268 MB; with hot keys, at 1 GB of input CPU 895 -> 840 s, shuffle 6.91 -> 0.81 GB, spill 1.97 -> 0.00 GB, read 2.74 -> 4.01 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1040 -> 168 MB.

@@ -24,6 +24,8 @@ log = logging.getLogger("crease")
 BATCH, COMPACTED = "batch-", "compacted-"
 # Bits that mark repeated keys while batches are folded: 4 MB, whatever the size of the table.
 KEY_MARKS = 1 << 25
+# Tasks that compare keys for each task that reads them. Files hold many keys in little space, and a task keeps its keys in memory.
+KEY_TASKS = 16
 
 
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -42,10 +44,11 @@ def current_folders(spark: SparkSession, table: str) -> list[str]:
 
 
 def read_current(spark: SparkSession, table: str, keys: list[str], version: str | Column,
-                 before_batch: int | None = None) -> DataFrame | None:
+                 before_batch: int | None = None, few_repeats: bool = False) -> DataFrame | None:
     """The newest row per key, or None before the first finished batch.
 
-    With ``before_batch``, the table as it stood before that batch.
+    With ``before_batch``, the table as it stood before that batch. ``few_repeats`` suits large
+    tables where few keys have several rows (see ``newest_of_few_repeats``).
     """
     folders = [name for name in current_folders(spark, table)
                if before_batch is None or int(name.rpartition("-")[2]) < before_batch]
@@ -53,7 +56,9 @@ def read_current(spark: SparkSession, table: str, keys: list[str], version: str
         return None
     rows = spark.read.parquet(*[f"{table}/{name}" for name in folders])
     # A compaction has one row per key already.
-    return rows if len(folders) == 1 and folders[0].startswith(COMPACTED) else latest_by(rows, keys, version)
+    if len(folders) == 1 and folders[0].startswith(COMPACTED):
+        return rows
+    return (newest_of_few_repeats if few_repeats else latest_by)(rows, keys, version)
 
 
 def next_batch(spark: SparkSession, table: str) -> int:
@@ -76,37 +81,43 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, keys: list[
 def repeated_key_marks(rows: DataFrame, keys: list[str]) -> DataFrame:
     """(word, bits): a bit for the hash of every key with several rows, in words of 64.
 
-    Only key hashes are shuffled. Other keys may share a bit, so a bit means "perhaps repeated".
+    Only key hashes are shuffled, before they are counted: few repeat, so counting them where they are
+    read would fill memory for nothing. Other keys may share a bit, so a bit means "perhaps repeated".
     """
-    repeated = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("n")).where("n > 1")
+    hashes = rows.select(F.xxhash64(*keys).alias("key")).repartition(KEY_TASKS * rows.rdd.getNumPartitions(), "key")
+    repeated = hashes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     mark = repeated.select(F.pmod("key", F.lit(KEY_MARKS)).alias("mark"))
     return mark.groupBy(F.shiftright("mark", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits"))
 
 
+def newest_of_few_repeats(rows: DataFrame, keys: list[str], version: str | Column) -> DataFrame:
+    """What ``latest_by`` gives, for rows of which few share their key with others.
+
+    A row whose key comes once is passed on where it is read; only the others are shuffled and
+    sorted to find the newest. The rows are read three times, once for their keys alone.
+    """
+    mark = F.pmod(F.xxhash64(*keys), F.lit(KEY_MARKS))
+    marked = rows.withColumn("_mark", mark).join(
+        F.broadcast(repeated_key_marks(rows, keys).toDF("_word", "_bits")), F.shiftright("_mark", 6) == F.col("_word"), "left")
+    order = F.col(version) if isinstance(version, str) else version
+    several = F.coalesce(F.getbit("_bits", F.col("_mark").bitwiseAND(63).cast("int")) == 1, F.lit(False)) | order.isNull()
+    return (marked.where(~several).select(*rows.columns)
+                  .unionByName(latest_by(marked.where(several).select(*rows.columns), keys, version)))
+
+
 def compact(spark: SparkSession, table: str, keys: list[str], version: str | Column) -> None:
     """Fold all finished batches into one folder, which counts once it is complete.
 
     Run it while no batch is being written. Folders that it replaces stay in place, so
     readers that have opened them can go on. A table that is one compaction stays as it is.
-    Most keys have one row, which is copied where it is read; the rows of the others are
-    shuffled to find the newest.
     """
     folders = current_folders(spark, table)
     if not folders or folders[-1].startswith(COMPACTED):
         return
     rows = spark.read.parquet(*[f"{table}/{name}" for name in folders])
-    marks = repeated_key_marks(rows, keys).persist()
-    mark = F.pmod(F.xxhash64(*keys), F.lit(KEY_MARKS))
-    marked = rows.withColumn("_mark", mark).join(
-        F.broadcast(marks.toDF("_word", "_bits")), F.shiftright("_mark", 6) == F.col("_word"), "left")
-    order = F.col(version) if isinstance(version, str) else version
-    several = F.coalesce(F.getbit("_bits", F.col("_mark").bitwiseAND(63).cast("int")) == 1, F.lit(False)) | order.isNull()
-    newest = latest_by(marked.where(several).select(*rows.columns), keys, version)
     last = folders[-1].rpartition("-")[2]
-    (marked.where(~several).select(*rows.columns).unionByName(newest)
-           .write.mode("overwrite").parquet(f"{table}/{COMPACTED}{last}"))
-    marks.unpersist()
+    newest_of_few_repeats(rows, keys, version).write.mode("overwrite").parquet(f"{table}/{COMPACTED}{last}")
 
 
 class TableWriter:
@@ -133,8 +144,8 @@ class TableWriter:
         if self.since_fold >= self.fold_every:
             self.fold()
 
-    def read(self) -> DataFrame | None:
-        return read_current(self.spark, self.table, self.keys, self.version)
+    def read(self, few_repeats: bool = False) -> DataFrame | None:
+        return read_current(self.spark, self.table, self.keys, self.version, few_repeats=few_repeats)
 
     def fold(self) -> None:
         """Fold all batches into one and delete what the fold before this one replaced."""

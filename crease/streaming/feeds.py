@@ -72,7 +72,7 @@ def run_dedupe_deliveries(spark: SparkSession, feed: FeedLocation, out: str,
     """Keep one current row per delivery position, the one recorded last."""
     table = TableWriter(spark, f"{out}/deliveries", DELIVERY_KEY, "recorded_at")
     run_available(read_feed(spark, feed, max_files).writeStream.foreachBatch(table.upsert), f"{out}/_checkpoint")
-    return table.read()
+    return table.read(few_repeats=True)  # most deliveries are recorded once
 
 
 def dedupe_delivery_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

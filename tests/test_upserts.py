@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from crease.operators.common import latest_by
 from crease.operators.prepare import latest_match_records
-from crease.plans.tables import TableWriter, compact, finished_folders, read_current, repeated_key_marks, upsert_latest
+from crease.plans.tables import (TableWriter, compact, finished_folders, newest_of_few_repeats, read_current,
+                                 repeated_key_marks, upsert_latest)
 from crease.sources.tables import match_info
 
 
@@ -79,3 +82,27 @@ def test_folding_marks_repeated_keys_only(spark):
     writer.fold()
     assert finished_folders(spark, table) == ["batch-000000000000", "compacted-000000000000"]
     assert rows(writer.read()) == expected
+
+
+@pytest.mark.parametrize("values", [
+    [], [(1, 1, "a")],
+    [(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (2, 1, "c"), (3, 1, "d")],
+    [(None, 1, "a"), (None, 3, "b"), (4, None, "c"), (5, None, "d"), (5, 1, "e"), (6, 1, None)],
+    [(7, v, str(v)) for v in range(500)] + [(k, 0, "x") for k in range(8, 40)],
+], ids=["empty", "one", "copies", "nulls", "hot"])
+def test_few_repeats_give_the_newest_rows(spark, values):
+    batch = spark.createDataFrame(values, "k int, v int, x string").repartition(3)
+    assert rows(newest_of_few_repeats(batch, ["k"], "v")) == rows(latest_by(batch, ["k"], "v"))
+
+
+def test_deliveries_are_read_without_sorting_those_recorded_once(spark):
+    table = tempfile.mkdtemp(prefix="crease-upsert-") + "/t"
+    writer = TableWriter(spark, table, ["k"], "v")
+    writer.upsert(spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "k int, v int, x string"))
+    plan = writer.read(few_repeats=True)._jdf.queryExecution().executedPlan().toString()
+    once, repeated = plan.split("SortAggregate", 1)
+    assert "Union" in once and "FileScan" in once and "Sort" not in once
+    # Keys are dealt out before they are counted, so no task holds all the keys that it reads.
+    marks = repeated_key_marks(spark.read.parquet(f"{table}/batch-000000000000"), ["k"])
+    below = marks._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[1]
+    assert "FileScan" in below and "Aggregate" not in below
